@@ -24,6 +24,7 @@ REPORT_SCHEMA = """
     traffic_signal boolean, turning_loop boolean,
     sunrise_sunset string, civil_twilight string, nautical_twilight string, astronomical_twilight string
 """
+REPORT_COLUMNS = tuple(column.split()[0] for column in REPORT_SCHEMA.split(","))
 
 # Header names of the CSV exports: those that a file must have, and those that are not just respelled in snake case.
 REQUIRED_HEADERS = ("Severity", "Start_Time", "End_Time", "State", "Wind_Direction")

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON's default formats stop at milliseconds, which would make different times look equal.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def quoted(column: str) -> str:
+    """A column name for use in SQL text, which is far quicker to assemble for a wide table than as many `Column`s."""
+    return "`" + column.replace("`", "``") + "`"
+
 
 def nan_as_null(value: Column | str) -> Column:
     """The number, or null in place of NaN."""
@@ -29,7 +39,7 @@ def recoded(value: Column, replacements: Mapping) -> Column:
     """Replace whole values once. Other values and null pass through."""
     if not replacements:
         return value
-    table = F.create_map(*map(F.lit, chain.from_iterable(replacements.items())))
+    table = F.map_from_arrays(F.lit(list(replacements)), F.lit(list(replacements.values())))
     return F.coalesce(F.try_element_at(table, value), value)
 
 
@@ -37,10 +47,3 @@ def digest(*values: Column | str) -> Column:
     """A SHA-256 digest that stands in for a wide row where rows are only compared for equality."""
     as_text = F.to_json(F.struct(*values), _EXACT_JSON)
     return F.unhex(F.sha2(as_text, 256))
-
-
-# JSON's default formats stop at milliseconds, which would make different times look equal.
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}

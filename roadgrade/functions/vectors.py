@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType
 
 from roadgrade.errors import InputError, require_columns
+from roadgrade.functions.values import quoted
 
 NAMES = "feature_names"
 
@@ -44,25 +45,15 @@ def feature_names(df: DataFrame, inputs: Sequence[str]) -> list[str]:
 
 
 def feature_values(df: DataFrame, inputs: Sequence[str]) -> list[str]:
-    """A SQL expression for each feature, as a double. Text is far quicker to assemble than as many `Column`s."""
+    """A SQL expression for each feature, as a double."""
     values = []
     for column in inputs:
-        quoted = "`" + column.replace("`", "``") + "`"
-        width = len(names_in(df, column))
-        values += [f"get({quoted}, {index})" for index in range(width)] if is_array(df, column) else [quoted]
+        elements = [f"get({quoted(column)}, {index})" for index in range(len(names_in(df, column)))]
+        values += elements if is_array(df, column) else [quoted(column)]
     return [f"double({value})" for value in values]
 
 
 def feature_array(df: DataFrame, inputs: Sequence[str]) -> Column:
-    """All features as one array of the finite numbers that MLlib insists on.
-
-    An infinity becomes a huge number of its sign. A gap becomes 0, so check `has_all_features` as well.
-    """
-    finite = (f"least(greatest(coalesce(nanvl({v}, 0D), 0D), -1e300), 1e300)" for v in feature_values(df, inputs))
-    return F.expr(f"array({', '.join(finite)})")
-
-
-def has_all_features(df: DataFrame, inputs: Sequence[str]) -> Column:
-    """True where no feature is null or NaN."""
-    gaps = (f"isnull(nanvl({value}, NULL))" for value in feature_values(df, inputs))
-    return F.expr(f"NOT array_contains(array({', '.join(gaps)}), true)")
+    """All features as one array. A gap is NaN, because a null would silently become 0 in an MLlib vector."""
+    values = (f"coalesce({value}, double('NaN'))" for value in feature_values(df, inputs))
+    return F.expr(f"array({', '.join(values)})")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError
-from roadgrade.functions.vectors import feature_names, has_all_features
+from roadgrade.functions.vectors import feature_names
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.operators.metrics import PREDICTED
 from roadgrade.operators.stage import Stage
@@ -53,13 +53,13 @@ class Classifier(Stage):
 
     @abstractmethod
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add `probabilities`."""
+        """Add `probabilities`, which are NaN for a row with a gap."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
         if feature_names(df, self.inputs) != self.feature_names:
             raise InputError("the rows are not encoded like those that the model was fitted on")
         scored = self._with_probabilities(df.drop(PROBABILITIES, PREDICTED))
-        scored = scored.withColumn(PROBABILITIES, F.when(has_all_features(df, self.inputs), F.col(PROBABILITIES)))
+        scored = scored.withColumn(PROBABILITIES, F.when(~F.isnan(F.get(PROBABILITIES, 0)), F.col(PROBABILITIES)))
         likeliest = F.array_position(PROBABILITIES, F.array_max(PROBABILITIES)) - 1
         return scored.withColumn(PREDICTED, self.class_at(likeliest))
 

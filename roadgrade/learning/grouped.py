@@ -16,7 +16,7 @@ from roadgrade.errors import InputError
 from roadgrade.functions.vectors import feature_array
 from roadgrade.learning.classifier import PROBABILITIES, Classifier, Learner
 from roadgrade.learning.concurrency import map_concurrently
-from roadgrade.learning.nodes import Nodes, as_lists, as_matrix
+from roadgrade.learning.nodes import Nodes, as_lists, as_matrix, blank_incomplete
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.learning.trees import MAX_NODES, DecisionTree, TreeClassifier
 from roadgrade.sources.scratch import spill
@@ -43,11 +43,12 @@ class TreePerGroup(TreeClassifier):
         spark.createDataFrame(self.nodes.to_table()).write.partitionBy("tree").parquet(path)
 
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
-        nodes = self.nodes
+        nodes, shares, roots = self.nodes, self.nodes.class_shares, self.nodes.roots
 
         @F.arrow_udf("array<double>")
         def class_probabilities(features: pa.Array, tree: pa.Array) -> pa.Array:
-            return as_lists(nodes.class_shares[nodes.leaves(as_matrix(features), nodes.roots[tree.to_numpy()])])
+            rows = as_matrix(features)
+            return as_lists(blank_incomplete(shares[nodes.leaves(rows, roots[tree.to_numpy()])], rows))
 
         tree = _group_index(self.group, self.groups)
         probabilities = class_probabilities(feature_array(df, self.inputs), F.greatest(tree, F.lit(0)))

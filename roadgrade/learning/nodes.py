@@ -131,7 +131,12 @@ class Nodes:
         for root in roots:
             leaves = self.leaves(rows, root)
             total += shares.take([stop[leaves] for stop in stops] if stops else leaves, axis=0)
-        return total / len(roots)
+        return blank_incomplete(total / len(roots), rows)
+
+
+def blank_incomplete(shares: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """NaN in place of the class shares of the rows that have a gap."""
+    return np.where(np.isnan(rows).any(axis=1, keepdims=True), np.nan, shares)
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

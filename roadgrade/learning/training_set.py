@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError, require_columns
-from roadgrade.functions.vectors import feature_array, feature_names, has_all_features
+from roadgrade.functions.vectors import feature_array, feature_names
 from roadgrade.operators.cleaning import other_columns
 from roadgrade.operators.ranking import with_row_key
 from roadgrade.operators.sampling import sample, with_folds
@@ -20,6 +20,8 @@ from roadgrade.sources.scratch import checkpoint
 
 # More classes than this mean that a measurement or a key was taken for the label.
 MAX_CLASSES = 10_000
+
+ROWS_WORTH_A_TASK = 3_000
 MAX_PARTITION_ROWS = 1_000_000
 
 ClassWeight = Mapping[Any, float] | Literal["balanced"] | None
@@ -89,7 +91,7 @@ class TrainingSet:
         """Arrange and store the rows once for many fits. Those run side by side, so each needs fewer tasks."""
         if self.is_arranged:
             return self
-        return replace(self, rows=checkpoint(self._arranged(concurrent_fits=4)), is_arranged=True)
+        return replace(self, rows=checkpoint(self._arranged(self.rows, thinning=2)), is_arranged=True)
 
     def class_weights(self, class_weight: ClassWeight) -> dict[Any, float]:
         """The weight of a row of each class. `balanced` gives every class the same total weight."""
@@ -105,18 +107,19 @@ class TrainingSet:
         return F.get(F.lit(list(self.class_weights(class_weight).values())), self._class_index())
 
     def for_mllib(self, class_weight: ClassWeight = None) -> DataFrame:
-        """The columns `features`, `label` (the index into `classes`) and `weight`."""
+        """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps."""
         if not self.n_rows:
             raise InputError("there are no rows to learn from")
-        rows = self.rows if self.is_arranged else self._arranged()
-        complete = F.when(has_all_features(rows, self.inputs), feature_array(rows, self.inputs))
-        features = complete.otherwise(F.raise_error("a training row has a null or NaN feature"))
+        rows = self.rows.select(self.key, self.label, feature_array(self.rows, self.inputs).alias("_features"))
+        if not self.is_arranged:
+            # MLlib plans and reads its input several times before it caches it.
+            rows = checkpoint(self._arranged(rows).drop(self.key))
         # The metadata saves MLlib the passes in which it would count features and classes.
+        width = {"ml_attr": {"num_attrs": len(self.feature_names)}}
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
         return rows.select(
-            array_to_vector(features).alias("features", metadata={"ml_attr": {"num_attrs": len(self.feature_names)}}),
-            self._class_index()
-            .cast("double")
-            .alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}),
+            array_to_vector("_features").alias("features", metadata=width),
+            self._class_index().cast("double").alias("label", metadata=nominal),
             self.row_weight(class_weight).alias("weight"),
         )
 
@@ -127,16 +130,16 @@ class TrainingSet:
     def _with_subset(self, rows: DataFrame) -> TrainingSet:
         return replace(self, rows=rows, class_sizes=_class_sizes(rows, self.label))
 
-    def _arranged(self, concurrent_fits: int = 1) -> DataFrame:
+    def _arranged(self, rows: DataFrame, thinning: int = 1) -> DataFrame:
         """The rows in partitions and an order that depend on nothing but the rows.
 
         MLlib draws split thresholds and bootstrap samples by position, so this makes a seeded fit repeatable on any
         cluster and after the loss of an executor. Every pass costs a fixed amount per partition and a share of the
         rows per task, which is least when their number follows the square root of the rows.
         """
-        balanced = 2 ** round(math.log2(max(self.n_rows / 1000, 1)) / 2) // concurrent_fits
+        balanced = 2 ** round(math.log2(max(self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2) // thinning
         n_partitions = max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS), 1)
-        return self.rows.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
+        return rows.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
 
 
 def _class_sizes(df: DataFrame, label: str) -> dict[Any, int]:

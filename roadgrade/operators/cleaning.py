@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.times import is_unreadable_time, parse_time
-from roadgrade.functions.values import digest, nan_as_null, recoded
+from roadgrade.functions.values import digest, nan_as_null, quoted, recoded
 from roadgrade.operators.joins import lookup
 
 
@@ -26,7 +26,7 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
 
 def nans_to_nulls(df: DataFrame) -> DataFrame:
     """Make null the only mark of a missing value."""
-    return df.withColumns({name: nan_as_null(name) for name in _floating_columns(df)})
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, float(NULL))") for name in _floating_columns(df)})
 
 
 def recode(df: DataFrame, column: str, replacements: Mapping) -> DataFrame:
@@ -67,15 +67,13 @@ def parse_times(df: DataFrame, columns: Sequence[str], strict: bool = False) ->
 
 def missing_columns(columns: Sequence[str]) -> Column:
     """The sorted names of those `columns` that are null in a row."""
-    return F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in sorted(columns))))
+    gaps = ", ".join(f"if({quoted(name)} IS NULL, {name!r}, NULL)" for name in sorted(columns))
+    return F.when(is_complete(columns), F.array()).otherwise(F.expr(f"array_compact(array({gaps}))"))
 
 
 def is_complete(columns: Sequence[str]) -> Column:
     """True for rows in which none of `columns` is null."""
-    complete = F.lit(True)
-    for name in columns:
-        complete = complete & F.isnotnull(name)
-    return complete
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def drop_incomplete(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:

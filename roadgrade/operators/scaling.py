@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrade.functions.values import nan_as_null
-from roadgrade.functions.vectors import NAMES, feature_names, feature_values, named_array
+from roadgrade.functions.values import quoted
+from roadgrade.functions.vectors import NAMES, feature_names, feature_values, named_array, names_in
 from roadgrade.operators.stage import Stage
 from roadgrade.sources.tables import small_table
 
@@ -46,17 +46,19 @@ class RangeScaler(Stage):
     def _transform(self, df: DataFrame) -> DataFrame:
         columns = []
         for field in df.schema:
-            column = F.col(field.name)
-            if names := field.metadata.get(NAMES):
-                elements = (self._scaled(F.get(column, index), name) for index, name in enumerate(names))
-                column = named_array(F.array(*elements), field.name, names)
-            elif field.name in self.ranges:
-                column = self._scaled(column, field.name).alias(field.name)
-            columns.append(column)
+            if NAMES in field.metadata or field.name in self.ranges:
+                names = names_in(df, field.name)
+                scaled = ", ".join(map(self._scaled, feature_values(df, [field.name]), names))
+                if NAMES in field.metadata:
+                    columns.append(named_array(F.expr(f"array({scaled})"), field.name, names))
+                else:
+                    columns.append(F.expr(scaled).alias(field.name))
+            else:
+                columns.append(quoted(field.name))
         return df.select(*columns)
 
-    def _scaled(self, value: Column, name: str) -> Column:
+    def _scaled(self, value: str, name: str) -> str:
         low, high = self.ranges.get(name, (0.0, 1.0))
         if low is None:
-            return F.lit(None).cast("double")
-        return nan_as_null((value.cast("double") - low) / (1.0 if high == low else high - low))
+            return "double(NULL)"
+        return f"nanvl(({value} - double('{low}')) / double('{1 if high == low else high - low}'), NULL)"

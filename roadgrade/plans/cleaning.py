@@ -62,8 +62,10 @@ def clean_reports(reports: DataFrame, fill_values: DataFrame | None = None) -> D
     Only the times, the state and the wind direction must exist; a rule whose column is absent is skipped. An unknown
     column is never filled but counts for completeness and comparison.
     """
-    complete = cleaning.drop_incomplete(fill_weather(reports, fill_values), ignoring=[KEY])
-    return cleaning.merge_copies(complete, KEY if KEY in reports.columns else None)
+    # The calendar fields follow from the start time, so they need not travel through the shuffle.
+    filled = fill_weather(reports, fill_values).drop(*accidents.CALENDAR)
+    complete = cleaning.drop_incomplete(filled, ignoring=[KEY])
+    return with_calendar(cleaning.merge_copies(complete, KEY if KEY in reports.columns else None))
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints are only needed while a DataFrame points at them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles longer methods. Wide stages are faster split up than fused and interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A search runs the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every compilation first asks for classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
