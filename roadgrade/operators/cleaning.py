@@ -86,12 +86,13 @@ def merge_copies(df: DataFrame, key: str | None = None, count_as: str | None = N
 
     Every task merges its own copies before the shuffle, so a row that is repeated very often costs no more.
     """
-    compared = other_columns(df, key) if key else df.columns
-    summaries = [F.min(key).alias(key)] if key else []
-    counted = [count_as] if count_as else []
-    # The least of a text key makes Spark aggregate by sorting. A leading hash settles nearly every comparison.
-    copies = df.groupBy(F.xxhash64(*compared).alias("_hash"), *compared)
-    return copies.agg(F.count("*").alias(count_as or "_copies"), *summaries).select(*df.columns, *counted)
+    keys, counted = [key] if key else [], [count_as] if count_as else []
+    packed = df.select(*keys, F.struct(*other_columns(df, *keys)).alias("_row"))
+    # The least of a text key makes Spark aggregate by sorting. A leading hash settles nearly every comparison, and
+    # one packed value in place of dozens keeps the generated code short enough for the JVM to compile.
+    copies = packed.groupBy(F.xxhash64("_row"), "_row")
+    merged = copies.agg(F.count("*").alias(count_as or "_copies"), *(F.min(name).alias(name) for name in keys))
+    return merged.select("_row.*", *keys, *counted).select(*df.columns, *counted)
 
 
 def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:

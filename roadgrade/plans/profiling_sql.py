@@ -23,12 +23,14 @@ FEATURE_CORRELATIONS = f"""
     WITH cells AS MATERIALIZED (
         SELECT accident_id, feature, x
         FROM (SELECT accident_id, {each("@::DOUBLE AS @", _NUMERIC_FEATURES)} FROM ({FEATURES}))
-        UNPIVOT (x FOR feature IN ({each("@", _NUMERIC_FEATURES)})))
+        UNPIVOT (x FOR feature IN ({each("@", _NUMERIC_FEATURES)}))),
+    names AS (SELECT unnest({list(_NUMERIC_FEATURES)}) AS name)
     SELECT feature_a, feature_b, CASE WHEN is_defined THEN if(abs(pearson) < 1e-12, 0, pearson) END AS correlation
-    FROM (
+    FROM (SELECT a.name AS feature_a, b.name AS feature_b FROM names AS a JOIN names AS b ON a.name < b.name)
+    LEFT JOIN (
         SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.x, b.x) FILTER (isfinite(a.x + b.x)) AS pearson,
                min(a.x) < max(a.x) AND min(b.x) < max(b.x) AND bool_and(isfinite(a.x + b.x)) AS is_defined
-        FROM cells AS a JOIN cells AS b USING (accident_id) WHERE a.feature < b.feature GROUP BY ALL)"""
+        FROM cells AS a JOIN cells AS b USING (accident_id) GROUP BY ALL) USING (feature_a, feature_b)"""
 
 BEST_THRESHOLDS = f"""
     WITH graded AS (SELECT feature, x, severity FROM accidents {_FINITE_VALUES} AND severity IS NOT NULL),
