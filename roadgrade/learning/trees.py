@@ -60,8 +60,8 @@ class DecisionTree:
         if training.n_rows and (training.n_rows < cut.min_samples_split or len(training.classes) == 1):
             nodes = _single_leaf(training, self.class_weight)
         else:
-            grown = self._estimator(training).fit(training.for_mllib(self.class_weight))
-            nodes = _read_nodes(training.spark, grown).cut(cut)
+            examples = training.for_mllib(self.class_weight)
+            nodes = _read_nodes(training.spark, self._estimator(training).fit(examples)).cut(cut)
         settings = {name: value for name, value in asdict(self).items() if name != "class_weight"}
         return TreeClassifier(**Classifier.describing(training), settings=settings, nodes=nodes)
 

@@ -33,14 +33,15 @@ def merge_feed(archive: KeyedTable, feed: DataFrame) -> None:
     archive.upsert(newer.withColumn("merge_action", action).drop("stored_order"))
 
 
-def refreshed(clean: DataFrame, archive: DataFrame, latest: DataFrame) -> DataFrame:
-    """Turn the clean table of `archive` into that of the archive `with_corrections`.
+def refreshed(clean: DataFrame, archive: DataFrame, feed: DataFrame) -> DataFrame:
+    """Turn `clean`, the clean table of `archive` with any part of `feed` merged in, into that with all of it.
 
-    Neither fill values nor repeats reach beyond a state and month, so only the groups that gained or lost a report
-    are cleaned again. Refreshing an already refreshed table gives the same rows.
+    Neither fill values nor repeats reach beyond a state and month, so the only groups that are cleaned again are
+    those that some version of a report in the feed belongs to.
     """
+    latest = spill(latest_messages(feed))
     replaced = lookup(archive, latest.select(KEY), [KEY], "left_semi")
-    changed = standardize(replaced.unionByName(latest.select(*archive.columns)))
+    changed = standardize(replaced.unionByName(feed.select(*archive.columns)))
     touched = checkpoint(changed.select(*WEATHER_GROUP).distinct())
     to_clean = lookup(standardize(with_corrections(archive, latest)), touched, WEATHER_GROUP, "left_semi")
     return lookup(clean, touched, WEATHER_GROUP, "left_anti").unionByName(clean_reports(to_clean))
@@ -66,6 +67,5 @@ def refresh_clean_table(spark: SparkSession, data_dir: str, output_dir: str | No
     clean = Table(spark, f"{output_folder(spark, output_dir)}/clean_reports")
     if not clean.versions():
         clean.replace(clean_reports(archive))
-    latest = spill(latest_messages(read_table(spark, data_dir, "accident_feed")))
-    clean.replace(refreshed(clean.read(), archive, latest))
+    clean.replace(refreshed(clean.read(), archive, read_table(spark, data_dir, "accident_feed")))
     return clean.read()

@@ -2,10 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
+from roadgrade.learning import TrainingSet
 from roadgrade.session import open_session
-from tests import tables
+from tests import examples, tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -65,3 +67,13 @@ def awkward_dir(small_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory):
     return tables.write_empty(small_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def frame():
+    return examples.labelled_frame()
+
+
+@pytest.fixture(scope="session")
+def training(spark, frame):
+    return TrainingSet.of(spark.createDataFrame(pa.Table.from_pandas(frame)), "grade", "id")

@@ -57,6 +57,25 @@ def assert_beats_guessing(frame):
     assert (frame.predicted == frame.severity).mean() >= frame.severity.value_counts(normalize=True).max() + 0.05
 
 
+def assert_rules_hold(rules, frame, label, depth, leaf, split):
+    """Routing the rows of `frame` through the rules reproduces every node, and no node breaks a limit."""
+    nodes = {node.node_path: node for node in rules.collect()}
+    assert len(nodes) > 1
+    pending = [("T", frame)]
+    while pending:
+        path, reached = pending.pop()
+        node, shares = nodes.pop(path), reached[label].value_counts(normalize=True).sort_index()
+        assert (node.n_rows, node.predicted) == (len(reached), shares.idxmax())
+        assert node.gini == pytest.approx(1 - (shares**2).sum())
+        assert node.n_rows >= leaf
+        if node.feature is not None:
+            assert node.n_rows >= split
+            assert len(path) <= depth
+            goes_left = reached[node.feature] <= node.threshold
+            pending += [(path + "L", reached[goes_left]), (path + "R", reached[~goes_left])]
+    assert not nodes
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
