@@ -35,6 +35,11 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def exact_sum(value: Column) -> Column:
+    """An aggregate: the sum to 18 decimals. Unlike a sum of doubles it does not depend on the order of the rows."""
+    return F.sum(value.cast("decimal(38, 18)")).cast("double")
+
+
 def recoded(value: Column, replacements: Mapping) -> Column:
     """Replace whole values once. Other values and null pass through."""
     if not replacements:

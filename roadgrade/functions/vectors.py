@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, NumericType
 
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.values import quoted
 
 NAMES = "feature_names"
+HUGE = 1e300
 
 
 def named_array(array: Column, column: str, names: Sequence[str]) -> Column:
@@ -57,3 +58,10 @@ def feature_array(df: DataFrame, inputs: Sequence[str]) -> Column:
     """All features as one array. A gap is NaN, because a null would silently become 0 in an MLlib vector."""
     values = (f"coalesce({value}, double('NaN'))" for value in feature_values(df, inputs))
     return F.expr(f"array({', '.join(values)})")
+
+
+def without_infinities(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Turn an infinite value of an input column, which MLlib would refuse, into a huge one: an extreme outlier."""
+    floating = (name for name in inputs if isinstance(df.schema[name].dataType, (FloatType, DoubleType)))
+    finite = "if(abs({0}) = double('Infinity'), signum({0}) * {1}, {0})"
+    return df.withColumns({name: F.expr(finite.format(quoted(name), HUGE)) for name in floating})

@@ -98,7 +98,7 @@ def predict_out_of_fold(learner: Learner, training: TrainingSet, fold: str, n_fo
         model = learner.fit(shared.where(F.col(fold) != held_out))
         return model.transform(shared.rows.where(F.col(fold) == held_out))
 
-    return reduce(DataFrame.unionByName, map_concurrently(training.spark, predict, range(n_folds)))
+    return reduce(DataFrame.unionByName, map_concurrently(shared.spark, predict, range(n_folds), shared.fits_at_once))
 
 
 def _group_index(group: str, groups: list) -> Column:

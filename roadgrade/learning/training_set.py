@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError, require_columns
-from roadgrade.functions.vectors import feature_array, feature_names
+from roadgrade.functions.vectors import feature_array, feature_names, feature_values, without_infinities
+from roadgrade.learning.concurrency import PARALLELISM
 from roadgrade.operators.cleaning import other_columns
 from roadgrade.operators.ranking import with_row_key
 from roadgrade.operators.sampling import sample, with_folds
@@ -23,6 +24,10 @@ MAX_CLASSES = 10_000
 
 ROWS_WORTH_A_TASK = 3_000
 MAX_PARTITION_ROWS = 1_000_000
+TASKS_PER_CORE = 3
+
+# Fits that run side by side need fewer tasks each, as if their rows were this much less work.
+SHARED_EFFORT = 0.25
 
 ClassWeight = Mapping[Any, float] | Literal["balanced"] | None
 
@@ -50,7 +55,7 @@ class TrainingSet:
         if key is None:
             key = "_row_key"
             df = with_row_key(df, key)
-        return cls(df, label, key, inputs, _class_sizes(df, label))
+        return cls(without_infinities(df, inputs), label, key, inputs, _class_sizes(df, label))
 
     @property
     def spark(self) -> SparkSession:
@@ -72,6 +77,12 @@ class TrainingSet:
         """The names of the features, in the order in which a model sees them."""
         return feature_names(self.rows, self.inputs)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits on `shared` rows keep the cluster busy. Each caches its rows, so more would only cost memory."""
+        wanted_tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return min(math.ceil(wanted_tasks / self._n_partitions(SHARED_EFFORT)), PARALLELISM)
+
     def where(self, condition: Column) -> TrainingSet:
         """The rows that meet a condition."""
         return self._with_subset(self.rows.where(condition))
@@ -88,10 +99,10 @@ class TrainingSet:
         return replace(self, rows=rows, is_arranged=False)
 
     def shared(self) -> TrainingSet:
-        """Arrange and store the rows once for many fits. Those run side by side, so each needs fewer tasks."""
+        """Arrange and store the rows once for many fits."""
         if self.is_arranged:
             return self
-        return replace(self, rows=checkpoint(self._arranged(self.rows, thinning=2)), is_arranged=True)
+        return replace(self, rows=checkpoint(self._arranged(SHARED_EFFORT)), is_arranged=True)
 
     def class_weights(self, class_weight: ClassWeight) -> dict[Any, float]:
         """The weight of a row of each class. `balanced` gives every class the same total weight."""
@@ -106,14 +117,16 @@ class TrainingSet:
         """`class_weights` as an expression on the label. It is null for a class that is not in the set."""
         return F.get(F.lit(list(self.class_weights(class_weight).values())), self._class_index())
 
-    def for_mllib(self, class_weight: ClassWeight = None) -> DataFrame:
-        """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps."""
+    def for_mllib(self, class_weight: ClassWeight = None, effort: float = 1.0) -> DataFrame:
+        """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps.
+
+        `effort` is the work per row compared with that for a single tree.
+        """
         if not self.n_rows:
             raise InputError("there are no rows to learn from")
-        rows = self.rows.select(self.key, self.label, feature_array(self.rows, self.inputs).alias("_features"))
-        if not self.is_arranged:
-            # MLlib plans and reads its input several times before it caches it.
-            rows = checkpoint(self._arranged(rows).drop(self.key))
+        columns = (self.label, feature_array(self.rows, self.inputs).alias("_features"))
+        # MLlib plans and reads its input several times before it caches it, hence the checkpoint.
+        rows = self.rows.select(*columns) if self.is_arranged else checkpoint(self._arranged(effort).select(*columns))
         # The metadata saves MLlib the passes in which it would count features and classes.
         width = {"ml_attr": {"num_attrs": len(self.feature_names)}}
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
@@ -130,16 +143,22 @@ class TrainingSet:
     def _with_subset(self, rows: DataFrame) -> TrainingSet:
         return replace(self, rows=rows, class_sizes=_class_sizes(rows, self.label))
 
-    def _arranged(self, rows: DataFrame, thinning: int = 1) -> DataFrame:
+    def _n_partitions(self, effort: float) -> int:
+        # A pass costs a fixed amount per partition plus a share of the rows, which is least near the square root.
+        balanced = 2 ** round(math.log2(max(effort * self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2)
+        return max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
+
+    def _arranged(self, effort: float) -> DataFrame:
         """The rows in partitions and an order that depend on nothing but the rows.
 
         MLlib draws split thresholds and bootstrap samples by position, so this makes a seeded fit repeatable on any
-        cluster and after the loss of an executor. Every pass costs a fixed amount per partition and a share of the
-        rows per task, which is least when their number follows the square root of the rows.
+        cluster and after the loss of an executor.
         """
-        balanced = 2 ** round(math.log2(max(self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2) // thinning
-        n_partitions = max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS), 1)
-        return rows.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
+        # Rows with the same flags take the same branches. Side by side, they find those nodes in the CPU's cache.
+        values = feature_values(self.rows, self.inputs)
+        flags = F.expr("concat({})".format(", ".join(f"if({value} > 0, '1', '0')" for value in values)))
+        spread = self.rows.withColumn("_flags", flags).repartition(self._n_partitions(effort), self.key)
+        return spread.sortWithinPartitions("_flags", F.expr(values[0]), self.key).drop("_flags")
 
 
 def _class_sizes(df: DataFrame, label: str) -> dict[Any, int]:

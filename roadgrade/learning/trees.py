@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from roadgrade.operators.metrics import PREDICTED
 from roadgrade.sources.scratch import new_folder
 
 MLLIB_MAX_DEPTH = 30
+PASSES_PER_CHECKPOINT = 30
 
 # Nodes are sent to every scoring task; this many take about 800 MB with four classes.
 MAX_NODES = 10_000_000
@@ -43,6 +44,8 @@ class DecisionTree:
     `criterion` is `gini` or `entropy`. Thresholds come from `max_bins` quantiles of each feature.
     """
 
+    EFFORT: ClassVar[float] = 1.0
+
     max_depth: int | None = None
     min_samples_leaf: int | float = 1
     min_samples_split: int | float = 2
@@ -60,7 +63,7 @@ class DecisionTree:
         if training.n_rows and (training.n_rows < cut.min_samples_split or len(training.classes) == 1):
             nodes = _single_leaf(training, self.class_weight)
         else:
-            examples = training.for_mllib(self.class_weight)
+            examples = training.for_mllib(self.class_weight, self.EFFORT)
             nodes = _read_nodes(training.spark, self._estimator(training).fit(examples)).cut(cut)
         settings = {name: value for name, value in asdict(self).items() if name != "class_weight"}
         return TreeClassifier(**Classifier.describing(training), settings=settings, nodes=nodes)
@@ -109,6 +112,7 @@ class BaggedTrees(DecisionTree):
             "bootstrap": self.bootstrap,
             "subsamplingRate": min(_as_rows(self.max_samples, n_rows) / n_rows, 1.0),
             "cacheNodeIds": True,
+            "checkpointInterval": PASSES_PER_CHECKPOINT,
         }
 
 
@@ -116,6 +120,8 @@ class BaggedTrees(DecisionTree):
 class RandomForest(BaggedTrees):
     """Bagged trees in which every node chooses among a random subset of the features."""
 
+    EFFORT: ClassVar[float] = 4.0
+
     n_estimators: int = 100
     max_features: int | float | str | None = "sqrt"
     max_bins: int = 32

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.vectors import named_array
 from roadgrade.operators.cleaning import other_columns, present
+from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import number_rows
 from roadgrade.operators.stage import Stage
+from roadgrade.sources.scratch import checkpoint
 
 INDICATORS = "indicators"
 
@@ -44,6 +46,16 @@ def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def level_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `column_name` and `level_value`: `n_old` and `n_new` rows, and their shares of the non-null values."""
+    old_counts = level_counts(old, columns).withColumnRenamed("n_rows", "n_old")
+    new_counts = level_counts(new, columns).withColumnRenamed("n_rows", "n_new")
+    counts = checkpoint(old_counts.join(new_counts, ["column_name", "level_value"], "full").fillna(0))
+    totals = counts.groupBy("column_name").agg(F.sum("n_old").alias("all_old"), F.sum("n_new").alias("all_new"))
+    shares = (F.try_divide(f"n_{side}", f"all_{side}").alias(f"{side}_share") for side in ("old", "new"))
+    return lookup(counts, totals, ["column_name"]).select(*counts.columns, *shares)
+
+
 @dataclass(eq=False)
 class OneHot(Stage):
     """Replaces category columns by one named array, `indicators`, with a 0 or 1 per learned value but the first.

@@ -11,13 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadgrade.functions.values import ratio_or_zero
+from roadgrade.functions.values import exact_sum, ratio_or_zero
 
 PREDICTED = "predicted"
 WEIGHTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 METRICS = (*WEIGHTED_METRICS, "balanced_accuracy")
 
-# Scores that agree to this many decimals tie, so that the order of a floating-point sum never picks a winner.
+# Scores that agree to this many decimals tie, so that a rounding error never picks a winner.
 TIE_DECIMALS = 9
 
 
@@ -52,7 +52,7 @@ def metric(name: str) -> Column:
     """One of `METRICS` as an aggregate over the rows of `class_metrics`. It is null without usable rows."""
 
     def weighted(column: str) -> Column:
-        return F.try_divide(F.sum(F.col("n_true") * F.col(column)), F.sum("n_true"))
+        return F.try_divide(exact_sum(F.col("n_true") * F.col(column)), F.sum("n_true"))
 
     match name:
         case "accuracy" | "weighted_recall":
@@ -62,7 +62,7 @@ def metric(name: str) -> Column:
         case "weighted_f1":
             return weighted("class_f1")
         case "balanced_accuracy":
-            return F.avg(F.when(F.col("n_true") > 0, F.col("class_recall")))
+            return F.try_divide(exact_sum(F.col("class_recall")), F.count_if(F.col("n_true") > 0))
     raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")
 
 

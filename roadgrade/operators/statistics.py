@@ -154,6 +154,27 @@ def distribution_drift(old: DataFrame, new: DataFrame, features: Sequence[str])
     return one_row_each(drift, "feature", features).fillna(0, ["n_old", "n_new", "n_outside"])
 
 
+def group_mean_errors(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per `feature`: how far its `n_values` finite values lie from the mean of the other values in their group.
+
+    `group_rmse` is the root of the mean square of those distances, and `overall_rmse` the same without groups. Values
+    that are alone in a group, or have a null key, are left out. Group sizes, means and variances suffice for both.
+    """
+    groups = finite_values(df, features, by).groupBy("feature", *by)
+    moments = groups.agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+    overall_variance = "greatest(sum(n * (variance + mean * mean)) / sum(n) - pow(sum(n * mean) / sum(n), 2), 0)"
+    return (
+        moments.where("n > 1")
+        .dropna(subset=[*by, "n"])
+        .groupBy("feature")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.expr("sqrt(sum(n * variance * pow(n / (n - 1), 2)) / sum(n))").alias("group_rmse"),
+            F.expr(f"sqrt({overall_variance}) * sum(n) / (sum(n) - 1)").alias("overall_rmse"),
+        )
+    )
+
+
 def frequent_groups(df: DataFrame, by: Sequence[str], one_in: int) -> DataFrame:
     """The groups that hold at least one in `one_in` rows, with their exact `n_rows`."""
     counts = checkpoint(df.groupBy(*by).agg(F.count("*").alias("n_rows")))

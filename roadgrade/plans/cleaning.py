@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade import accidents
-from roadgrade.accidents import KEY, TIMES
+from roadgrade.accidents import KEY, LABEL, TIMES
 from roadgrade.errors import require_columns
 from roadgrade.functions.times import calendar_parts, minutes_between
 from roadgrade.operators import cleaning
@@ -78,12 +78,7 @@ def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cleaning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every report whether cleaning kept it, which values it lacked, or which report it was merged into."""
-    filled = fill_weather(read_table(spark, data_dir, "accidents"))
-    compared = cleaning.other_columns(filled, KEY, *accidents.CALENDAR)
-    content = F.when(cleaning.is_complete(compared), cleaning.content_digest(filled, compared))
-    missing = cleaning.missing_columns(compared)
-    reports = checkpoint(filled.select(KEY, "state", missing.alias("missing_columns"), content.alias("content")))
-
+    reports = checkpoint(_examined(spark, data_dir).select(KEY, "state", "missing_columns", "content"))
     copies = reports.groupBy("content").agg(F.min(KEY).alias("survivor"), F.count("*").alias("n"))
     traced = lookup(reports, copies.where("content IS NOT NULL AND n > 1").drop("n"), ["content"])
     kept_as = F.when(F.isnotnull("content"), F.coalesce("survivor", KEY))
@@ -91,6 +86,19 @@ def cleaning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(KEY, "state", outcome.alias("outcome"), "missing_columns", kept_as.alias("kept_as"))
 
 
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports cleaning keeps per state and severity, to see whether it tilts what the models learn from."""
+    groups = _examined(spark, data_dir).groupBy("state", LABEL)
+    n_reports, n_complete, n_kept = F.count("*"), F.count("content"), F.count_distinct("content")
+    return groups.agg(
+        n_reports.alias("n_reports"),
+        (n_reports - n_complete).alias("n_incomplete"),
+        (n_complete - n_kept).alias("n_duplicate"),
+        n_kept.alias("n_kept"),
+        (n_kept / n_reports).alias("kept_share"),
+    )
+
+
 def imputation_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive's fill values per state and month, so that later reports can be cleaned alike."""
     fill_values = learn_fill_values(read_table(spark, data_dir, "accidents"))
@@ -133,6 +141,14 @@ def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.merge_copies(cleaning.nans_to_nulls(reports), KEY, count_as="n_copies")
 
 
+def _examined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled reports with their `missing_columns` and, if there are none, a digest of their `content`."""
+    filled = fill_weather(read_table(spark, data_dir, "accidents"))
+    compared = cleaning.other_columns(filled, KEY, *accidents.CALENDAR)
+    content = F.when(cleaning.is_complete(compared), cleaning.content_digest(filled, compared))
+    return filled.withColumns({"missing_columns": cleaning.missing_columns(compared), "content": content})
+
+
 def _imputed(spark: SparkSession, data_dir: str, imputer: GroupImputer) -> DataFrame:
     reports = with_calendar(read_table(spark, data_dir, "accidents")).select(KEY, *WEATHER_GROUP, *imputer.columns)
     return imputer.fill(reports, count_as="n_filled").drop(*WEATHER_GROUP)

@@ -134,3 +134,9 @@ CLEANING_OUTCOMES = f"""
                list_sort(list_distinct([{each("if(@ IS NULL, '@', NULL)", COMPARED)}])) AS missing_columns,
                if(len(missing_columns) = 0, min(accident_id) OVER (PARTITION BY {each("@", COMPARED)}), NULL) AS kept_as
         FROM {filled("accidents", "accidents")})"""
+
+CLEANING_LOSSES = f"""
+    SELECT accidents.state, severity, count(*) AS n_reports,
+           {each("count(*) FILTER (outcome = '@') AS n_@", ("incomplete", "duplicate", "kept"))},
+           n_kept / n_reports AS kept_share
+    FROM accidents JOIN ({CLEANING_OUTCOMES}) USING (accident_id) GROUP BY accidents.state, severity"""

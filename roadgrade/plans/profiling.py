@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrade.accidents import ENCODED_CATEGORIES, KEY, LABEL, MEASURES, MESSAGE_ORDER
+from roadgrade.accidents import ENCODED_CATEGORIES, KEY, LABEL, MEASURES, MESSAGE_ORDER, WEATHER_READINGS
 from roadgrade.operators import sketches, statistics
 from roadgrade.operators.cleaning import other_columns
+from roadgrade.operators.encoding import level_drift
 from roadgrade.plans.archive import latest_messages
-from roadgrade.plans.cleaning import clean_reports
+from roadgrade.plans.cleaning import WEATHER_GROUP, clean_reports, standardize, unify_wind
 from roadgrade.plans.features import model_columns
 from roadgrade.sources.tables import read_table
 
@@ -49,6 +50,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.distribution_drift(read_table(spark, data_dir, "accidents"), latest_messages(feed), MEASURES)
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category value's share in the archive and in the feed's current reports. `n_old` is 0 for a new value."""
+    feed = read_table(spark, data_dir, "accident_feed").select(KEY, *MESSAGE_ORDER, *ENCODED_CATEGORIES)
+    archive = read_table(spark, data_dir, "accidents")
+    return level_drift(unify_wind(archive), unify_wind(latest_messages(feed)), ENCODED_CATEGORIES)
+
+
+def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off a weather reading is if it is filled from its state and month, and if from the overall mean."""
+    reports = standardize(read_table(spark, data_dir, "accidents"))
+    return statistics.group_mean_errors(reports, WEATHER_READINGS, WEATHER_GROUP)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many values each text column has per state, to judge what can become indicators."""
     reports = read_table(spark, data_dir, "accidents").where(F.isnotnull("state"))

@@ -1,8 +1,8 @@
 """The results of the profiling jobs, stated in DuckDB SQL. The tests compare the jobs with these statements."""
 
-from roadgrade.accidents import CALENDAR, MEASURES, REPORT_COLUMNS, ROAD_FLAGS
+from roadgrade.accidents import CALENDAR, ENCODED_CATEGORIES, MEASURES, REPORT_COLUMNS, ROAD_FLAGS, WEATHER_READINGS
 from roadgrade.plans.archive_sql import LATEST_MESSAGES
-from roadgrade.plans.cleaning_sql import each
+from roadgrade.plans.cleaning_sql import each, standardized, with_unified_wind
 from roadgrade.plans.features_sql import FEATURES
 
 _ALL_MEASURES = f"(SELECT unnest({list(MEASURES)}) AS feature)"
@@ -47,7 +47,8 @@ BEST_THRESHOLDS = f"""
                - n_right / sum(total) * (1 - sum((total - below) ** 2) / n_right ** 2) AS gini_gain
         FROM per_class GROUP BY feature, x HAVING n_left >= 10 AND n_right >= 10)
     SELECT * FROM {_ALL_MEASURES}
-    LEFT JOIN (SELECT DISTINCT ON (feature) * FROM splits ORDER BY round(gini_gain, 12) DESC, threshold) USING (feature)"""
+    LEFT JOIN (SELECT DISTINCT ON (feature) * FROM splits ORDER BY round(gini_gain, 12) DESC, threshold)
+    USING (feature)"""
 
 FEATURE_DRIFT = f"""
     WITH observed AS (
@@ -63,3 +64,25 @@ FEATURE_DRIFT = f"""
     SELECT feature, count(*) FILTER (is_old = 1) AS n_old, count(*) FILTER (is_new = 1) AS n_new,
            count(*) FILTER (outside) AS n_outside, max(abs(gap)) AS cdf_distance
     FROM {_ALL_MEASURES} LEFT JOIN compared USING (feature) GROUP BY feature"""
+
+CATEGORY_DRIFT = f"""
+    SELECT *, n_old / nullif(sum(n_old) OVER whole, 0) AS old_share,
+           n_new / nullif(sum(n_new) OVER whole, 0) AS new_share
+    FROM (
+        SELECT column_name, level_value, count(*) - count(message_id) AS n_old, count(message_id) AS n_new
+        FROM {with_unified_wind(f"(FROM accidents UNION ALL BY NAME ({LATEST_MESSAGES}))")}
+        UNPIVOT (level_value FOR column_name IN ({each("@", ENCODED_CATEGORIES)})) GROUP BY ALL)
+    WINDOW whole AS (PARTITION BY column_name)"""
+
+IMPUTATION_ERRORS = f"""
+    WITH recorded AS (
+        SELECT feature, x, (sum(x) OVER peers - x) / (count(*) OVER peers - 1) AS group_guess
+        FROM {standardized("accidents")} UNPIVOT (x FOR feature IN ({each("@", WEATHER_READINGS)}))
+        WHERE isfinite(x) AND state IS NOT NULL AND start_month IS NOT NULL
+        WINDOW peers AS (PARTITION BY feature, state, start_month) QUALIFY count(*) OVER peers > 1),
+    guessed AS (
+        SELECT *, (sum(x) OVER whole - x) / (count(*) OVER whole - 1) AS overall_guess
+        FROM recorded WINDOW whole AS (PARTITION BY feature))
+    SELECT feature, count(*) AS n_values, sqrt(avg((x - group_guess) ** 2)) AS group_rmse,
+           sqrt(avg((x - overall_guess) ** 2)) AS overall_rmse
+    FROM guessed GROUP BY feature"""

@@ -41,5 +41,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def spill(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into Parquet. Suits wide rows of which later steps read only a few columns."""
     folder = new_folder(df.sparkSession, "spill")
-    df.write.partitionBy(*partition_by).parquet(folder)
+    # Rebalancing gives a small partition one file and a large one many, instead of one file each from every task.
+    laid_out = df.hint("rebalance", *partition_by) if partition_by else df
+    laid_out.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

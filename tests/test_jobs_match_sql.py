@@ -24,6 +24,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     cleaning.clean_accidents: cleaning_sql.CLEAN_REPORTS,
     cleaning.cleaning_outcomes: cleaning_sql.CLEANING_OUTCOMES,
+    cleaning.cleaning_losses: cleaning_sql.CLEANING_LOSSES,
     cleaning.imputation_statistics: cleaning_sql.FILL_VALUES,
     cleaning.normalize_wind: cleaning_sql.UNIFIED_WIND,
     cleaning.recode_weather_condition: cleaning_sql.RECODED_WEATHER,
@@ -61,6 +62,8 @@ STATEMENTS = {
     profiling.feature_correlations: profiling_sql.FEATURE_CORRELATIONS,
     profiling.best_split_per_feature: profiling_sql.BEST_THRESHOLDS,
     profiling.feature_drift: profiling_sql.FEATURE_DRIFT,
+    profiling.category_drift: profiling_sql.CATEGORY_DRIFT,
+    profiling.imputation_error: profiling_sql.IMPUTATION_ERRORS,
     feed.stream_clean_reports: feed_sql.CLEAN_MESSAGES,
     feed.stream_deduplicate_reports: feed_sql.DISTINCT_CONTENTS,
     feed.stream_latest_reports: feed_sql.LATEST_REPORTS,

@@ -1,10 +1,7 @@
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadgrade.errors import InputError
 from roadgrade.learning import Logistic, train_classifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans.features_sql import FEATURES as FEATURE_TABLE
@@ -85,12 +82,6 @@ def test_an_early_stop_is_reported(training):
     assert (model.n_iterations, model.converged) == (2, False)
 
 
-def test_an_infinite_feature_is_refused_by_name(training):
-    rows = training.rows.withColumn("weak", F.when(F.col("id") == 0, math.inf).otherwise(F.col("weak")))
-    with pytest.raises(InputError, match="weak"):
-        train_classifier(Logistic(), rows, label="grade", key="id")
-
-
 @pytest.mark.slow
 def test_published_coefficients_reach_the_minimum(spark, medium_dir, tmp_path):
     table = query(FEATURE_TABLE, medium_dir).to_pandas()

@@ -80,6 +80,15 @@ def test_a_single_class_is_always_predicted(training, learner):
     assert rows(model.transform(training.rows).select("predicted", "probabilities").distinct()) == [(30, [1.0])]
 
 
+@every_learner
+def test_an_infinite_feature_counts_as_an_extreme_value(training, learner):
+    extreme = "CASE id WHEN 0 THEN double('inf') WHEN 1 THEN double('-inf') ELSE noise END"
+    df = training.rows.withColumn("noise", F.expr(extreme))
+    scored = learner.fit(TrainingSet.of(df, "grade", "id")).transform(df).toPandas()
+    assert scored.predicted.notna().all()
+    assert (scored.predicted == scored.grade).mean() > 0.7
+
+
 @every_learner
 def test_fitting_on_nothing_is_refused(training, learner):
     with pytest.raises(InputError, match="no rows"):
