@@ -33,13 +33,20 @@ def is_usable(label: str) -> Column:
 
 def class_metrics(confusion: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Counts, precision, recall and F1 for each `class_label` of `confusion_counts`. A zero divisor gives 0."""
-    n_rows, none = F.when(is_usable(label), F.col("n_rows")).otherwise(0), F.lit(0).cast("long")
-    correct = F.when(F.col(label) == F.col(PREDICTED), n_rows).otherwise(0)
-    names = ("class_label", "n_true", "n_predicted", "n_correct")
-    as_label, as_prediction = (F.col(label), n_rows, none, correct), (F.col(PREDICTED), none, n_rows, none)
-    entries = [F.struct(*(value.alias(name) for value, name in zip(entry, names))) for entry in (as_label, as_prediction)]
-    counts = confusion.select(*by, F.inline(F.array(*entries))).groupBy(*by, "class_label")
-    return counts.agg(*(F.sum(name).alias(name) for name in names[1:])).withColumns(
+    n_rows = F.when(is_usable(label), F.col("n_rows")).otherwise(0)
+    # Each cell counts twice: in role 0 for its true class, and in role 1 for its predicted class.
+    roles = confusion.select("*", F.posexplode(F.array(label, PREDICTED)).alias("_role", "class_label"))
+    as_label = F.col("_role") == 0
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n_rows).otherwise(0))
+
+    counts = roles.groupBy(*by, "class_label").agg(
+        rows_where(as_label).alias("n_true"),
+        rows_where(~as_label).alias("n_predicted"),
+        rows_where(as_label & (F.col(label) == F.col(PREDICTED))).alias("n_correct"),
+    )
+    return counts.withColumns(
         {
             "class_precision": ratio_or_zero("n_correct", "n_predicted"),
             "class_recall": ratio_or_zero("n_correct", "n_true"),

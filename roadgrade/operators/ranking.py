@@ -18,8 +18,9 @@ from roadgrade.sources.scratch import checkpoint
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `name`, each row's position from 1 within its `by` group when sorted by `order`."""
     in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    placed = in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     # Range bounds come from a sample, so they are fixed by a checkpoint before anything relies on them.
-    ranged = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    ranged = checkpoint(placed)
     ranges = ranged.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     last_position = F.sum("size").over(Window.partitionBy(*by).orderBy("_range"))
     offsets = ranges.select(*by, "_range", (last_position - F.col("last_id")).alias("_offset"))

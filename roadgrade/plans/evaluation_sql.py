@@ -99,6 +99,8 @@ WINNERS_BY_METRIC = f"""
 PARAMETER_EFFECTS = f"""
     SELECT search_id, param_name, param_value, count(*) AS n_candidates,
            avg(score) AS mean_score, min(score) AS worst_score, max(score) AS best_score
-    FROM (SELECT grid.*, mean_score AS score FROM grid_candidates AS grid JOIN ({CANDIDATE_RANKING}) USING (candidate_id))
+    FROM (
+        SELECT grid.*, mean_score AS score
+        FROM grid_candidates AS grid JOIN ({CANDIDATE_RANKING}) USING (candidate_id))
     UNPIVOT (param_value FOR param_name IN (max_depth, min_samples_leaf, min_samples_split))
     WHERE score IS NOT NULL GROUP BY ALL"""

@@ -64,7 +64,7 @@ def imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how many values each text column has per state, to judge what can become indicators."""
+    """Estimates of how many values each text column has per state, to decide what can become indicators."""
     reports = read_table(spark, data_dir, "accidents").where(F.isnotnull("state"))
     return sketches.distinct_estimates(reports, TEXT_COLUMNS, ["state"])
 

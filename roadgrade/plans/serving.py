@@ -142,7 +142,7 @@ def score_with_saved_model(
 def retrain_and_replace_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Retrain on the archive with the feed merged in, and replace the saved model only if the new one is better.
 
-    Both are judged by weighted precision on the latest fifth of the reports that the feed added. If nothing is saved
+    Both are compared by weighted precision on the latest fifth of the reports that the feed added. If nothing is saved
     at `model_path`, a model fitted on the archive alone is saved there first.
     """
     model_path = model_path or f"{output_folder(spark, None)}/{MODEL_FOLDER}"

@@ -18,6 +18,7 @@ from pyspark.ml.util import DefaultParamsReader, MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadgrade.operators.joins import lookup
 from roadgrade.sources import files
 
 MARKER = "_COMMITTED"
@@ -126,7 +127,7 @@ class KeyedTable(Table):
         if not changes:
             return base
         changed = changes[0] if len(changes) == 1 else self._newest(changes)
-        return changed.unionByName(base.join(changed.select(*self.key), list(self.key), "left_anti"))
+        return changed.unionByName(lookup(base, changed.select(*self.key), self.key, "left_anti"))
 
     def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
         # A key has at most one row per change, so no window is longer than `compact_every`.

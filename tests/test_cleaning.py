@@ -60,7 +60,8 @@ def test_recoding_replaces_whole_values_once(spark):
 
 
 def test_the_imputer_takes_any_types_and_breaks_ties_by_value(spark):
-    df = spark.createDataFrame([(1, 1, 10), (1, 2, 9), (1, None, None), (None, 5, 5), (None, None, None)], "g int, x int, m int")
+    values = [(1, 1, 10), (1, 2, 9), (1, None, None), (None, 5, 5), (None, None, None)]
+    df = spark.createDataFrame(values, "g int, x int, m int")
     filled = GroupImputer(["g"], means=["x"], modes=["m"]).fill(df, count_as="n")
     assert rows(filled) == [(None, None, None, 0), (None, 5.0, 5, 0), (1, 2.0, 9, 0), (1, 1.5, 9, 2), (1, 1.0, 10, 0)]
 

@@ -27,24 +27,27 @@ def write(path, *lines, end="\n"):
     path.write_bytes("".join(line + end for line in lines).encode())
 
 
-def judge(line):
+def parse_plainly(line):
     """The status and values of a line with a text, an int, a double, a boolean and another text."""
     if not line:
         return ("empty",)
     if not re.fullmatch(r'(?:(?:"(?:[^"]|"")*"|[^",]*),){5}', line + ","):
         return ("bad_shape",)
-    first, whole, number, flag, last = (None if text in csv_files.NULL_TOKENS else text for text in next(csv.reader([line])))
+    fields = next(csv.reader([line]))
+    first, whole, number, flag, last = (None if text in csv_files.NULL_TOKENS else text for text in fields)
+    if set(whole or "") - set("+-0123456789") or set(number or "") - set("+-.0123456789eE"):
+        return ("bad_value",)
     try:
-        fits = not set(whole or "") - set("+-0123456789") and not set(number or "") - set("+-.0123456789eE")
-        whole, number, flag = whole and int(whole), number and float(number), flag and ["false", "true"].index(flag.lower())
+        whole, number = whole and int(whole), number and float(number)
+        flag = flag and ["false", "true"].index(flag.lower())
     except ValueError:
         return ("bad_value",)
-    return ("accepted", first, whole, number, flag, last) if fits and -(2**31) <= (whole or 0) < 2**31 else ("bad_value",)
+    return ("accepted", first, whole, number, flag, last) if -(2**31) <= (whole or 0) < 2**31 else ("bad_value",)
 
 
 def random_line(chance):
     def text():
-        return "".join(chance.choices(["a", " ", ",", '"', "\\", "#", "é", "\t", "\0", "NA", "﻿"], k=chance.randrange(4)))
+        return "".join(chance.choices([*'a ,"\\#é\t\0\ufeff', "NA"], k=chance.randrange(4)))
 
     whole = chance.choice(["1", "+2", "-007", "", "None", "2147483647", "2147483648", "-2147483648", "1.0", " 1"])
     number = chance.choice(["1", "-1.5", ".5", "5.", "1e3", "1E-2", "NaN", "n/a", "", "1d", "Infinity", "."])
@@ -53,13 +56,14 @@ def random_line(chance):
     return ",".join('"' + field.replace('"', '""') + '"' if chance.random() < 0.6 else field for field in fields)
 
 
-def test_random_lines_are_judged_and_read_like_a_plain_parser_does(spark):
+def test_random_lines_are_checked_and_read_like_a_plain_parser_does(spark):
     chance = random.Random(3)
-    lines = {"", " ", ",,,,", '"' + 'long ""text"", ' * 8000 + '",1,1,true,', *(random_line(chance) for _ in range(6000))}
+    very_long = '"' + 'long ""text"", ' * 8000 + '",1,1,true,'
+    lines = {"", " ", ",,,,", very_long, *(random_line(chance) for _ in range(6000))}
     df = spark.createDataFrame([(line, False) for line in lines], "line string, is_header boolean")
     parsed = csv_files.parse_lines(df, "a string, b int, c double, d boolean, e string").collect()
     for line, _, status, reason, *values in parsed:
-        assert (status, *(values if status == "accepted" else ())) == judge(line), repr(line)
+        assert (status, *(values if status == "accepted" else ())) == parse_plainly(line), repr(line)
         assert bool(reason) == status.startswith("bad")
     assert Counter(row.status for row in parsed)["accepted"] > 1000
 
@@ -102,7 +106,7 @@ def test_ingestion_quarantines_lines_and_reports_headers(spark, export_dir, tmp_
         ("a.csv", "bad_shape", "stray or unclosed quote", record('A"4')),
         ("a.csv", "bad_value", "severity is not int", record("A-2", "high")),
     ]
-    assert [row.file_name for row in Table(spark, f"{tmp_path}/output/incomplete_headers").read().collect()] == ["b.csv"]
+    assert rows(Table(spark, f"{tmp_path}/output/incomplete_headers").read().select("file_name")) == [("b.csv",)]
 
 
 def test_validation_accounts_for_every_line(spark, export_dir):
@@ -132,17 +136,21 @@ def test_arriving_files_are_loaded_once_across_restarts(spark, export_dir, tmp_p
 
 
 def test_types_are_inferred_past_null_tokens(spark, tmp_path):
-    lines = ("ID,Count,Big,Speed(mph),Flag,Note,Zip,Unset", '1,NA,4294967296,1,True,"a ""b"",\nc",01234,', "x,7,1,2.5,n/a,,99,")
-    write(tmp_path / "any.csv", *lines)
+    lines = ('1,NA,4294967296,1,True,"a ""b"",\nc",01234,', "x,7,1,2.5,n/a,,99,")
+    write(tmp_path / "any.csv", "ID,Count,Big,Speed(mph),Flag,Note,Zip,Unset", *lines)
     df = csv_files.read_csv(spark, str(tmp_path), {"zip": "string"}, {"ID": "key"}, multiline=True)
     assert df.schema.simpleString() == (
         "struct<key:string,count:int,big:bigint,speed_mph:double,flag:boolean,note:string,zip:string,unset:double>"
     )
-    assert rows(df) == [("1", None, 2**32, 1.0, True, 'a "b",\nc', "01234", None), ("x", 7, 1, 2.5, None, None, "99", None)]
+    assert rows(df) == [
+        ("1", None, 2**32, 1.0, True, 'a "b",\nc', "01234", None),
+        ("x", 7, 1, 2.5, None, None, "99", None),
+    ]
     with pytest.raises(Exception, match="id is not int: x"):
         csv_files.read_csv(spark, str(tmp_path), {"id": "int"}, multiline=True).collect()
 
 
 def test_the_header_of_an_export_maps_to_the_report_columns(small_dir):
     header = query("SELECT max(line_text) FROM accident_csv_lines WHERE line_no = 1", small_dir)[0][0].as_py()
-    assert tuple(RENAMED_HEADERS.get(name) or csv_files.snake_case(name) for name in header.split(",")) == REPORT_COLUMNS
+    names = (RENAMED_HEADERS.get(name) or csv_files.snake_case(name) for name in header.split(","))
+    assert tuple(names) == REPORT_COLUMNS

@@ -46,7 +46,8 @@ def test_an_unknown_metric_is_refused(spark):
 def test_intervals_agree_with_resampling_the_rows_themselves(spark, awkward_dir):
     intervals = bootstrap_precision_interval(spark, awkward_dir).collect()
     assert sorted(intervals) == sorted(bootstrap_precision_interval(spark, awkward_dir).collect())
-    logged = query(f"FROM holdout_predictions WHERE {USABLE}", awkward_dir).to_pandas().groupby(["run_id", "model_name"])
+    usable = query(f"FROM holdout_predictions WHERE {USABLE}", awkward_dir)
+    logged = usable.to_pandas().groupby(["run_id", "model_name"])
     assert len(intervals) == logged.ngroups
     for interval in intervals:
         group = logged.get_group((interval.run_id, interval.model_name))

@@ -65,7 +65,8 @@ def test_a_trained_model_beats_guessing_and_is_stored_with_its_metrics(spark, me
     assert sorted(predictions.accident_id) == sorted(clean.accident_id)
     assert_stratified(predictions)
     assert_beats_guessing(test)
-    assert stored(spark, tmp_path, "metrics").first().accuracy == pytest.approx((test.predicted == test.severity).mean())
+    accuracy = (test.predicted == test.severity).mean()
+    assert stored(spark, tmp_path, "metrics").first().accuracy == pytest.approx(accuracy)
     model = load_model(spark, f"{tmp_path}/model")
     assert model.n_train == len(clean) - len(test)
     for name in predictions.columns[4:]:
@@ -128,7 +129,8 @@ def test_a_caller_chooses_label_grids_folds_scoring_scaler_and_options(spark, sm
         ("{}", 2, True),
     ]
     assert candidates.where("model_name = 'decision_tree' AND is_best").first().test_score > 0.9
-    tree, logistic = (load_model(spark, f"{tmp_path}/{name}/model") for name in ("decision_tree", "logistic_regression"))
+    tree = load_model(spark, f"{tmp_path}/decision_tree/model")
+    logistic = load_model(spark, f"{tmp_path}/logistic_regression/model")
     assert (tree.classes, tree.settings["criterion"]) == (["Day", "Night"], "entropy")
     assert not any(name.startswith("civil_twilight") for name in tree.feature_names)
     assert len(logistic.scaler.ranges) == len(query("FROM scaler_ranges", small_dir))

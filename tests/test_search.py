@@ -64,7 +64,8 @@ def test_a_name_an_aggregate_and_an_evaluator_can_state_the_same_score(folded):
 
 
 def test_the_first_of_the_best_candidates_is_refitted_on_all_rows(training):
-    model = GridSearch(DecisionTree(min_samples_leaf=10), {"max_depth": [1, 4], "min_samples_split": [5, 2]}, 2).fit(training)
+    grid = {"max_depth": [1, 4], "min_samples_split": [5, 2]}
+    model = GridSearch(DecisionTree(min_samples_leaf=10), grid, folds=2).fit(training)
     assert (model.settings["max_depth"], model.settings["min_samples_split"], model.n_train) == (4, 5, 900)
 
 

@@ -129,7 +129,7 @@ def test_scrambling_finds_the_planted_features(training):
 
 
 def test_each_group_is_scored_by_the_tree_of_its_own_rows(spark, training, tmp_path):
-    zoned = training.rows.withColumn("zone", F.expr("CASE WHEN id < 9 THEN 'a/tiny' WHEN id < 600 THEN '' ELSE 'new' END"))
+    zoned = training.rows.selectExpr("*", "CASE WHEN id < 9 THEN 'a/tiny' WHEN id < 600 THEN '' ELSE 'new' END AS zone")
     known = TrainingSet.of(zoned.where("zone != 'new'"), "grade", "id", FEATURES)
     learner = DecisionTree(max_depth=3, min_samples_split=45)
     publish_model(spark, fit_tree_per_group(learner, known, "zone"), str(tmp_path))
