@@ -74,19 +74,22 @@ DESCRIPTIVE = (
     "astronomical_twilight",
 )
 
-# The eight compass points, calm and variable wind, each with the other spellings that it stands for.
-CALM = "CALM"
-WIND_SPELLINGS = {
-    "N": ("North",),
-    "NE": ("NNE", "ENE"),
-    "E": ("East",),
-    "SE": ("ESE", "SSE"),
-    "S": ("South",),
-    "SW": ("SSW", "WSW"),
-    "W": ("West",),
-    "NW": ("WNW", "NNW"),
-    CALM: ("Calm",),
-    "VAR": ("Variable",),
+# Other spellings of wind direction and what replaces them: one of eight compass points, calm or variable.
+WIND_DIRECTIONS = {
+    "North": "N",
+    "NNE": "NE",
+    "ENE": "NE",
+    "East": "E",
+    "ESE": "SE",
+    "SSE": "SE",
+    "South": "S",
+    "SSW": "SW",
+    "WSW": "SW",
+    "West": "W",
+    "WNW": "NW",
+    "NNW": "NW",
+    "Calm": "CALM",
+    "Variable": "VAR",
 }
 
 # A feed message is a report with these two columns. The greatest pair marks a report's current version.

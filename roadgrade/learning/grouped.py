@@ -16,9 +16,10 @@ from roadgrade.errors import InputError
 from roadgrade.functions.vectors import feature_array
 from roadgrade.learning.classifier import PROBABILITIES, Classifier, Learner
 from roadgrade.learning.concurrency import map_concurrently
+from roadgrade.learning.growing import require_few_nodes
 from roadgrade.learning.nodes import Nodes, as_lists, as_matrix, blank_incomplete
 from roadgrade.learning.training_set import TrainingSet
-from roadgrade.learning.trees import MAX_NODES, DecisionTree, TreeClassifier
+from roadgrade.learning.trees import DecisionTree, TreeClassifier
 from roadgrade.sources.scratch import spill
 
 # Every group is a distributed fit of its own. That suits regions or products, not single customers.
@@ -79,8 +80,7 @@ def fit_tree_per_group(learner: DecisionTree, training: TrainingSet, group: str)
     models = map_concurrently(training.spark, fit, range(len(groups)))
     numbered = (replace(model.nodes, tree=np.full_like(model.nodes.tree, index)) for index, model in enumerate(models))
     table = pa.concat_tables(nodes.to_table() for nodes in numbered)
-    if len(table) > MAX_NODES:
-        raise InputError(f"{len(table)} nodes are too many to score with; set max_depth or min_samples_leaf")
+    require_few_nodes(len(table))
     return TreePerGroup(
         **Classifier.describing(training),
         settings=models[0].settings,

@@ -79,7 +79,7 @@ class TrainingSet:
 
     @property
     def fits_at_once(self) -> int:
-        """How many fits on `shared` rows keep the cluster busy. Each caches its rows, so more would only cost memory."""
+        """How many fits on `shared` rows keep the cluster busy. Each caches its rows, so more only cost memory."""
         wanted_tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         return min(math.ceil(wanted_tasks / self._n_partitions(SHARED_EFFORT)), PARALLELISM)
 

@@ -9,31 +9,18 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrade.errors import InputError
 from roadgrade.functions.vectors import feature_array
 from roadgrade.learning.classifier import PROBABILITIES, Classifier
+from roadgrade.learning.growing import MAX_DEPTH, grow
 from roadgrade.learning.nodes import NO_FEATURE, Cut, Nodes, as_lists, as_matrix
 from roadgrade.learning.training_set import ClassWeight, TrainingSet
 from roadgrade.operators.metrics import PREDICTED
-from roadgrade.sources.scratch import new_folder
 
-MLLIB_MAX_DEPTH = 30
 PASSES_PER_CHECKPOINT = 30
 
-# Nodes are sent to every scoring task; this many take about 800 MB with four classes.
-MAX_NODES = 10_000_000
-
-# The part of a saved MLlib forest that is read back. Its Python API does not expose the nodes' row counts.
-SAVED_NODES = """
-    treeID int,
-    nodeData struct<id: int, impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int,
-                    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>
-"""
-
 
 @dataclass(frozen=True)
 class DecisionTree:
@@ -54,7 +41,7 @@ class DecisionTree:
     max_features: int | float | str | None = None
     criterion: str = "gini"
     class_weight: ClassWeight = None
-    max_bins: int = 128
+    max_bins: int = 64
     seed: int = 42
 
     def fit(self, training: TrainingSet) -> TreeClassifier:
@@ -64,34 +51,34 @@ class DecisionTree:
             nodes = _single_leaf(training, self.class_weight)
         else:
             examples = training.for_mllib(self.class_weight, self.EFFORT)
-            nodes = _read_nodes(training.spark, self._estimator(training).fit(examples)).cut(cut)
+            nodes = grow(examples, self._limits(training.n_rows), self._sampling(training)).cut(cut)
         settings = {name: value for name, value in asdict(self).items() if name != "class_weight"}
         return TreeClassifier(**Classifier.describing(training), settings=settings, nodes=nodes)
 
     def cut(self, n_rows: int) -> Cut:
         """The limits that can be applied after growing, for a training set of `n_rows`."""
-        depth = MLLIB_MAX_DEPTH if self.max_depth is None else min(self.max_depth, MLLIB_MAX_DEPTH)
+        depth = MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
         return Cut(depth, _as_rows(self.min_samples_split, n_rows), self.min_impurity_decrease)
 
     def uncut(self, max_depth: int | None = None) -> DecisionTree:
         """The same settings without those limits, or with only a depth."""
         return replace(self, max_depth=max_depth, min_samples_split=2, min_impurity_decrease=0.0)
 
-    def _sampling(self, n_rows: int) -> dict[str, Any]:
-        return {"numTrees": 1, "bootstrap": False}
+    def _limits(self, n_rows: int) -> dict[str, Any]:
+        return {
+            "maxDepth": self.cut(n_rows).max_depth,
+            "minInstancesPerNode": _as_rows(self.min_samples_leaf, n_rows),
+            "minWeightFractionPerNode": self.min_weight_fraction_leaf,
+            "impurity": self.criterion,
+            "maxBins": self.max_bins,
+            "seed": self.seed,
+        }
+
+    def _sampling(self, training: TrainingSet) -> dict[str, Any]:
+        return {} if self.max_features is None else {"numTrees": 1, "bootstrap": False} | self._subset(training)
 
-    def _estimator(self, training: TrainingSet) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            maxDepth=self.cut(training.n_rows).max_depth,
-            minInstancesPerNode=_as_rows(self.min_samples_leaf, training.n_rows),
-            minWeightFractionPerNode=self.min_weight_fraction_leaf,
-            featureSubsetStrategy=str(_features_per_node(self.max_features, len(training.feature_names))),
-            impurity=self.criterion,
-            maxBins=self.max_bins,
-            seed=self.seed,
-            weightCol="weight",
-            **self._sampling(training.n_rows),
-        )
+    def _subset(self, training: TrainingSet) -> dict[str, Any]:
+        return {"featureSubsetStrategy": str(_features_per_node(self.max_features, len(training.feature_names)))}
 
 
 @dataclass(frozen=True)
@@ -104,13 +91,12 @@ class BaggedTrees(DecisionTree):
     n_estimators: int = 10
     bootstrap: bool = True
     max_samples: int | float = 1.0
-    max_bins: int = 64
 
-    def _sampling(self, n_rows: int) -> dict[str, Any]:
-        return {
+    def _sampling(self, training: TrainingSet) -> dict[str, Any]:
+        return self._subset(training) | {
             "numTrees": self.n_estimators,
             "bootstrap": self.bootstrap,
-            "subsamplingRate": min(_as_rows(self.max_samples, n_rows) / n_rows, 1.0),
+            "subsamplingRate": min(_as_rows(self.max_samples, training.n_rows) / training.n_rows, 1.0),
             "cacheNodeIds": True,
             "checkpointInterval": PASSES_PER_CHECKPOINT,
         }
@@ -192,23 +178,3 @@ def _single_leaf(training: TrainingSet, class_weight: ClassWeight) -> Nodes:
     totals = [weight * training.class_sizes[label] for label, weight in training.class_weights(class_weight).items()]
     leaf = {"tree": 0, "node": 0, "left": 0, "right": 0, "feature": NO_FEATURE, "threshold": 0.0, "gain": 0.0}
     return Nodes.from_table(pa.Table.from_pylist([leaf | {"n_rows": training.n_rows, "class_totals": totals}]))
-
-
-def _read_nodes(spark: SparkSession, grown: RandomForestClassificationModel) -> Nodes:
-    if grown.totalNumNodes > MAX_NODES:
-        raise InputError(f"{grown.totalNumNodes} nodes are too many to score with; set max_depth or min_samples_leaf")
-    folder = new_folder(spark, "grown-trees")
-    grown.write().session(spark).save(folder)
-    saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    table = saved.selectExpr(
-        "bigint(treeID) AS tree",
-        "id AS node",
-        f"bigint(if(leftChild < 0, {NO_FEATURE}, split.featureIndex)) AS feature",
-        "if(leftChild < 0, 0D, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
-        "if(leftChild < 0, id, leftChild) AS left",
-        "if(leftChild < 0, id, rightChild) AS right",
-        "rawCount AS n_rows",
-        "if(leftChild < 0, 0D, gain) AS gain",
-        "impurityStats AS class_totals",
-    )
-    return Nodes.from_table(table.toArrow())

@@ -24,9 +24,10 @@ def other_columns(df: DataFrame, *excluded: str) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
-def nans_to_nulls(df: DataFrame) -> DataFrame:
-    """Make null the only mark of a missing value."""
-    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, float(NULL))") for name in _floating_columns(df)})
+def nans_to_nulls(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Make null the only mark of a missing value in `columns`, by default in all."""
+    floating = (name for name in _floating_columns(df) if columns is None or name in columns)
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, float(NULL))") for name in floating})
 
 
 def recode(df: DataFrame, column: str, replacements: Mapping) -> DataFrame:

@@ -80,4 +80,5 @@ class GroupImputer:
         if count_as:
             flags = ((F.isnull(name) & F.isnotnull(fill)).cast("int") for name, fill in fills.items())
             filled[count_as] = sum(flags, F.lit(0))
-        return lookup(nans_to_nulls(df), table, self.by).withColumns(filled).drop(*fills.values())
+        joined = lookup(nans_to_nulls(df, self.columns), table, self.by)
+        return joined.withColumns(filled).drop(*fills.values())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.functions.values import quoted
@@ -44,21 +44,22 @@ class RangeScaler(Stage):
         return small_table(spark, ((name, *bounds) for name, bounds in self.ranges.items()), RANGES_SCHEMA)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        columns = []
-        for field in df.schema:
-            if NAMES in field.metadata or field.name in self.ranges:
-                names = names_in(df, field.name)
-                scaled = ", ".join(map(self._scaled, feature_values(df, [field.name]), names))
-                if NAMES in field.metadata:
-                    columns.append(named_array(F.expr(f"array({scaled})"), field.name, names))
-                else:
-                    columns.append(F.expr(scaled).alias(field.name))
-            else:
-                columns.append(quoted(field.name))
-        return df.select(*columns)
+        return df.select(*(self._scaled_column(df, name) for name in df.columns))
+
+    def _scaled_column(self, df: DataFrame, column: str) -> Column | str:
+        is_named_array = NAMES in df.schema[column].metadata
+        if not is_named_array and column not in self.ranges:
+            return quoted(column)
+        names = names_in(df, column)
+        scaled = ", ".join(map(self._scaled, feature_values(df, [column]), names))
+        if is_named_array:
+            return named_array(F.expr(f"array({scaled})"), column, names)
+        return F.expr(scaled).alias(column)
 
     def _scaled(self, value: str, name: str) -> str:
         low, high = self.ranges.get(name, (0.0, 1.0))
         if low is None:
             return "double(NULL)"
+        if (low, high) == (0, 1):
+            return f"nanvl({value}, NULL)"
         return f"nanvl(({value} - double('{low}')) / double('{1 if high == low else high - low}'), NULL)"

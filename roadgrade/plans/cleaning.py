@@ -23,11 +23,10 @@ IMPUTER = GroupImputer(WEATHER_GROUP, accidents.WEATHER_READINGS, accidents.WEAT
 
 def unify_wind(reports: DataFrame) -> DataFrame:
     """Give each wind direction one spelling, and set a missing speed to zero in calm air. NaN becomes null."""
-    standard = {spelling: name for name, spellings in accidents.WIND_SPELLINGS.items() for spelling in spellings}
-    unified = cleaning.recode(cleaning.nans_to_nulls(reports), "wind_direction", standard)
+    unified = cleaning.recode(cleaning.nans_to_nulls(reports), "wind_direction", accidents.WIND_DIRECTIONS)
     if "wind_speed_mph" not in reports.columns:
         return unified
-    return cleaning.fill_where(unified, "wind_speed_mph", 0.0, F.col("wind_direction") == accidents.CALM)
+    return cleaning.fill_where(unified, "wind_speed_mph", 0.0, F.col("wind_direction") == "CALM")
 
 
 def with_calendar(reports: DataFrame, strict: bool = False) -> DataFrame:
@@ -53,7 +52,8 @@ def learn_fill_values(reports: DataFrame) -> DataFrame:
 
 def fill_weather(reports: DataFrame, fill_values: DataFrame | None = None) -> DataFrame:
     """`standardize` reports and fill their weather gaps from `fill_values`, by default their own."""
-    return IMPUTER.restricted_to(reports).fill(standardize(reports), fill_values)
+    imputer = IMPUTER if fill_values is None else IMPUTER.restricted_to(fill_values)
+    return imputer.restricted_to(reports).fill(standardize(reports), fill_values)
 
 
 def clean_reports(reports: DataFrame, fill_values: DataFrame | None = None) -> DataFrame:

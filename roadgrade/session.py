@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A micro-batch then uploads what it changed in a stream's state, not a snapshot of all of it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoints are only needed while a DataFrame points at them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles longer methods. Wide stages are faster split up than fused and interpreted.

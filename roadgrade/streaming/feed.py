@@ -111,7 +111,10 @@ def stream_daily_counts(
 
 
 def _recount(batch: DataFrame, number: int, counted: KeyedTable, counts: Table) -> None:
-    """Both tables are read as they were before this batch, so a replay computes the same change."""
+    """Replace the counts of the reports in a batch. The others are scanned, six columns wide, but not recounted.
+
+    Both tables are read as they were before this batch, so a replay computes the same change.
+    """
     if number == 0:
         current = checkpoint(latest_messages(batch))
         entries = _count_entries(current, +1)

@@ -1,5 +1,4 @@
 import pyarrow.parquet as pq
-import pytest
 
 from roadgrade.plans import archive_sql
 from roadgrade.plans.archive import refresh_clean_table, upsert_accident_feed
@@ -25,8 +24,8 @@ def test_merges_in_any_order_and_any_number_give_the_same_archive(spark, awkward
     assert spark.read.parquet(Table(spark, f"{output}/archive").versions()[-1].folder).isEmpty()
 
 
-@pytest.mark.parametrize("early", ["message_id = -7", "message_id % 2 = 0"])
-def test_refreshes_follow_a_growing_feed(spark, awkward_dir, tmp_path, early):
-    output, part = f"{tmp_path}/output", with_part_of_the_feed(awkward_dir, tmp_path / "early", early)
-    for data_dir in (part, awkward_dir, awkward_dir):
+def test_refreshes_follow_a_growing_feed(spark, awkward_dir, tmp_path):
+    output, first = f"{tmp_path}/output", with_part_of_the_feed(awkward_dir, tmp_path / "first", "message_id = -7")
+    half = with_part_of_the_feed(awkward_dir, tmp_path / "half", "message_id % 2 != 0")
+    for data_dir in (first, half, awkward_dir, awkward_dir):
         assert_matches_sql(refresh_clean_table(spark, data_dir, output), archive_sql.REFRESHED_CLEAN_REPORTS, data_dir)

@@ -233,3 +233,10 @@ def test_the_most_precise_contender_is_saved_ready_for_raw_reports(spark, medium
     ]
     on_all = evaluate(load_model(spark, f"{tmp_path}/model").transform(reports), "severity").first()
     assert on_all.accuracy == pytest.approx(report.where("is_best").first().accuracy, abs=0.04)
+
+
+def test_a_model_of_a_narrow_export_grades_full_and_ungraded_reports(spark, small_dir):
+    reports = read_table(spark, small_dir, "accidents")
+    narrow = reports.select("accident_id", "severity", *accidents.REQUIRED, "junction", "traffic_signal")
+    graded = serving.SeverityModel.fit(DecisionTree(max_depth=2), narrow).transform(reports.drop("severity"))
+    assert_beats_guessing(graded.join(narrow, "accident_id").select("severity", "predicted").dropna().toPandas())

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from roadgrade import accidents
 from roadgrade.errors import InputError
 from roadgrade.learning import DecisionTree, GridSearch, Logistic, TrainingSet, train_classifier
+from roadgrade.operators import cleaning, sampling
+from roadgrade.operators.encoding import OneHot
+from roadgrade.operators.imputation import GroupImputer
+from roadgrade.sources.scratch import spill
 from tests.support import rows
 
 GRID = {"min_samples_split": [2, 200], "max_depth": [1, 5]}
@@ -99,3 +103,21 @@ def test_an_unknown_setting_is_refused(training):
 def test_too_few_rows_for_the_folds_are_refused(training):
     with pytest.raises(InputError, match="fewer rows than folds"):
         GridSearch(DecisionTree(max_depth=1), folds=3).fit(training.where(F.col("id") < 2))
+
+
+def test_the_operators_and_a_search_combine_on_an_unrelated_table(spark):
+    customers = spark.range(600).selectExpr(
+        "id",
+        "concat('region ', id % 3) AS region",
+        "if(id % 11 = 0, NULL, double(id % 100)) AS income",
+        "CASE WHEN id % 13 = 0 THEN NULL WHEN id % 4 = 0 THEN 'trial' ELSE 'paid' END AS plan",
+        "id % 4 = 0 AND id % 100 < 60 AS churned",
+    )
+    filled = GroupImputer(by=["region"], means=["income"], modes=["plan"]).fill(customers)
+    clean = spill(cleaning.merge_copies(cleaning.drop_incomplete(filled), key="id"))
+    train, test = sampling.train_and_test(sampling.split(clean, key="id", seed=1, stratify_by="churned"))
+    encode = OneHot.fit(train, ["region", "plan"]).transform
+    search = GridSearch(DecisionTree(), {"max_depth": [1, 3]}, folds=2)
+    model, metrics = train_classifier(search, encode(train), encode(test), label="churned", key="id")
+    assert model.feature_names == ["income", "region_region 1", "region_region 2", "plan_trial"]
+    assert metrics["balanced_accuracy"] > 0.85

@@ -1,11 +1,14 @@
 """Streams reach the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from roadgrade.plans import cleaning_sql
-from roadgrade.sources.store import load_model
+from roadgrade.sources.store import Table, load_model
 from roadgrade.sources.tables import read_table
 from roadgrade.streaming import feed, feed_sql, monitors, monitors_sql, runner
 from tests.support import assert_matches_sql, rows
@@ -62,3 +65,15 @@ def test_streamed_predictions_equal_those_of_the_saved_model_in_batch(spark, awk
     in_batch = load_model(spark, f"{tmp_path}/output/severity_model").transform(messages)
     assert rows(streamed) == rows(in_batch.select(*streamed.columns))
     assert rows(streamed.selectExpr("scorable", "predicted IS NOT NULL").distinct()) == [(False, False), (True, True)]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, small_dir, tmp_path):
+    pace = runner.Pace(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitors.stream_model_metrics, spark, small_dir, str(tmp_path), pace)
+        while not (running.done() or Table(spark, f"{tmp_path}/daily_metrics").has(0)):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        query.stop()
+    assert_matches_sql(running.result(), monitors_sql.DAILY_METRICS, small_dir)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError
-from roadgrade.learning import BaggedTrees, DecisionTree, Logistic, RandomForest, TrainingSet, inspection, trees
+from roadgrade.learning import BaggedTrees, DecisionTree, Logistic, RandomForest, TrainingSet, growing, inspection
 from roadgrade.learning.grouped import fit_tree_per_group, predict_out_of_fold
 from roadgrade.learning.nodes import Cut
 from roadgrade.sources.store import load_model, publish_model
@@ -43,6 +43,17 @@ def test_rules_respect_all_limits_and_describe_the_rows(spark, training, frame,
     assert_rules_hold(inspection.tree_rules(spark, model), frame, "grade", depth=5, leaf=9, split=90)
 
 
+@pytest.mark.parametrize("max_features", [2, 0.5, "sqrt", "log2"])
+def test_a_feature_subset_can_be_sized_in_four_ways(training, max_features):
+    learner = DecisionTree(max_depth=3, max_features=max_features)
+    assert learner._sampling(training) == {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "2"}
+
+
+def test_balanced_weights_give_every_class_the_same_total(training):
+    nodes = DecisionTree(max_depth=1, max_features=3, class_weight="balanced").fit(training).nodes
+    assert list(nodes.class_totals[0]) == pytest.approx([300] * 3)
+
+
 def test_weak_splits_can_be_cut(training):
     nodes = DecisionTree(max_depth=6, min_impurity_decrease=0.01).fit(training).nodes
     assert nodes.impurity_decrease[nodes.splits].min() >= 0.01
@@ -103,7 +114,7 @@ def test_unusable_columns_are_refused(training):
 
 
 def test_a_model_too_large_to_send_to_tasks_is_refused(training, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 3)
+    monkeypatch.setattr(growing, "MAX_NODES", 3)
     with pytest.raises(InputError, match="too many"):
         DecisionTree(max_depth=4).fit(training)
 
