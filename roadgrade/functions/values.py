@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38, 18)")).cast("double")
 
 
+def index_in(values: Sequence, value: Column) -> Column:
+    """The index, from 0, of `value` among `values`; null if it is none of them."""
+    return (F.nullif(F.array_position(F.lit(list(values)), value), F.lit(0)) - 1).cast("int")
+
+
 def recoded(value: Column, replacements: Mapping) -> Column:
     """Replace whole values once. Other values and null pass through."""
     if not replacements:

@@ -60,6 +60,19 @@ def feature_array(df: DataFrame, inputs: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
+def input_columns(array: Column, df: DataFrame, inputs: Sequence[str]) -> list[Column]:
+    """Take a `feature_array` of `df` apart again."""
+    columns, start = [], 0
+    for column in inputs:
+        names = names_in(df, column)
+        if is_array(df, column):
+            columns.append(named_array(F.slice(array, start + 1, len(names)), column, names))
+        else:
+            columns.append(F.get(array, start).alias(column))
+        start += len(names)
+    return columns
+
+
 def without_infinities(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Turn an infinite value of an input column, which MLlib would refuse, into a huge one: an extreme outlier."""
     floating = (name for name in inputs if isinstance(df.schema[name].dataType, (FloatType, DoubleType)))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError
-from roadgrade.functions.vectors import feature_names
+from roadgrade.functions.values import index_in
+from roadgrade.functions.vectors import feature_array, feature_names
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.operators.metrics import PREDICTED
 from roadgrade.operators.stage import Stage
@@ -48,18 +49,19 @@ class Classifier(Stage):
 
     def probability_of(self, label: Column) -> Column:
         """The probability that a scored row gives to `label`; null for an unknown class."""
-        position = F.array_position(F.lit(self.classes).cast(f"array<{self.label_type}>"), label)
-        return F.get(PROBABILITIES, (position - 1).cast("int"))
+        return F.get(PROBABILITIES, index_in(self.classes, label))
 
     @abstractmethod
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add `probabilities`, which are NaN for a row with a gap."""
+        """Add `probabilities`."""
+
+    def _features(self, df: DataFrame) -> Column:
+        return feature_array(df, self.inputs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         if feature_names(df, self.inputs) != self.feature_names:
             raise InputError("the rows are not encoded like those that the model was fitted on")
         scored = self._with_probabilities(df.drop(PROBABILITIES, PREDICTED))
-        scored = scored.withColumn(PROBABILITIES, F.when(~F.isnan(F.get(PROBABILITIES, 0)), F.col(PROBABILITIES)))
         likeliest = F.array_position(PROBABILITIES, F.array_max(PROBABILITIES)) - 1
         return scored.withColumn(PREDICTED, self.class_at(likeliest))
 

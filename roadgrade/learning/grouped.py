@@ -9,15 +9,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError
-from roadgrade.functions.vectors import feature_array
+from roadgrade.functions.values import index_in
+from roadgrade.learning.batches import map_matrix
 from roadgrade.learning.classifier import PROBABILITIES, Classifier, Learner
 from roadgrade.learning.concurrency import map_concurrently
 from roadgrade.learning.growing import require_few_nodes
-from roadgrade.learning.nodes import Nodes, as_lists, as_matrix, blank_incomplete
+from roadgrade.learning.nodes import Nodes
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.learning.trees import DecisionTree, TreeClassifier
 from roadgrade.sources.scratch import spill
@@ -46,14 +47,12 @@ class TreePerGroup(TreeClassifier):
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
         nodes, shares, roots = self.nodes, self.nodes.class_shares, self.nodes.roots
 
-        @F.arrow_udf("array<double>")
-        def class_probabilities(features: pa.Array, tree: pa.Array) -> pa.Array:
-            rows = as_matrix(features)
-            return as_lists(blank_incomplete(shares[nodes.leaves(rows, roots[tree.to_numpy()])], rows))
+        def class_shares(rows: np.ndarray) -> np.ndarray:
+            return shares[nodes.leaves(rows, roots[np.nan_to_num(rows[:, -1]).astype(int)])]
 
-        tree = _group_index(self.group, self.groups)
-        probabilities = class_probabilities(feature_array(df, self.inputs), F.greatest(tree, F.lit(0)))
-        return df.withColumn(PROBABILITIES, F.when(tree >= 0, probabilities))
+        # The tree's number travels as a last feature, which a row of an unknown group lacks.
+        tree = F.coalesce(index_in(self.groups, F.col(self.group)), F.lit(np.nan))
+        return df.withColumn(PROBABILITIES, map_matrix(class_shares, F.concat(self._features(df), F.array(tree))))
 
 
 def fit_tree_per_group(learner: DecisionTree, training: TrainingSet, group: str) -> TreePerGroup:
@@ -70,7 +69,7 @@ def fit_tree_per_group(learner: DecisionTree, training: TrainingSet, group: str)
     if not 0 < len(sizes) <= MAX_GROUPS:
         raise InputError(f"{group} must have between 1 and {MAX_GROUPS} values")
     groups = sorted(sizes)
-    by_group = spill(rows.withColumn("_group", _group_index(group, groups)), partition_by=["_group"])
+    by_group = spill(rows.withColumn("_group", index_in(groups, F.col(group))), partition_by=["_group"])
 
     def fit(index: int) -> TreeClassifier:
         own_sizes = dict.fromkeys(training.classes, 0) | sizes[groups[index]]
@@ -99,7 +98,3 @@ def predict_out_of_fold(learner: Learner, training: TrainingSet, fold: str, n_fo
         return model.transform(shared.rows.where(F.col(fold) == held_out))
 
     return reduce(DataFrame.unionByName, map_concurrently(shared.spark, predict, range(n_folds), shared.fits_at_once))
-
-
-def _group_index(group: str, groups: list) -> Column:
-    return (F.array_position(F.lit(groups), F.col(group)) - 1).cast("int")

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from roadgrade.learning.batches import as_lists, as_matrix
+
 # Scoring tasks carry this module's code with them, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -131,20 +133,4 @@ class Nodes:
         for root in roots:
             leaves = self.leaves(rows, root)
             total += shares.take([stop[leaves] for stop in stops] if stops else leaves, axis=0)
-        return blank_incomplete(total / len(roots), rows)
-
-
-def blank_incomplete(shares: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """NaN in place of the class shares of the rows that have a gap."""
-    return np.where(np.isnan(rows).any(axis=1, keepdims=True), np.nan, shares)
-
-
-def as_matrix(lists: pa.Array) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1 if len(lists) else 0)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as Arrow lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+        return total / len(roots)

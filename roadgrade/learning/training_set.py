@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError, require_columns
+from roadgrade.functions.values import index_in
 from roadgrade.functions.vectors import feature_array, feature_names, feature_values, without_infinities
 from roadgrade.learning.concurrency import PARALLELISM
 from roadgrade.operators.cleaning import other_columns
@@ -98,11 +99,29 @@ class TrainingSet:
         rows = with_folds(self.rows, self.key, self.label, n_folds, seed, self.FOLD)
         return replace(self, rows=rows, is_arranged=False)
 
-    def shared(self) -> TrainingSet:
-        """Arrange and store the rows once for many fits."""
+    def arranged(self, effort: float = 1.0) -> TrainingSet:
+        """Store the rows in partitions and an order that depend on nothing but the rows.
+
+        MLlib reads its input several times, and draws split thresholds and bootstrap samples by position. Arranging
+        makes a seeded fit repeatable on any cluster and after the loss of an executor. `effort`, the work per row
+        compared with that for a single tree, steers the number of partitions.
+        """
         if self.is_arranged:
             return self
-        return replace(self, rows=checkpoint(self._arranged(SHARED_EFFORT)), is_arranged=True)
+        # Rows with the same flags take the same branches. Side by side, they find those nodes in the CPU's cache.
+        signs = F.transform(feature_array(self.rows, self.inputs), lambda value: F.when(value > 0, "1").otherwise("0"))
+        first_feature = F.expr(feature_values(self.rows, self.inputs)[0])
+        rows = (
+            self.rows.repartition(self._n_partitions(effort), self.key)
+            .withColumn("_flags", F.array_join(signs, ""))
+            .sortWithinPartitions("_flags", first_feature, self.key)
+            .drop("_flags")
+        )
+        return replace(self, rows=checkpoint(rows), is_arranged=True)
+
+    def shared(self) -> TrainingSet:
+        """The rows `arranged` once for many fits that run side by side."""
+        return self.arranged(SHARED_EFFORT)
 
     def class_weights(self, class_weight: ClassWeight) -> dict[Any, float]:
         """The weight of a row of each class. `balanced` gives every class the same total weight."""
@@ -117,28 +136,21 @@ class TrainingSet:
         """`class_weights` as an expression on the label. It is null for a class that is not in the set."""
         return F.get(F.lit(list(self.class_weights(class_weight).values())), self._class_index())
 
-    def for_mllib(self, class_weight: ClassWeight = None, effort: float = 1.0) -> DataFrame:
-        """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps.
-
-        `effort` is the work per row compared with that for a single tree.
-        """
+    def for_mllib(self, class_weight: ClassWeight = None) -> DataFrame:
+        """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps."""
         if not self.n_rows:
             raise InputError("there are no rows to learn from")
-        columns = (self.label, feature_array(self.rows, self.inputs).alias("_features"))
-        # MLlib plans and reads its input several times before it caches it, hence the checkpoint.
-        rows = self.rows.select(*columns) if self.is_arranged else checkpoint(self._arranged(effort).select(*columns))
         # The metadata saves MLlib the passes in which it would count features and classes.
         width = {"ml_attr": {"num_attrs": len(self.feature_names)}}
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
-        return rows.select(
-            array_to_vector("_features").alias("features", metadata=width),
+        return self.rows.select(
+            array_to_vector(feature_array(self.rows, self.inputs)).alias("features", metadata=width),
             self._class_index().cast("double").alias("label", metadata=nominal),
             self.row_weight(class_weight).alias("weight"),
         )
 
     def _class_index(self) -> Column:
-        classes = F.lit(self.classes).cast(f"array<{self.rows.schema[self.label].dataType.simpleString()}>")
-        return (F.array_position(classes, F.col(self.label)) - 1).cast("int")
+        return index_in(self.classes, F.col(self.label))
 
     def _with_subset(self, rows: DataFrame) -> TrainingSet:
         return replace(self, rows=rows, class_sizes=_class_sizes(rows, self.label))
@@ -148,18 +160,6 @@ class TrainingSet:
         balanced = 2 ** round(math.log2(max(effort * self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2)
         return max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
 
-    def _arranged(self, effort: float) -> DataFrame:
-        """The rows in partitions and an order that depend on nothing but the rows.
-
-        MLlib draws split thresholds and bootstrap samples by position, so this makes a seeded fit repeatable on any
-        cluster and after the loss of an executor.
-        """
-        # Rows with the same flags take the same branches. Side by side, they find those nodes in the CPU's cache.
-        values = feature_values(self.rows, self.inputs)
-        flags = F.expr("concat({})".format(", ".join(f"if({value} > 0, '1', '0')" for value in values)))
-        spread = self.rows.withColumn("_flags", flags).repartition(self._n_partitions(effort), self.key)
-        return spread.sortWithinPartitions("_flags", F.expr(values[0]), self.key).drop("_flags")
-
 
 def _class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
     sizes = dict(df.groupBy(label).count().take(MAX_CLASSES + 1))

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any, ClassVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrade.functions.vectors import feature_array
+from roadgrade.learning.batches import map_matrix
 from roadgrade.learning.classifier import PROBABILITIES, Classifier
 from roadgrade.learning.growing import MAX_DEPTH, grow
-from roadgrade.learning.nodes import NO_FEATURE, Cut, Nodes, as_lists, as_matrix
+from roadgrade.learning.nodes import NO_FEATURE, Cut, Nodes
 from roadgrade.learning.training_set import ClassWeight, TrainingSet
 from roadgrade.operators.metrics import PREDICTED
 
@@ -50,7 +49,7 @@ class DecisionTree:
         if training.n_rows and (training.n_rows < cut.min_samples_split or len(training.classes) == 1):
             nodes = _single_leaf(training, self.class_weight)
         else:
-            examples = training.for_mllib(self.class_weight, self.EFFORT)
+            examples = training.arranged(self.EFFORT).for_mllib(self.class_weight)
             nodes = grow(examples, self._limits(training.n_rows), self._sampling(training)).cut(cut)
         settings = {name: value for name, value in asdict(self).items() if name != "class_weight"}
         return TreeClassifier(**Classifier.describing(training), settings=settings, nodes=nodes)
@@ -123,22 +122,12 @@ class TreeClassifier(Classifier):
     def predictions_under(self, df: DataFrame, cuts: Sequence[Cut], name: str) -> DataFrame:
         """One copy of each row per cut, numbered from 0 in `name`, with the class `predicted` by the cut trees."""
         nodes, stops = self.nodes, [self.nodes.stops(cut) for cut in cuts]
-
-        @F.arrow_udf("array<int>")
-        def likeliest_classes(features: pa.Array) -> pa.Array:
-            return as_lists(nodes.mean_shares(as_matrix(features), stops).argmax(axis=2).T.astype(np.int32))
-
-        scored = df.select("*", F.posexplode(likeliest_classes(feature_array(df, self.inputs))).alias(name, PREDICTED))
+        likeliest = map_matrix(lambda rows: nodes.mean_shares(rows, stops).argmax(axis=2).T, self._features(df))
+        scored = df.select("*", F.posexplode(likeliest).alias(name, PREDICTED))
         return scored.withColumn(PREDICTED, self.class_at(F.col(PREDICTED)))
 
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
-        nodes = self.nodes
-
-        @F.arrow_udf("array<double>")
-        def class_probabilities(features: pa.Array) -> pa.Array:
-            return as_lists(nodes.mean_shares(as_matrix(features)))
-
-        return df.withColumn(PROBABILITIES, class_probabilities(feature_array(df, self.inputs)))
+        return df.withColumn(PROBABILITIES, map_matrix(self.nodes.mean_shares, self._features(df)))
 
     def save_state(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Store the nodes as a Parquet table."""

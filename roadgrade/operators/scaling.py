@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.functions.values import quoted
-from roadgrade.functions.vectors import NAMES, feature_names, feature_values, named_array, names_in
+from roadgrade.functions.vectors import NAMES, feature_array, feature_names, feature_values, named_array, names_in
 from roadgrade.operators.stage import Stage
 from roadgrade.sources.tables import small_table
 
@@ -29,9 +29,10 @@ class RangeScaler(Stage):
     @classmethod
     def fit(cls, df: DataFrame, inputs: Sequence[str]) -> RangeScaler:
         """Learn the ranges in one pass, ignoring null and NaN. A feature without values scales to null."""
-        values = [f"nanvl({value}, NULL)" for value in feature_values(df, inputs)]
-        bounds = df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
-        return cls(dict(zip(feature_names(df, inputs), bounds)))
+        cells = df.select(F.posexplode(feature_array(df, inputs)).alias("position", "value"))
+        bounds = cells.where(~F.isnan("value")).groupBy("position").agg(F.array(F.min("value"), F.max("value")))
+        found = dict(bounds.collect())
+        return cls({name: found.get(position, [None, None]) for position, name in enumerate(feature_names(df, inputs))})
 
     @classmethod
     def from_table(cls, ranges: DataFrame, features: Sequence[str]) -> RangeScaler:
@@ -51,15 +52,21 @@ class RangeScaler(Stage):
         if not is_named_array and column not in self.ranges:
             return quoted(column)
         names = names_in(df, column)
+        if df.schema[column].dataType.simpleString() == "array<int>" and all(map(self._is_unit, names)):
+            return quoted(column)
         scaled = ", ".join(map(self._scaled, feature_values(df, [column]), names))
         if is_named_array:
             return named_array(F.expr(f"array({scaled})"), column, names)
         return F.expr(scaled).alias(column)
 
+    def _is_unit(self, name: str) -> bool:
+        """Whether scaling leaves a feature as it is, as it does most flags and indicators."""
+        return tuple(self.ranges.get(name, (0, 1))) == (0, 1)
+
     def _scaled(self, value: str, name: str) -> str:
-        low, high = self.ranges.get(name, (0.0, 1.0))
+        if self._is_unit(name):
+            return f"nanvl({value}, NULL)"
+        low, high = self.ranges[name]
         if low is None:
             return "double(NULL)"
-        if (low, high) == (0, 1):
-            return f"nanvl({value}, NULL)"
         return f"nanvl(({value} - double('{low}')) / double('{1 if high == low else high - low}'), NULL)"

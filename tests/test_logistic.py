@@ -55,12 +55,13 @@ def test_the_fit_minimises_the_stated_objective(training, frame, strength, class
     }[str(class_weight)]
     problem = Problem(frame[FEATURES].to_numpy(), frame.grade, strength * row_weights)
     model = Logistic(C=strength, class_weight=class_weight).fit(training)
+    weights = np.array(model.weights)
     assert model.converged
-    assert problem.objective(model.weights()) == pytest.approx(problem.objective(problem.solve()), rel=1e-4)
+    assert problem.objective(weights) == pytest.approx(problem.objective(problem.solve()), rel=1e-4)
 
     scored = model.transform(training.rows).toPandas().sort_values("id")
     assert scored[frame.columns].equals(frame)
-    np.testing.assert_allclose(np.stack(scored.probabilities), problem.probabilities(model.weights()), atol=1e-9)
+    np.testing.assert_allclose(np.stack(scored.probabilities), problem.probabilities(weights), atol=1e-9)
 
 
 def test_two_text_classes_need_no_key_and_no_test_rows(training):

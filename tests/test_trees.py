@@ -19,7 +19,7 @@ every_learner = pytest.mark.parametrize("learner", SMALL_LEARNERS, ids=lambda le
 
 
 def test_an_uncut_tree_scores_exactly_as_mllib_does(spark, training):
-    examples = training.for_mllib()
+    examples = training.arranged().for_mllib()
     stock = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, maxBins=32).fit(examples)
     model = DecisionTree(max_depth=6, min_samples_leaf=3, max_bins=32).fit(training)
     expected = rows(stock.transform(examples).select(vector_to_array("probability")))
