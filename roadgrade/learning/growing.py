@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from roadgrade.errors import InputError
 from roadgrade.learning.nodes import NO_FEATURE, Nodes
-from roadgrade.sources.scratch import new_folder
+from roadgrade.sources.scratch import temporary_folder
 
 MAX_DEPTH = 30
 
@@ -28,7 +28,7 @@ def grow(examples: DataFrame, limits: dict[str, Any], sampling: dict[str, Any])
     spark, parameters = examples.sparkSession, {"weightCol": "weight", **limits, **sampling}
     grown = (_Forest if sampling else DecisionTreeClassifier)(**parameters).fit(examples)
     require_few_nodes(grown.totalNumNodes if sampling else grown.numNodes)
-    folder = new_folder(spark, "grown-trees")
+    folder = temporary_folder(spark, "grown-trees")
     grown.write().session(spark).save(folder)
     if sampling:
         saved = spark.read.schema(f"treeID int, nodeData struct<{SAVED_NODE}>").parquet(f"{folder}/data")

@@ -27,7 +27,7 @@ from roadgrade.operators.stage import Stage
 from roadgrade.plans.archive import latest_messages, with_corrections
 from roadgrade.plans.cleaning import clean_reports, fill_weather, learn_fill_values
 from roadgrade.plans.features import Experiment, learn_encoding, model_columns
-from roadgrade.plans.ingestion import ingest_exports
+from roadgrade.plans.ingestion import ingest_any_export, ingest_exports
 from roadgrade.sources.scratch import checkpoint, output_folder, spill
 from roadgrade.sources.store import Versioned, load_model, publish, publish_model
 from roadgrade.sources.tables import read_table
@@ -83,10 +83,15 @@ def best_model_from_exports(
     output_dir: str | None = None,
     sample_size: int | None = None,
     forest_row_cap: int | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """The whole run: load CSV exports, clean them, train four classifiers, and save the most precise one."""
+    """The whole run: load CSV exports, clean them, train four classifiers, and save the most precise one.
+
+    `sample_size` limits the clean reports that are used, and `forest_row_cap` the forest's training rows.
+    With `infer_types` the exports may have other columns than the usual 47.
+    """
     folder = output_folder(spark, output_dir)
-    reports = ingest_exports(spark, export_dir, folder)
+    reports = (ingest_any_export if infer_types else ingest_exports)(spark, export_dir, folder)
     row_caps = {"random_forest": forest_row_cap}
     return choose_best_model(reports, model_path or f"{folder}/{MODEL_FOLDER}", folder, sample_size, row_caps)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for `path`, and its own form of the path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -19,19 +21,19 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names between the root of the file system and `path`."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     return system.makeQualified(hadoop_path).depth()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. It is an error if the file exists."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     stream = system.create(hadoop_path, False)
     try:
         stream.write(text.encode())
@@ -41,7 +43,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, hadoop_path = _resolve(spark, path)
+    system, hadoop_path = resolve(spark, path)
     stream = system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()

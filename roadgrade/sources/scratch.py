@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadgrade.sources import files
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -27,6 +29,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside a newly made folder that is removed when the application ends."""
+    own_folder = new_folder(spark, purpose)
+    system, hadoop_path = files.resolve(spark, own_folder)
+    system.mkdirs(hadoop_path)
+    system.deleteOnExit(hadoop_path)
+    return f"{own_folder}/content"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job stores its results: the caller's folder, or else a new one."""
     return chosen or new_folder(spark, "output")
@@ -40,7 +51,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def spill(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into Parquet. Suits wide rows of which later steps read only a few columns."""
-    folder = new_folder(df.sparkSession, "spill")
+    folder = temporary_folder(df.sparkSession, "spill")
     # Rebalancing gives a small partition one file and a large one many, instead of one file each from every task.
     laid_out = df.hint("rebalance", *partition_by) if partition_by else df
     laid_out.write.partitionBy(*partition_by).parquet(folder)

@@ -150,6 +150,18 @@ def test_types_are_inferred_past_null_tokens(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), {"id": "int"}, multiline=True).collect()
 
 
+def test_an_export_with_other_columns_is_loaded_unless_it_is_ragged(spark, tmp_path):
+    write(tmp_path / "any.csv", "Zipcode,ID,Sensor.Value", "01234,7,-inf")
+    assert ingestion.ingest_any_export(spark, str(tmp_path)).first().asDict() == {
+        "zipcode": "01234",
+        "accident_id": "7",
+        "sensor_value": float("-inf"),
+    }
+    write(tmp_path / "any.csv", "Zipcode,ID,Sensor.Value", "01234,7,1,surplus")
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingestion.ingest_any_export(spark, str(tmp_path))
+
+
 def test_the_header_of_an_export_maps_to_the_report_columns(small_dir):
     header = query("SELECT max(line_text) FROM accident_csv_lines WHERE line_no = 1", small_dir)[0][0].as_py()
     names = (RENAMED_HEADERS.get(name) or csv_files.snake_case(name) for name in header.split(","))
