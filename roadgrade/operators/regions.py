@@ -16,15 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): its passes grow with the logarithm of a chain's length.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    previous = None
-    while True:
-        links = checkpoint(links.distinct())
-        checksum = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if checksum == previous:
-            return links
-        previous = checksum
-        links = _link_smaller_neighbours(_link_larger_neighbours(links))
+    links = checkpoint(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    while not _are_stars(links):
+        links = checkpoint(_link_smaller_neighbours(_link_larger_neighbours(links)).distinct())
+    return links
 
 
 def label_regions(cells: DataFrame, row: str, column: str) -> DataFrame:
@@ -43,6 +38,12 @@ def label_regions(cells: DataFrame, row: str, column: str) -> DataFrame:
     return lookup(runs, roots, ["node"]).withColumn("region", F.coalesce("root", "node")).drop("node", "root")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that links to a root is part of no other link."""
+    ends = links.unpivot([], ["node", "root"], "role", "id").groupBy("id")
+    return ends.agg(F.expr("count(*) > 1 AND bool_or(role = 'node') AS is_tangled")).where("is_tangled").isEmpty()
+
+
 def _link_larger_neighbours(links: DataFrame) -> DataFrame:
     """Point every link one step further, to the least node that its root links to."""
     onward = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))

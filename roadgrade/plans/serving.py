@@ -152,7 +152,21 @@ def retrain_and_replace_model(spark: SparkSession, data_dir: str, model_path: st
     """
     model_path = model_path or f"{output_folder(spark, None)}/{MODEL_FOLDER}"
     current = saved_model(spark, data_dir, model_path, accidents.BAGGED_TREES)
+    retrained, held_out = _retrain_without_newest(spark, data_dir)
 
+    models = {"current": current, "retrained": retrained}
+    scores = _held_out_scores(models, {role: model.classifier.n_train for role, model in models.items()}, held_out)
+    winner = _winner(scores, list(models))
+    if winner == "retrained":
+        publish_model(spark, retrained, model_path)
+    role = F.col("model_name")
+    return scores.select(
+        role.alias("model_role"), "n_train", "n_test", "accuracy", SELECTION_METRIC, (role == winner).alias("is_saved")
+    )
+
+
+def _retrain_without_newest(spark: SparkSession, data_dir: str) -> tuple[SeverityModel, DataFrame]:
+    """A model of the archive with the feed merged in, and the newest clean reports, which it has not seen."""
     archive = read_table(spark, data_dir, "accidents")
     latest = spill(latest_messages(read_table(spark, data_dir, "accident_feed")))
     merged = with_corrections(archive, latest)
@@ -163,17 +177,7 @@ def retrain_and_replace_model(spark: SparkSession, data_dir: str, model_path: st
     newest_first = number_rows(added, [F.desc("start_time"), F.desc(KEY)], "_age")
     held_out = newest_first.where(F.col("_age") <= share_of(F.lit(newest_first.count()), accidents.TEST_SHARE))
     rest = lookup(clean, held_out.select(KEY), [KEY], "left_anti")
-    retrained = SeverityModel.fit_on_rows(accidents.BAGGED_TREES, model_columns(rest), fill_values)
-
-    models = {"current": current, "retrained": retrained}
-    scores = _held_out_scores(models, {role: model.classifier.n_train for role, model in models.items()}, held_out)
-    winner = _winner(scores, list(models))
-    if winner == "retrained":
-        publish_model(spark, retrained, model_path)
-    role = F.col("model_name")
-    return scores.select(
-        role.alias("model_role"), "n_train", "n_test", "accuracy", SELECTION_METRIC, (role == winner).alias("is_saved")
-    )
+    return SeverityModel.fit_on_rows(accidents.BAGGED_TREES, model_columns(rest), fill_values), held_out
 
 
 def _held_out_scores(models: Mapping[str, Stage], n_train: Mapping[str, int], test: DataFrame) -> DataFrame:

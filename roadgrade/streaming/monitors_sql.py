@@ -1,7 +1,10 @@
-"""The daily metrics once all predictions are in, stated in DuckDB SQL. The tests compare the job with it."""
+"""The running summaries once all rows are in, stated in DuckDB SQL. The tests compare the jobs with them."""
 
+from roadgrade.plans.cleaning_sql import fill_values, standardized
 from roadgrade.plans.evaluation_sql import scores
 
+LIVE_FILL_VALUES = f"SELECT * FROM {fill_values(standardized('accidents'))}"
+
 _DATED = "(SELECT *, scored_at::DATE AS scored_date FROM holdout_predictions)"
 
 DAILY_METRICS = f"""

@@ -68,7 +68,7 @@ STATEMENTS = {
     feed.stream_deduplicate_reports: feed_sql.DISTINCT_CONTENTS,
     feed.stream_latest_reports: feed_sql.LATEST_REPORTS,
     feed.stream_daily_counts: feed_sql.DAILY_COUNTS,
-    monitors.stream_imputation_statistics: cleaning_sql.FILL_VALUES,
+    monitors.stream_imputation_statistics: monitors_sql.LIVE_FILL_VALUES,
     monitors.stream_model_metrics: monitors_sql.DAILY_METRICS,
 }
 

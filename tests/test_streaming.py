@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from roadgrade.plans import cleaning_sql
 from roadgrade.sources.store import Table, load_model
 from roadgrade.sources.tables import read_table
 from roadgrade.streaming import feed, feed_sql, monitors, monitors_sql, runner
@@ -20,7 +19,7 @@ STREAMS = {
     feed.stream_deduplicate_reports: ("accident_feed", feed_sql.DISTINCT_CONTENTS),
     feed.stream_latest_reports: ("accident_feed", feed_sql.LATEST_REPORTS),
     feed.stream_daily_counts: ("accident_feed", feed_sql.DAILY_COUNTS),
-    monitors.stream_imputation_statistics: ("accidents", cleaning_sql.FILL_VALUES),
+    monitors.stream_imputation_statistics: ("accidents", monitors_sql.LIVE_FILL_VALUES),
     monitors.stream_model_metrics: ("holdout_predictions", monitors_sql.DAILY_METRICS),
 }
 
