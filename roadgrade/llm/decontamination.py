@@ -71,7 +71,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int | None = 10, min_containment: float = 1.0
 ) -> DataFrame:
     """The rows, unchanged, in which `find_benchmark_passages` finds nothing."""
-    return without(docs, find_benchmark_passages(docs, benchmark, window_words, min_containment).select("key").distinct())
+    passages = find_benchmark_passages(docs, benchmark, window_words, min_containment)
+    return without(docs, passages.select("key").distinct())
 
 
 def _windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
@@ -126,7 +127,7 @@ def _verify(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     by_document = candidates.groupBy("key").agg(F.collect_set(place).alias("places"))
     stretches = with_texts(by_document, docs).select("key", F.inline(text.let(text.words("text"), cut_out)))
     counted = stretches.selectExpr("*", "size(words) - size + 1 AS n_shingles").selectExpr(
-        "*", "size(filter(sequence(1, n_shingles), at -> slice(found, at, size) != slice(words, at, size))) AS n_lacking"
+        "*", "size(filter(sequence(1, n_shingles), i -> slice(found, i, size) != slice(words, i, size))) AS n_lacking"
     )
     return counted.where("n_lacking <= spare").selectExpr(
         "key", "window", "start", "start + size(words) AS end", "1 - n_lacking / n_shingles AS containment"

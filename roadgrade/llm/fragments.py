@@ -17,7 +17,7 @@ from roadgrade.llm.batches import balanced_runs, bounds
 
 # The Unicode white space beyond ASCII, as UTF-8 read as a number. U+180E is white space to older regex engines.
 WIDE_SPACES = [
-    int.from_bytes(space.encode(), "big") for space in map(chr, range(0x80, 0x3001)) if space.isspace() or space == "\u180e"
+    int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace() or point == 0x180E
 ]
 
 LOOKUP_BYTES = 4 * 2**20
@@ -49,7 +49,7 @@ def stay_whole(tokens: list[str]) -> bool:
 
 
 class FragmentCache:
-    """Applies `encode` to fragments in batches balanced by bytes, remembering the commonest `capacity` bytes of them."""
+    """Applies `encode` to fragments in batches balanced by bytes, and remembers the commonest `capacity` bytes."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = CACHE_BYTES) -> None:
         self._encode, self._capacity = encode, capacity
@@ -66,7 +66,8 @@ class FragmentCache:
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
         codes, new = coded.indices[n_known:], coded.dictionary[n_known:]
-        results = pa.concat_arrays([self._results, *(self._encode(new[run]) for run in balanced_runs(new, ENCODE_BYTES))])
+        encoded = (self._encode(new[run]) for run in balanced_runs(new, ENCODE_BYTES))
+        results = pa.concat_arrays([self._results, *encoded])
         uses = np.bincount(codes.to_numpy(), minlength=len(results))
         uses[:n_known] += self._uses
         self._remember(coded.dictionary, results, uses)

@@ -45,7 +45,7 @@ class Lattice:
         self._before, self._best_length, self._lead = self._forward()
 
     def best_path(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each piece of the Viterbi path: its last character, its id, and its lead over the next best piece there."""
+        """For each piece of the Viterbi path: its last character, its id, and its lead over the runner-up there."""
         is_last = np.zeros(len(self.points), bool)
         starts, ends = self._stretches[:-1], self._stretches[1:]
         while len(ends):

@@ -98,5 +98,11 @@ def _verify(spans: DataFrame, docs: DataFrame, wordings: DataFrame) -> DataFrame
     edits = F.levenshtein(F.array_join(F.transform("found", letter), ""), F.array_join("letters", ""))
     matches = lookup(found, wordings, ["template"], "inner").withColumn("edits", edits).where("edits <= max_edits")
     return matches.selectExpr(
-        "key", "key.doc_id", "template", "label", "start", "start + size(found) AS end", "1 - edits / length AS similarity"
+        "key",
+        "key.doc_id",
+        "template",
+        "label",
+        "start",
+        "start + size(found) AS end",
+        "1 - edits / length AS similarity",
     ).distinct()

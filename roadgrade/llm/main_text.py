@@ -122,7 +122,8 @@ def labelled_nodes(examples: DataFrame) -> DataFrame:
         nodes = as_structs(features=rows, label=(forest.below(is_main) > 0)[has_text].astype(float))
         return as_lists(nodes, np.bincount(forest.pages[has_text], minlength=len(html)))
 
-    return examples.select(F.inline(F.arrow_udf(label, "array<struct<features array<double>, label double>>")("html", "text")))
+    labelled = F.arrow_udf(label, "array<struct<features array<double>, label double>>")
+    return examples.select(F.inline(labelled("html", "text")))
 
 
 def main_texts(model: NodeModel, pages: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
 
 def generated_pages(spark: SparkSession, n_pages: int = 500, seed: int = 0) -> DataFrame:
     """Rows of `html` and its main `text`."""
-    return small_table(spark, (generated_page(f"{seed}-{number}") for number in range(n_pages)), "html string, text string")
+    pages = (generated_page(f"{seed}-{number}") for number in range(n_pages))
+    return small_table(spark, pages, "html string, text string")
 
 
 def generated_page(seed: str) -> tuple[str, str]:
@@ -44,7 +46,8 @@ class _Page:
             return self.menu() + self.some(self.notice, self.advert, self.form) + self.footer()
         top = self.some(self.notice, self.masthead, self.advert) + self.menu() + self.some(self.advert)
         column = self.some(self.menu) + self.article() + self.some(self.advert, self.form, self.sidebar, self.comments)
-        column = self.wrapped(column, self.chance.choice(["main", "div"]), self.chance.choice(["main", "content", "col"]))
+        tag, name = self.chance.choice(["main", "div"]), self.chance.choice(["main", "content", "col"])
+        column = self.wrapped(column, tag, name)
         sides = [column, self.some(self.sidebar)]
         self.chance.shuffle(sides)
         is_table = self.style != SEMANTIC and self.chance.random() < 0.15
@@ -63,7 +66,8 @@ class _Page:
             body = self.element("div", self.name("content"), body)
         extras = "" if self.style == BARE else self.some(self.form, self.footer, self.sidebar, self.comments, rate=0.15)
         tag = self.chance.choice(["article", "article", "article", "main", "section", "div"])
-        return self.element(tag, self.chance.choice([self.name("content"), self.name("content"), "box"]), title + body + extras)
+        name = self.chance.choice([self.name("content"), self.name("content"), "box"])
+        return self.element(tag, name, title + body + extras)
 
     def body(self) -> str:
         parts = [self.paragraph()]
@@ -88,10 +92,13 @@ class _Page:
                 lambda: f"<blockquote>{self.main('p', 3, 40)}</blockquote>",
                 lambda: f"<figure><img>{self.main('figcaption', 2, 14)}</figure>",
                 lambda: f"<ul>{self.repeated(lambda: self.main('li', 1, 16), 2, 5)}</ul>",
-                lambda: f"<table>{self.repeated(lambda: '<tr>' + self.main('td', 1, 5) + self.main('td', 1, 5), 1, 3)}</table>",
+                lambda: f"<table>{self.repeated(self.table_row, 1, 3)}</table>",
             ]
         )()
 
+    def table_row(self) -> str:
+        return "<tr>" + self.main("td", 1, 5) + self.main("td", 1, 5)
+
     def interruption(self) -> str:
         return self.chance.choice([self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu])()
 
@@ -117,7 +124,8 @@ class _Page:
         if self.style == BARE:
             return f"<div><a>{self.words(3, 20)}</a></div>"
         if self.chance.random() < 0.2:
-            return self.chance.choice(["{}", "<div>{}</div>"]).format(self.element("p", self.name("advert"), self.words(2, 30)))
+            holder = self.chance.choice(["{}", "<div>{}</div>"])
+            return holder.format(self.element("p", self.name("advert"), self.words(2, 30)))
         return self.element("div", self.name("advert"), self.blurb() + self.some(lambda: self.filler("a", 1, 4)))
 
     def form(self) -> str:
@@ -130,7 +138,8 @@ class _Page:
             return self.element(tag, self.chance.choice([self.name("comments"), "item", "text"]), content)
 
         tag, author = self.chance.choice(["div", "div", "article", "li"]), self.chance.choice(["a", "b"])
-        thread = self.some(lambda: self.filler("h2", 1, 3), rate=0.7) + self.repeated(comment, 1, 6) + self.some(self.form)
+        heading = self.some(lambda: self.filler("h2", 1, 3), rate=0.7)
+        thread = heading + self.repeated(comment, 1, 6) + self.some(self.form)
         return self.element(self.chance.choice(["section", "div"]), self.name("comments"), thread)
 
     def links(self) -> str:
@@ -168,14 +177,15 @@ class _Page:
         return f"<{tag}>{self.words(least, most)}</{tag}>"
 
     def name(self, group: str) -> str:
-        return self.chance.choice(["{}", "{}", "site-{}", "{}-box", "post-{}"]).format(self.chance.choice(TOKEN_GROUPS[group]))
+        pattern = self.chance.choice(["{}", "{}", "site-{}", "{}-box", "post-{}"])
+        return pattern.format(self.chance.choice(TOKEN_GROUPS[group]))
 
     def words(self, least: int, most: int) -> str:
         lengths = [self.chance.randint(1, 10) for _ in range(self.chance.randint(least, most))]
         return " ".join("".join(self.chance.choices(string.ascii_lowercase, k=length)) for length in lengths)
 
-    def some(self, *parts, rate: float | None = None) -> str:
+    def some(self, *parts: Callable[[], str], rate: float | None = None) -> str:
         return "".join(part() for part in parts if self.chance.random() < (rate or self.clutter))
 
-    def repeated(self, part, least: int, most: int) -> str:
+    def repeated(self, part: Callable[[], str], least: int, most: int) -> str:
         return "".join(part() for _ in range(self.chance.randint(least, most)))

@@ -98,7 +98,7 @@ def fit_references(
     counts = texts.mapInArrow(partial(_count_short_words, class_shares), "lang string, word string, counts array<long>")
     for row in _common_words(counts, n_common_words).collect():
         word_shares[row.lang][row.word] = row.share
-    return {name: Reference(class_shares[name], dict(sorted(word_shares[name].items()))) for name in sorted(class_shares)}
+    return {name: Reference(shares, dict(sorted(word_shares[name].items()))) for name, shares in class_shares.items()}
 
 
 def with_quality(
@@ -147,7 +147,9 @@ def _measures(references: Mapping[str, Reference]) -> Column:
     return map_texts("text", partial(_measure, list(references.values())), schema)
 
 
-def _is_kept(measures: Column, references: Mapping[str, Reference], character_limit: Limit, word_limit: Limit) -> Column:
+def _is_kept(
+    measures: Column, references: Mapping[str, Reference], character_limit: Limit, word_limit: Limit
+) -> Column:
     has_reference = or_empty("lang").isin(["", *references])
     odd_characters = character_limit.is_exceeded(measures.character_distance, measures.n_words)
     odd_words = has_reference & word_limit.is_exceeded(measures.word_distance, measures.n_words)
@@ -237,15 +239,17 @@ def _count_short_words(
             texts = rows["text"].filter(pc.equal(rows["lang"], language))
             words, panels = [], []
             for batch in (_Batch(texts[run]) for run in balanced_runs(texts)):
-                is_odd = CHARACTER_LIMIT.is_exceeded(jensen_shannon(batch.classes, class_shares[language]), batch.n_words)
+                distances = jensen_shannon(batch.classes, class_shares[language])
+                is_odd = CHARACTER_LIMIT.is_exceeded(distances, batch.n_words)
                 is_counted = ~(is_odd | batch.base_failed)[batch.owners]
                 plain = batch.plain_words().filter(is_counted)
-                words.append(pc.if_else(pc.greater(pc.utf8_length(plain), COMMON_WORD_CHARS), "", plain).dictionary_encode())
+                is_long = pc.greater(pc.utf8_length(plain), COMMON_WORD_CHARS)
+                words.append(pc.if_else(is_long, "", plain).dictionary_encode())
                 panels.append(batch.panels().astype(np.int8)[batch.owners[is_counted]])
             coded = pa.chunked_array(words).combine_chunks()
             n_distinct = len(coded.dictionary)
-            cells = np.bincount(coded.indices.to_numpy() * N_PANELS + np.concatenate(panels), minlength=n_distinct * N_PANELS)
-            counts = as_lists(cells, np.full(n_distinct, N_PANELS))
+            cells = coded.indices.to_numpy() * N_PANELS + np.concatenate(panels)
+            counts = as_lists(np.bincount(cells, minlength=n_distinct * N_PANELS), np.full(n_distinct, N_PANELS))
             yield pa.record_batch({"lang": pa.repeat(language, n_distinct), "word": coded.dictionary, "counts": counts})
 
 
@@ -254,7 +258,8 @@ def _common_words(counts: DataFrame, n_common_words: int) -> DataFrame:
     sums = F.array(*(F.sum(F.col("counts")[panel]) for panel in panels))
     per_word = checkpoint(counts.groupBy("lang", "word").agg(sums.alias("counts")))
     with_totals = lookup(per_word.where("word != ''"), per_word.groupBy("lang").agg(sums.alias("totals")), ["lang"])
-    ordered = with_totals.withColumn("shares", F.sort_array(F.array_compact(F.zip_with("counts", "totals", F.try_divide))))
+    shares = F.array_compact(F.zip_with("counts", "totals", F.try_divide))
+    ordered = with_totals.withColumn("shares", F.sort_array(shares))
     medians = ordered.selectExpr("*", "(shares[(size(shares) - 1) div 2] + shares[size(shares) div 2]) / 2 AS share")
     # Spark keeps only the leading rows of each language in each task before it shuffles for this window.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))

@@ -98,7 +98,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_count_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its size in bytes and in tokens, and whether it exceeds a context of 1,024 tokens."""
-    counted = with_token_counts(read_table(spark, data_dir, "documents"), vocabulary_path(BYTE_TOKENIZER, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    counted = with_token_counts(docs, vocabulary_path(BYTE_TOKENIZER, tokenizer_dir))
     n_bytes = F.octet_length(text.or_empty("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 

@@ -7,6 +7,7 @@ every document.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
@@ -35,8 +36,11 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+# Values assigned to telling names, cloud access keys, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", ASSIGNMENT, group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
@@ -172,7 +176,7 @@ def _between(spans: Column) -> Column:
 
     # In UTF-32 a cut need not scan from the start. The decoder drops one leading byte-order mark, so it is given one.
     def cut(wide: Column, stretch: Column) -> Column:
-        marked = F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substring(wide, 4 * stretch.start + 1, 4 * stretch.length))
-        return F.decode(marked, "UTF-32")
+        characters = F.substring(wide, 4 * stretch.start + 1, 4 * stretch.length)
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
 
     return let(F.encode("text", "UTF-32"), lambda wide: F.transform(stretches, lambda stretch: cut(wide, stretch)))

@@ -170,8 +170,8 @@ def _read_entries(folder: str, packed: bool, batches: Iterator[pa.RecordBatch])
         with system.open_input_file(path) as file:
             for entry in of_shard:
                 doc_id, ids = unframe(file.read_at(entry["n_bytes"], entry["offset"]))
-                wide = ids.astype("<i4")
-                held.append({"doc_id": doc_id, "start": entry["start"], "token_ids": wide.tobytes() if packed else wide})
+                wide = ids.astype("<u4").tobytes() if packed else ids.astype(np.int32)
+                held.append({"doc_id": doc_id, "start": entry["start"], "token_ids": wide})
                 n_held += entry["n_bytes"]
                 if n_held >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, schema)

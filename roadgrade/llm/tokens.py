@@ -33,8 +33,8 @@ KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]*")
 
 # Byte-level BPE spells a visible byte as its Latin-1 character, and the others, in order, as those from U+0100 on.
-INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-BYTE_ALPHABET = "".join(chr(256 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte) for byte in range(256))
+INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_ALPHABET = "".join(chr(256 + INVISIBLE.index(byte) if byte in INVISIBLE else byte) for byte in range(256))
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -71,7 +71,8 @@ class UrlModel:
         digest = unused_name(pages, "digest")
         scores = self._scores(pages.select(or_empty("url").alias("url"))).withColumnRenamed("digest", digest)
         scored = lookup(pages.drop("url_score").withColumn(digest, _digest()), scores, [digest]).drop(digest)
-        return scored.withColumn("block_probability", 1 / (1 + F.exp(-self.slope * F.col("url_score") - self.intercept)))
+        log_odds = self.slope * F.col("url_score") + self.intercept
+        return scored.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
     def _scores(self, urls: DataFrame, *keep: str) -> DataFrame:
         grams = _grams(urls.withColumn("digest", _digest()), self.order, "digest", *keep)

@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import combinations
 
 import xxhash
 
@@ -65,7 +66,8 @@ def components(nodes, links):
 
 
 def near_pairs(prints, max_distance):
-    return [(a, b) for a in prints for b in prints if a < b and ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
 
 
 def leaks(text, items):

@@ -51,7 +51,8 @@ def with_odd_rows(small_dir):
 
 def documents(spark, rows, clashing=False):
     """A DataFrame of pairs of id and text, optionally with columns that have the operators' working names."""
-    table = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
+    ids, texts = [row[0] for row in rows], [row[1] for row in rows]
+    table = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
     table["lang"] = pa.array(["en"] * len(rows), pa.string())
     return spark.createDataFrame(pa.table(table | {name: [name] * len(rows) for name in CLASHING_NAMES if clashing}))
 

@@ -12,7 +12,8 @@ def test_report_equals_looking_up_every_window(spark, corpus_dir, tables, texts)
     assert report.keys() == texts.keys()
     for doc_id, text in texts.items():
         hit, ids = brute_force.leaks(text, tables["benchmark"])
-        assert report[doc_id][1:] == (len(brute_force.words(text)), len(hit), len(ids), brute_force.sha256(ids), bool(hit))
+        n_words = len(brute_force.words(text))
+        assert report[doc_id][1:] == (n_words, len(hit), len(ids), brute_force.sha256(ids), bool(hit))
 
 
 def test_whole_items_with_changed_words_where_nothing_fits_a_broadcast(spark, monkeypatch):
@@ -23,7 +24,8 @@ def test_whole_items_with_changed_words_where_nothing_fits_a_broadcast(spark, mo
     def changed(*places):
         return " ".join("x" if place in places else word for place, word in enumerate(item))
 
-    rows = [(1, f"a b {changed()}"), (2, changed(0, 20)), (None, changed(3, 9)), (4, changed(3, 9, 15)), (5, "w1 w2 w3")]
+    rows = [(1, f"a b {changed()}"), (2, changed(0, 20)), (None, changed(3, 9))]
+    rows += [(4, changed(3, 9, 15)), (5, "w1 w2 w3")]
     benchmark = small_table(spark, [(None, changed())], "item_id long, text string")
     docs = documents(spark, rows * 2, clashing=True)
     found = decontamination.find_benchmark_passages(docs, benchmark, None, min_containment=0.8, shingle_words=2)

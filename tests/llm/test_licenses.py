@@ -23,7 +23,8 @@ def test_report_equals_a_search_at_every_word(spark, corpus_dir, texts):
             if " ".join(run) == phrase
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
         assert ("gpl-3" in row.labels) == ("gnu general public license version 3" in " ".join(words))
         assert row.score == bool(row.labels)

@@ -21,7 +21,8 @@ LAYOUTS = {
         <article>{STORY}</article><section id="comments"><h3>Replies</h3>{f"<div><p>{OTHER}</p></div>" * 9}</section>
         </main><aside><p>{OTHER}</aside><form><label>Mail</label><input></form><footer><p>{OTHER}</footer>""",
     "named": f"""<div id="topNav">{LINKS}</div><div class="page"><div class="post-body">{STORY}
-        <div class="ad-slot">{OTHER}</div></div><div class="sidebar"><p>{OTHER}</div></div><div id="footer">Bye</div>""",
+        <div class="ad-slot">{OTHER}</div></div><div class="sidebar"><p>{OTHER}</div></div>
+        <div id="footer">Bye</div>""",
     "bare": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/a>About</a></table>",
     "in_a_form": f"<form><input type=hidden><div class=menu>{LINKS}</div><div id=content>{STORY}</div></form>",
@@ -90,5 +91,6 @@ def test_report_has_the_article_of_every_sample_page(spark, corpus_dir, tables):
 
 
 def test_repeated_pages_and_other_columns_stay(spark):
-    pages = spark.createDataFrame([(None, f"<article><p>{A}", "old", 1)] * 2, "url string, html string, text string, label int")
+    schema = "url string, html string, text string, label int"
+    pages = spark.createDataFrame([(None, f"<article><p>{A}", "old", 1)] * 2, schema)
     assert [(row.text, row.label) for row in main_text.extract_main_text(pages).collect()] == [(A, 1)] * 2

@@ -35,7 +35,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         (104, f"{prose('leak')} {question.lower()}"),
         (105, f"{prose('secret')} token={DIGEST}"),
     ]
-    docs = documents(spark, [*clean.items(), *planted], clashing=True).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, [*clean.items(), *planted], clashing=True)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     small_table(spark, [(0, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 

@@ -21,7 +21,8 @@ def test_report_has_the_plain_counts_and_agrees_with_labels_that_it_never_saw(sp
         doc_id: brute_force.quality_counts(text) for doc_id, text in texts.items()
     }
     assert not any(row.kept and row.base_failed for row in report.values())
-    labels = [row for row in pq.read_table(f"{small_dir}/labels.parquet").to_pylist() if not report[row["doc_id"]].base_failed]
+    labels = pq.read_table(f"{small_dir}/labels.parquet").to_pylist()
+    labels = [row for row in labels if not report[row["doc_id"]].base_failed]
     assert np.mean([report[row["doc_id"]].kept == row["quality"] for row in labels]) >= 0.97
 
 
@@ -33,7 +34,8 @@ def test_junk_is_rejected_even_where_near_copies_of_it_outnumber_the_prose(spark
         "keywords": " ".join(word for word in words if len(word) > 5),
     }
     texts = [prose(seed, 30 + 10 * seed) for seed in range(60)]
-    texts += [f"{copy} {text}" for copy in range(70) for text in (junk["symbols"], junk["keywords"])] + [junk["shouting"]]
+    texts += [f"{copy} {text}" for copy in range(70) for text in (junk["symbols"], junk["keywords"])]
+    texts.append(junk["shouting"])
     docs = documents(spark, list(enumerate(texts)), clashing=True)
     references = quality.fit_references(docs)
     judged = quality.with_quality(docs, references).collect()
@@ -46,4 +48,4 @@ def test_junk_is_rejected_even_where_near_copies_of_it_outnumber_the_prose(spark
 
 def test_without_references_only_the_base_rules_apply(spark):
     judged = quality.with_quality(documents(spark, [(1, prose(1).upper()), (2, "too short")]), {})
-    assert [(row.kept, row.word_distance) for row in judged.orderBy("doc_id").collect()] == [(True, None), (False, None)]
+    assert judged.orderBy("doc_id").select("kept", "word_distance").collect() == [(True, None), (False, None)]

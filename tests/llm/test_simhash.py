@@ -38,7 +38,8 @@ def test_anchors_lose_no_link_and_add_none(spark, max_distance, tile_side):
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 3000), prose(2)
     rows = [(number, f"{long} {number}") for number in range(10, 40)]
-    rows += [(None, long), (5, other), (5, other), (6, other.upper()), (6, prose(3)), (None, prose(4)), (7, None), (8, "")]
+    rows += [(None, long), (5, other), (5, other), (6, other.upper())]
+    rows += [(6, prose(3)), (None, prose(4)), (7, None), (8, "")]
     kept = simhash.drop_near_duplicates(documents(spark, rows, clashing=True))
     expected = [(10, f"{long} 10"), (5, other), (6, prose(3)), (None, prose(4)), (7, None)]
     assert Counter(map(tuple, kept.collect())) == Counter((*row, "en", *CLASHING_NAMES) for row in expected)
