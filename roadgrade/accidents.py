@@ -9,6 +9,7 @@ from roadgrade.learning import BaggedTrees, DecisionTree, GridSearch, Logistic,
 
 KEY = "accident_id"
 LABEL = "severity"
+SEVERITIES = (1, 2, 3, 4)
 SEVERE_FROM = 3
 
 # The columns of a raw report, in the order of the CSV exports.
@@ -26,6 +27,18 @@ REPORT_SCHEMA = """
 """
 REPORT_COLUMNS = tuple(column.split()[0] for column in REPORT_SCHEMA.split(","))
 
+# The same columns as the headers of the CSV exports spell them.
+HEADERS = tuple(
+    """
+    ID Severity Start_Time End_Time Start_Lat Start_Lng End_Lat End_Lng Distance(mi) Description
+    Number Street Side City County State Zipcode Country Timezone Airport_Code Weather_Timestamp
+    Temperature(F) Wind_Chill(F) Humidity(%) Pressure(in) Visibility(mi)
+    Wind_Direction Wind_Speed(mph) Precipitation(in) Weather_Condition
+    Amenity Bump Crossing Give_Way Junction No_Exit Railway Roundabout Station Stop Traffic_Calming
+    Traffic_Signal Turning_Loop Sunrise_Sunset Civil_Twilight Nautical_Twilight Astronomical_Twilight
+    """.split()
+)
+
 # Header names of the CSV exports: those that a file must have, and those that are not just respelled in snake case.
 REQUIRED_HEADERS = ("Severity", "Start_Time", "End_Time", "State", "Wind_Direction")
 RENAMED_HEADERS = {"ID": KEY, "Number": "street_number", "Humidity(%)": "humidity_pct"}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even where `body` uses it for every element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def nan_as_null(value: Column | str) -> Column:
     """The number, or null in place of NaN."""
     return F.nanvl(value, F.lit(None))

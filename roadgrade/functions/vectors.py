@@ -16,7 +16,6 @@ from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.values import quoted
 
 NAMES = "feature_names"
-HUGE = 1e300
 
 
 def named_array(array: Column, column: str, names: Sequence[str]) -> Column:
@@ -54,10 +53,18 @@ def feature_values(df: DataFrame, inputs: Sequence[str]) -> list[str]:
     return [f"double({value})" for value in values]
 
 
-def feature_array(df: DataFrame, inputs: Sequence[str]) -> Column:
-    """All features as one array. A gap is NaN, because a null would silently become 0 in an MLlib vector."""
-    values = (f"coalesce({value}, double('NaN'))" for value in feature_values(df, inputs))
-    return F.expr(f"array({', '.join(values)})")
+def feature_array(df: DataFrame, inputs: Sequence[str], infinities: tuple[float, float] | None = None) -> Column:
+    """All features as one array. A gap is NaN, because a null would silently become 0 in an MLlib vector.
+
+    `infinities` are the numbers that stand in for minus and plus infinity, which MLlib refuses.
+    """
+    values = feature_values(df, inputs)
+    if infinities:
+        finite = "CASE {0} WHEN double('-inf') THEN {1}D WHEN double('inf') THEN {2}D ELSE {0} END"
+        floating = set(floating_values(df, inputs))
+        values = [finite.format(value, *infinities) if value in floating else value for value in values]
+    filled = (f"coalesce({value}, double('NaN'))" for value in values)
+    return F.expr(f"array({', '.join(filled)})")
 
 
 def input_columns(array: Column, df: DataFrame, inputs: Sequence[str]) -> list[Column]:
@@ -73,8 +80,8 @@ def input_columns(array: Column, df: DataFrame, inputs: Sequence[str]) -> list[C
     return columns
 
 
-def without_infinities(df: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Turn an infinite value of an input column, which MLlib would refuse, into a huge one: an extreme outlier."""
-    floating = (name for name in inputs if isinstance(df.schema[name].dataType, (FloatType, DoubleType)))
-    finite = "if(abs({0}) = double('Infinity'), signum({0}) * {1}, {0})"
-    return df.withColumns({name: F.expr(finite.format(quoted(name), HUGE)) for name in floating})
+def floating_values(df: DataFrame, inputs: Sequence[str]) -> list[str]:
+    """The `feature_values` that can be infinite."""
+    kinds = {name: df.schema[name].dataType for name in inputs}
+    elements = {name: kind.elementType if isinstance(kind, ArrayType) else kind for name, kind in kinds.items()}
+    return feature_values(df, [name for name, kind in elements.items() if isinstance(kind, (FloatType, DoubleType))])

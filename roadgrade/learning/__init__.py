@@ -1,5 +1,6 @@
 """Training, tuning and inspecting classifiers on any labelled numeric table. MLlib does all fitting."""
 
+from roadgrade.learning.bagging import SubspaceBagging
 from roadgrade.learning.classifier import Classifier, Learner
 from roadgrade.learning.logistic import Logistic
 from roadgrade.learning.search import GridSearch
@@ -15,6 +16,7 @@ __all__ = [
     "Learner",
     "Logistic",
     "RandomForest",
+    "SubspaceBagging",
     "Trained",
     "TrainingSet",
     "train_classifier",

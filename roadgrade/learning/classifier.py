@@ -14,16 +14,16 @@ from roadgrade.functions.values import index_in
 from roadgrade.functions.vectors import feature_array, feature_names
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.operators.metrics import PREDICTED
+from roadgrade.operators.probabilities import PROBABILITIES
 from roadgrade.operators.stage import Stage
 
-PROBABILITIES = "probabilities"
-
 
 @dataclass(eq=False)
 class Classifier(Stage):
     """A fitted model. `transform` adds `probabilities`, in the order of `classes`, and `predicted`.
 
     The prediction is the likeliest class, ties to the least. Both columns are null if a feature is missing.
+    `n_infinite` of its `n_train` training rows had an infinite input.
     """
 
     inputs: list[str]
@@ -31,6 +31,7 @@ class Classifier(Stage):
     classes: list
     label_type: str
     n_train: int
+    n_infinite: int
 
     @staticmethod
     def describing(training: TrainingSet) -> dict[str, Any]:
@@ -41,8 +42,22 @@ class Classifier(Stage):
             "classes": training.classes,
             "label_type": training.rows.schema[training.label].dataType.simpleString(),
             "n_train": training.n_rows,
+            "n_infinite": training.n_infinite,
         }
 
+    @property
+    def needed_columns(self) -> list[str]:
+        """The columns that a row must have to be scored."""
+        return self.inputs
+
+    def features_of(self, df: DataFrame) -> Column:
+        """The features of the rows of `df`, as one array in the model's order."""
+        return feature_array(df, self.inputs)
+
+    def likeliest(self, scores: Column) -> Column:
+        """The class with the greatest of `scores`, ties to the least."""
+        return self.class_at(F.array_position(scores, F.array_max(scores)) - 1)
+
     def class_at(self, index: Column) -> Column:
         """The label at an index, from 0, into `classes`."""
         return F.get(F.lit(self.classes), index.cast("int")).cast(self.label_type)
@@ -55,15 +70,11 @@ class Classifier(Stage):
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add `probabilities`."""
 
-    def _features(self, df: DataFrame) -> Column:
-        return feature_array(df, self.inputs)
-
     def _transform(self, df: DataFrame) -> DataFrame:
         if feature_names(df, self.inputs) != self.feature_names:
             raise InputError("the rows are not encoded like those that the model was fitted on")
         scored = self._with_probabilities(df.drop(PROBABILITIES, PREDICTED))
-        likeliest = F.array_position(PROBABILITIES, F.array_max(PROBABILITIES)) - 1
-        return scored.withColumn(PREDICTED, self.class_at(likeliest))
+        return scored.withColumn(PREDICTED, self.likeliest(F.col(PROBABILITIES)))
 
 
 class Learner(Protocol):

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +16,11 @@ from roadgrade.functions.values import index_in
 from roadgrade.learning.batches import map_matrix
 from roadgrade.learning.classifier import PROBABILITIES, Classifier, Learner
 from roadgrade.learning.concurrency import map_concurrently
-from roadgrade.learning.growing import require_few_nodes
 from roadgrade.learning.nodes import Nodes
 from roadgrade.learning.training_set import TrainingSet
 from roadgrade.learning.trees import DecisionTree, TreeClassifier
-from roadgrade.sources.scratch import spill
-
-# Every group is a distributed fit of its own. That suits regions or products, not single customers.
-MAX_GROUPS = 10_000
+from roadgrade.settings import MAX_GROUPS
+from roadgrade.sources.scratch import temporary_folder
 
 
 @dataclass(eq=False)
@@ -34,11 +30,16 @@ class TreePerGroup(TreeClassifier):
     group: str
     groups: list
 
+    @property
+    def needed_columns(self) -> list[str]:
+        """The inputs and the group."""
+        return [*self.inputs, self.group]
+
     def model_of(self, value: Any) -> TreeClassifier:
         """The tree of one group as a model of its own."""
         nodes = Nodes.from_table(self.nodes.to_table().filter(pc.field("tree") == self.groups.index(value)))
-        described = (self.inputs, self.feature_names, self.classes, self.label_type)
-        return TreeClassifier(*described, n_train=int(nodes.n_rows[0]), settings=self.settings, nodes=nodes)
+        shared = {field.name: getattr(self, field.name) for field in fields(TreeClassifier)}
+        return TreeClassifier(**shared | {"n_train": int(nodes.n_rows[0]), "nodes": nodes})
 
     def save_nodes(self, spark: SparkSession, path: str) -> None:
         """Give every group's tree a folder of its own."""
@@ -52,38 +53,36 @@ class TreePerGroup(TreeClassifier):
 
         # The tree's number travels as a last feature, which a row of an unknown group lacks.
         tree = F.coalesce(index_in(self.groups, F.col(self.group)), F.lit(np.nan))
-        return df.withColumn(PROBABILITIES, map_matrix(class_shares, F.concat(self._features(df), F.array(tree))))
+        return df.withColumn(PROBABILITIES, map_matrix(class_shares, F.concat(self.features_of(df), F.array(tree))))
 
 
 def fit_tree_per_group(learner: DecisionTree, training: TrainingSet, group: str) -> TreePerGroup:
     """Fit one tree for each non-null value of `group`.
 
-    The rows are stored by group once, so each fit reads only its own, and a large group still gets many tasks.
+    The rows of all groups are arranged in one pass, so each fit only reads its own, a large group in many tasks.
     """
     if type(learner) is not DecisionTree:
         raise TypeError("only single trees can be fitted per group")
     rows = training.rows.dropna(subset=[group])
     counts = rows.groupBy(group, training.label).count()
     class_sizes = F.map_from_entries(F.collect_list(F.struct(training.label, "count")))
-    sizes = dict(counts.groupBy(group).agg(class_sizes).take(MAX_GROUPS + 1))
-    if not 0 < len(sizes) <= MAX_GROUPS:
-        raise InputError(f"{group} must have between 1 and {MAX_GROUPS} values")
-    groups = sorted(sizes)
-    by_group = spill(rows.withColumn("_group", index_in(groups, F.col(group))), partition_by=["_group"])
-
-    def fit(index: int) -> TreeClassifier:
-        own_sizes = dict.fromkeys(training.classes, 0) | sizes[groups[index]]
-        own_rows = by_group.where(F.col("_group") == index)
-        return learner.fit(replace(training, rows=own_rows, class_sizes=own_sizes, is_arranged=False))
-
-    models = map_concurrently(training.spark, fit, range(len(groups)))
-    numbered = (replace(model.nodes, tree=np.full_like(model.nodes.tree, index)) for index, model in enumerate(models))
-    table = pa.concat_tables(nodes.to_table() for nodes in numbered)
-    require_few_nodes(len(table))
+    sizes = dict(MAX_GROUPS.collect(counts.groupBy(group).agg(class_sizes), f"values of {group}"))
+    if not sizes:
+        raise InputError(f"there are no rows with a {group} to learn from")
+    groups, absent = sorted(sizes), dict.fromkeys(training.classes, 0)
+    parts = [replace(training, class_sizes=absent | sizes[value], is_arranged=True) for value in groups]
+
+    number, folder = index_in(groups, F.col(group)), temporary_folder(training.spark, "groups")
+    own_slice = F.pmod(F.xxhash64(training.key), F.get(F.lit([part.n_partitions() for part in parts]), number))
+    sliced = rows.withColumns({"_group": number, "_slice": own_slice}).repartition("_group", "_slice")
+    sliced.sortWithinPartitions("_group", "_slice", training.key).write.partitionBy("_group", "_slice").parquet(folder)
+    stored = training.spark.read.schema(sliced.schema).parquet(folder)
+    trees = learner.grow_each([replace(part, rows=stored.where(f"_group = {at}")) for at, part in enumerate(parts)])
     return TreePerGroup(
         **Classifier.describing(training),
-        settings=models[0].settings,
-        nodes=Nodes.from_table(table),
+        kind=TreePerGroup.__name__,
+        settings=learner.settings(),
+        nodes=Nodes.side_by_side(trees),
         group=group,
         groups=groups,
     )

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadgrade.errors import InputError
 from roadgrade.learning.nodes import NO_FEATURE, Nodes
-from roadgrade.sources.scratch import temporary_folder
+from roadgrade.settings import MAX_NODES
+from roadgrade.sources.files import escape_glob
 
+# MLlib numbers a tree's nodes by their place, in 32 bits.
 MAX_DEPTH = 30
 
-# Nodes are sent to every scoring task; this many take about 900 MB with four classes.
-MAX_NODES = 10_000_000
-
 # A node in the files of a saved MLlib model. They are the only place where its row count can be read from Python.
 SAVED_NODE = """
     id int, impurityStats array<double>, rawCount bigint, gain double, leftChild int, rightChild int,
@@ -23,27 +25,33 @@ SAVED_NODE = """
 """
 
 
-def grow(examples: DataFrame, limits: dict[str, Any], sampling: dict[str, Any]) -> Nodes:
-    """Fit one tree with MLlib's parameters in `limits` or, if `sampling` has any, a forest with both."""
-    spark, parameters = examples.sparkSession, {"weightCol": "weight", **limits, **sampling}
-    grown = (_Forest if sampling else DecisionTreeClassifier)(**parameters).fit(examples)
-    require_few_nodes(grown.totalNumNodes if sampling else grown.numNodes)
-    folder = temporary_folder(spark, "grown-trees")
-    grown.write().session(spark).save(folder)
-    if sampling:
-        saved = spark.read.schema(f"treeID int, nodeData struct<{SAVED_NODE}>").parquet(f"{folder}/data")
-        return _as_nodes(saved.select("treeID", "nodeData.*"))
-    return _as_nodes(spark.read.schema(SAVED_NODE).parquet(f"{folder}/data").selectExpr("0 AS treeID", "*"))
+def grow(examples: DataFrame, limits: Mapping[str, Any], sampling: Mapping[str, Any], path: str) -> int:
+    """Fit one tree with MLlib's parameters in `limits` or, if `sampling` has any, a forest with both.
+
+    The model is saved at `path`, and the number of its nodes is returned.
+    """
+    grown = (_Forest if sampling else DecisionTreeClassifier)(weightCol="weight", **limits, **sampling).fit(examples)
+    grown.write().session(examples.sparkSession).save(path)
+    return grown.totalNumNodes if sampling else grown.numNodes
 
 
-def require_few_nodes(n_nodes: int) -> None:
-    """Refuse a model that is too large to send to scoring tasks."""
-    if n_nodes > MAX_NODES:
-        raise InputError(f"{n_nodes} nodes are too many to score with; set max_depth or min_samples_leaf")
+def read_grown(spark: SparkSession, folder: str, n_nodes: int, are_forests: bool) -> dict[int, Nodes]:
+    """The nodes of all models that `grow` saved in numbered subfolders of `folder`, read in one job."""
+    MAX_NODES.require(spark, n_nodes, "nodes to score with; set max_depth or min_samples_leaf")
+    schema = f"treeID int, nodeData struct<{SAVED_NODE}>" if are_forests else SAVED_NODE
+    saved = spark.read.schema(schema).parquet(f"{escape_glob(folder)}/*/data")
+    model = F.regexp_extract("_metadata.file_path", r"/(\d+)/data/[^/]*$", 1).cast("int").alias("model")
+    columns = ["treeID", "nodeData.*"] if are_forests else [F.lit(0).alias("treeID"), "*"]
+    table = _node_table(saved.select(model, *columns)).sort_by("model")
+    return {
+        int(number): Nodes.from_table(table.slice(first, size).drop_columns("model"))
+        for number, first, size in zip(*np.unique(table["model"], return_index=True, return_counts=True))
+    }
 
 
-def _as_nodes(saved: DataFrame) -> Nodes:
+def _node_table(saved: DataFrame) -> pa.Table:
     table = saved.selectExpr(
+        "model",
         "bigint(treeID) AS tree",
         "id AS node",
         f"bigint(if(leftChild < 0, {NO_FEATURE}, split.featureIndex)) AS feature",
@@ -54,7 +62,7 @@ def _as_nodes(saved: DataFrame) -> Nodes:
         "if(leftChild < 0, 0D, gain) AS gain",
         "impurityStats AS class_totals",
     )
-    return Nodes.from_table(table.toArrow())
+    return table.toArrow()
 
 
 class _GrownForest(RandomForestClassificationModel):

@@ -7,8 +7,8 @@ short. Cutting supplies the split minimum that MLlib lacks, and lets one fit sta
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,12 @@ class Nodes:
         children = {side: values[side] + first_of_tree for side in ("left", "right")}
         return cls(**values | children, class_totals=as_matrix(table["class_totals"].combine_chunks()))
 
+    @classmethod
+    def side_by_side(cls, trees: Sequence[Nodes]) -> Nodes:
+        """Single trees as one ensemble, numbered in order."""
+        numbered = (replace(nodes, tree=np.full_like(nodes.tree, index)) for index, nodes in enumerate(trees))
+        return cls.from_table(pa.concat_tables(nodes.to_table() for nodes in numbered))
+
     def to_table(self) -> pa.Table:
         """The node table that `from_table` reads."""
         first_of_tree = np.searchsorted(self.tree, self.tree)
@@ -121,16 +127,33 @@ class Nodes:
 
     def leaves(self, rows: np.ndarray, roots: np.ndarray | int) -> np.ndarray:
         """The leaf that each row of a feature matrix reaches from its root."""
+        *_, last = self._descend(rows, roots)
+        return last
+
+    def tested_features(self, rows: np.ndarray) -> np.ndarray:
+        """By row and feature, whether some tree tests the feature on the row's way to its leaf."""
+        tested = np.zeros((len(rows), rows.shape[1] + 1), bool)
+        for root in self.roots:
+            for node in self._descend(rows, root):
+                tested[np.arange(len(rows)), self.feature[node]] = True
+        return tested[:, :NO_FEATURE]
+
+    def scorer(self, stops: Sequence[np.ndarray] = ()) -> Callable[[np.ndarray], np.ndarray]:
+        """From rows to class probabilities averaged over the trees; given `stops`, to one such matrix for each."""
+        shares, roots = self.class_shares, self.roots
+
+        def mean_shares(rows: np.ndarray) -> np.ndarray:
+            total = 0.0
+            for root in roots:
+                leaves = self.leaves(rows, root)
+                total += shares.take([stop[leaves] for stop in stops] if stops else leaves, axis=0)
+            return total / len(roots)
+
+        return mean_shares
+
+    def _descend(self, rows: np.ndarray, roots: np.ndarray | int) -> Iterator[np.ndarray]:
         values, row_start = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        node = np.broadcast_to(roots, len(rows))
+        yield (node := np.broadcast_to(roots, len(rows)))
         while (feature := self.feature[node]).max(initial=NO_FEATURE) != NO_FEATURE:
             node = np.where(values[row_start + feature] <= self.threshold[node], self.left[node], self.right[node])
-        return node
-
-    def mean_shares(self, rows: np.ndarray, stops: Sequence[np.ndarray] = ()) -> np.ndarray:
-        """Class probabilities averaged over the trees, by row and class; given `stops`, one such matrix for each."""
-        shares, roots, total = self.class_shares, self.roots, 0.0
-        for root in roots:
-            leaves = self.leaves(rows, root)
-            total += shares.take([stop[leaves] for stop in stops] if stops else leaves, axis=0)
-        return total / len(roots)
+            yield node

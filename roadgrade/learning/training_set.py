@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.values import index_in
-from roadgrade.functions.vectors import feature_array, feature_names, feature_values, without_infinities
+from roadgrade.functions.vectors import feature_array, feature_names, feature_values, floating_values
 from roadgrade.learning.concurrency import PARALLELISM
 from roadgrade.operators.cleaning import other_columns
 from roadgrade.operators.ranking import with_row_key
 from roadgrade.operators.sampling import sample, with_folds
+from roadgrade.settings import MAX_CLASSES, TRAINING_PARTITIONS
 from roadgrade.sources.scratch import checkpoint
 
-# More classes than this mean that a measurement or a key was taken for the label.
-MAX_CLASSES = 10_000
+log = logging.getLogger(__name__)
+
+# Stand-ins that keep infinite values in order, which is all that a tree looks at.
+EXTREMES = (-1e300, 1e300)
 
 ROWS_WORTH_A_TASK = 3_000
 MAX_PARTITION_ROWS = 1_000_000
@@ -35,7 +39,10 @@ ClassWeight = Mapping[Any, float] | Literal["balanced"] | None
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows to fit on: which column is the label, which is a unique key, which are inputs, and the class sizes."""
+    """Rows to fit on: which column is the label, which is a unique key, which are inputs, and the class sizes.
+
+    `n_infinite` counts the rows with an infinite input. Each learner says what it makes of those.
+    """
 
     FOLD: ClassVar[str] = "_fold"
 
@@ -44,6 +51,7 @@ class TrainingSet:
     key: str
     inputs: list[str]
     class_sizes: dict[Any, int]
+    n_infinite: int = 0
     is_arranged: bool = False
 
     @classmethod
@@ -56,7 +64,10 @@ class TrainingSet:
         if key is None:
             key = "_row_key"
             df = with_row_key(df, key)
-        return cls(without_infinities(df, inputs), label, key, inputs, _class_sizes(df, label))
+        training = cls(df, label, key, inputs, {})._with_subset(df)
+        if training.n_infinite:
+            log.warning("%d of %d training rows have an infinite input", training.n_infinite, training.n_rows)
+        return training
 
     @property
     def spark(self) -> SparkSession:
@@ -82,7 +93,13 @@ class TrainingSet:
     def fits_at_once(self) -> int:
         """How many fits on `shared` rows keep the cluster busy. Each caches its rows, so more only cost memory."""
         wanted_tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return min(math.ceil(wanted_tasks / self._n_partitions(SHARED_EFFORT)), PARALLELISM)
+        return min(math.ceil(wanted_tasks / self.n_partitions(SHARED_EFFORT)), PARALLELISM)
+
+    def n_partitions(self, effort: float = 1.0) -> int:
+        """The tasks for a fit on these rows. `effort` is its work per row compared with that of a single tree."""
+        # A pass costs a fixed amount per partition plus a share of the rows, which is least near the square root.
+        balanced = 2 ** round(math.log2(max(effort * self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2)
+        return TRAINING_PARTITIONS.of(self.spark) or max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
 
     def where(self, condition: Column) -> TrainingSet:
         """The rows that meet a condition."""
@@ -112,16 +129,16 @@ class TrainingSet:
         signs = F.transform(feature_array(self.rows, self.inputs), lambda value: F.when(value > 0, "1").otherwise("0"))
         first_feature = F.expr(feature_values(self.rows, self.inputs)[0])
         rows = (
-            self.rows.repartition(self._n_partitions(effort), self.key)
+            self.rows.repartition(self.n_partitions(effort), self.key)
             .withColumn("_flags", F.array_join(signs, ""))
             .sortWithinPartitions("_flags", first_feature, self.key)
             .drop("_flags")
         )
         return replace(self, rows=checkpoint(rows), is_arranged=True)
 
-    def shared(self) -> TrainingSet:
+    def shared(self, effort: float = 1.0) -> TrainingSet:
         """The rows `arranged` once for many fits that run side by side."""
-        return self.arranged(SHARED_EFFORT)
+        return self.arranged(effort * SHARED_EFFORT)
 
     def class_weights(self, class_weight: ClassWeight) -> dict[Any, float]:
         """The weight of a row of each class. `balanced` gives every class the same total weight."""
@@ -136,7 +153,7 @@ class TrainingSet:
         """`class_weights` as an expression on the label. It is null for a class that is not in the set."""
         return F.get(F.lit(list(self.class_weights(class_weight).values())), self._class_index())
 
-    def for_mllib(self, class_weight: ClassWeight = None) -> DataFrame:
+    def for_mllib(self, class_weight: ClassWeight = None, infinities: tuple[float, float] = EXTREMES) -> DataFrame:
         """The columns `features`, `label` (the index into `classes`) and `weight`. MLlib refuses rows with gaps."""
         if not self.n_rows:
             raise InputError("there are no rows to learn from")
@@ -144,7 +161,7 @@ class TrainingSet:
         width = {"ml_attr": {"num_attrs": len(self.feature_names)}}
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
         return self.rows.select(
-            array_to_vector(feature_array(self.rows, self.inputs)).alias("features", metadata=width),
+            array_to_vector(feature_array(self.rows, self.inputs, infinities)).alias("features", metadata=width),
             self._class_index().cast("double").alias("label", metadata=nominal),
             self.row_weight(class_weight).alias("weight"),
         )
@@ -153,18 +170,10 @@ class TrainingSet:
         return index_in(self.classes, F.col(self.label))
 
     def _with_subset(self, rows: DataFrame) -> TrainingSet:
-        return replace(self, rows=rows, class_sizes=_class_sizes(rows, self.label))
-
-    def _n_partitions(self, effort: float) -> int:
-        # A pass costs a fixed amount per partition plus a share of the rows, which is least near the square root.
-        balanced = 2 ** round(math.log2(max(effort * self.n_rows / ROWS_WORTH_A_TASK, 1)) / 2)
-        return max(balanced, math.ceil(self.n_rows / MAX_PARTITION_ROWS))
-
-
-def _class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
-    sizes = dict(df.groupBy(label).count().take(MAX_CLASSES + 1))
-    if None in sizes:
-        raise InputError(f"{sizes[None]} training rows have no {label}")
-    if len(sizes) > MAX_CLASSES:
-        raise InputError(f"{label} has more than {MAX_CLASSES} classes")
-    return sizes
+        infinite = " OR ".join(f"abs({value}) = double('inf')" for value in floating_values(rows, self.inputs))
+        counts = rows.groupBy(self.label).agg(F.count("*"), F.count_if(F.expr(infinite or "false")))
+        classes = MAX_CLASSES.collect(counts, f"classes of {self.label}")
+        sizes = {label: size for label, size, _ in classes}
+        if None in sizes:
+            raise InputError(f"{sizes[None]} training rows have no {self.label}")
+        return replace(self, rows=rows, class_sizes=sizes, n_infinite=sum(n_infinite for *_, n_infinite in classes))

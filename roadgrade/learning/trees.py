@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -13,10 +14,15 @@ from pyspark.sql import functions as F
 
 from roadgrade.learning.batches import map_matrix
 from roadgrade.learning.classifier import PROBABILITIES, Classifier
-from roadgrade.learning.growing import MAX_DEPTH, grow
+from roadgrade.learning.concurrency import map_concurrently
+from roadgrade.learning.growing import MAX_DEPTH, grow, read_grown
 from roadgrade.learning.nodes import NO_FEATURE, Cut, Nodes
 from roadgrade.learning.training_set import ClassWeight, TrainingSet
 from roadgrade.operators.metrics import PREDICTED
+from roadgrade.settings import MAX_NODES
+from roadgrade.sources.scratch import temporary_folder
+
+log = logging.getLogger(__name__)
 
 PASSES_PER_CHECKPOINT = 30
 
@@ -27,7 +33,9 @@ class DecisionTree:
 
     `min_samples_leaf` and `min_samples_split` are numbers of rows or, as floats, shares of the training rows.
     `max_features`, how many features a node may choose from, is a number, a share, `sqrt`, `log2` or None for all.
-    `criterion` is `gini` or `entropy`. Thresholds come from `max_bins` quantiles of each feature.
+    `criterion` is `gini` or `entropy`. Thresholds come from `max_bins` quantiles of each feature. MLlib grows
+    no deeper than 30: a greater `max_depth` is refused, and None means 30, with a warning if a tree gets there.
+    An infinite input is the least or greatest value of its feature.
     """
 
     EFFORT: ClassVar[float] = 1.0
@@ -40,28 +48,63 @@ class DecisionTree:
     max_features: int | float | str | None = None
     criterion: str = "gini"
     class_weight: ClassWeight = None
-    max_bins: int = 64
+    max_bins: int = 128
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.max_depth is not None and not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}, not {self.max_depth}")
+
+    @property
+    def is_random(self) -> bool:
+        """Whether growing draws rows or features. The draws then depend on the depth that is grown."""
+        return self.max_features is not None
+
     def fit(self, training: TrainingSet) -> TreeClassifier:
         """Grow the trees on all rows of `training`."""
-        cut = self.cut(training.n_rows)
-        if training.n_rows and (training.n_rows < cut.min_samples_split or len(training.classes) == 1):
-            nodes = _single_leaf(training, self.class_weight)
-        else:
-            examples = training.arranged(self.EFFORT).for_mllib(self.class_weight)
-            nodes = grow(examples, self._limits(training.n_rows), self._sampling(training)).cut(cut)
-        settings = {name: value for name, value in asdict(self).items() if name != "class_weight"}
-        return TreeClassifier(**Classifier.describing(training), settings=settings, nodes=nodes)
+        (nodes,) = self.grow_each([training])
+        described = Classifier.describing(training)
+        return TreeClassifier(**described, kind=type(self).__name__, settings=self.settings(), nodes=nodes)
+
+    def grow_each(self, trainings: Sequence[TrainingSet]) -> list[Nodes]:
+        """Grow the trees on each of several training sets, side by side."""
+        spark, cuts = trainings[0].spark, [self.cut(training.n_rows) for training in trainings]
+        nodes = {
+            index: _single_leaf(training, self.class_weight)
+            for index, (training, cut) in enumerate(zip(trainings, cuts))
+            if training.n_rows and (training.n_rows < cut.min_samples_split or len(training.classes) == 1)
+        }
+        if pending := [index for index in range(len(trainings)) if index not in nodes]:
+            folder = temporary_folder(spark, "grown-trees")
+            sizes = map_concurrently(spark, lambda index: self._grow(trainings[index], f"{folder}/{index}"), pending)
+            nodes |= read_grown(spark, folder, sum(sizes), are_forests=self.is_random)
+        trees = [nodes[index].cut(cut) for index, cut in enumerate(cuts)]
+        if self.max_depth is None and any(len(list(tree.levels())) == MAX_DEPTH for tree in trees):
+            log.warning("a tree without a max_depth was stopped at depth %d", MAX_DEPTH)
+        return trees
+
+    def settings(self) -> dict[str, Any]:
+        """What a fitted model records of these settings, with the depth limit that is really used."""
+        given = {name: value for name, value in asdict(self).items() if name != "class_weight"}
+        return given | {"max_depth": self.cut(0).max_depth}
 
     def cut(self, n_rows: int) -> Cut:
         """The limits that can be applied after growing, for a training set of `n_rows`."""
-        depth = MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
+        depth = MAX_DEPTH if self.max_depth is None else self.max_depth
         return Cut(depth, _as_rows(self.min_samples_split, n_rows), self.min_impurity_decrease)
 
     def uncut(self, max_depth: int | None = None) -> DecisionTree:
-        """The same settings without those limits, or with only a depth."""
-        return replace(self, max_depth=max_depth, min_samples_split=2, min_impurity_decrease=0.0)
+        """Settings whose fit gives exactly this one when it is cut. Unless `is_random`, they grow to `max_depth`."""
+        depth = self.max_depth if self.is_random else max_depth
+        return replace(self, max_depth=depth, min_samples_split=2, min_impurity_decrease=0.0)
+
+    def _grow(self, training: TrainingSet, path: str) -> int:
+        examples = training.arranged(self.EFFORT).for_mllib(self.class_weight)
+        limits, sampling = self._limits(training.n_rows), self._sampling(training)
+        n_leaves = min(2 ** limits["maxDepth"], training.n_rows // limits["minInstancesPerNode"])
+        if 2 * n_leaves * sampling.get("numTrees", 1) > MAX_NODES.of(training.spark):
+            log.warning("these settings allow more nodes than %s, so the fitted model may be refused", MAX_NODES.name)
+        return grow(examples, limits, sampling, path)
 
     def _limits(self, n_rows: int) -> dict[str, Any]:
         return {
@@ -91,6 +134,11 @@ class BaggedTrees(DecisionTree):
     bootstrap: bool = True
     max_samples: int | float = 1.0
 
+    @property
+    def is_random(self) -> bool:
+        """An ensemble always counts as random."""
+        return True
+
     def _sampling(self, training: TrainingSet) -> dict[str, Any]:
         return self._subset(training) | {
             "numTrees": self.n_estimators,
@@ -109,25 +157,25 @@ class RandomForest(BaggedTrees):
 
     n_estimators: int = 100
     max_features: int | float | str | None = "sqrt"
-    max_bins: int = 32
 
 
 @dataclass(eq=False)
 class TreeClassifier(Classifier):
-    """One or more fitted trees, with the `settings` that they were grown with."""
+    """One or more fitted trees, with the `kind` of learner and the `settings` that they were grown with."""
 
+    kind: str
     settings: dict[str, Any]
     nodes: Nodes
 
     def predictions_under(self, df: DataFrame, cuts: Sequence[Cut], name: str) -> DataFrame:
         """One copy of each row per cut, numbered from 0 in `name`, with the class `predicted` by the cut trees."""
-        nodes, stops = self.nodes, [self.nodes.stops(cut) for cut in cuts]
-        likeliest = map_matrix(lambda rows: nodes.mean_shares(rows, stops).argmax(axis=2).T, self._features(df))
+        mean_shares = self.nodes.scorer([self.nodes.stops(cut) for cut in cuts])
+        likeliest = map_matrix(lambda rows: mean_shares(rows).argmax(axis=2).T, self.features_of(df))
         scored = df.select("*", F.posexplode(likeliest).alias(name, PREDICTED))
         return scored.withColumn(PREDICTED, self.class_at(F.col(PREDICTED)))
 
     def _with_probabilities(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PROBABILITIES, map_matrix(self.nodes.mean_shares, self._features(df)))
+        return df.withColumn(PROBABILITIES, map_matrix(self.nodes.scorer(), self.features_of(df)))
 
     def save_state(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Store the nodes as a Parquet table."""

@@ -8,19 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadgrade.errors import InputError, require_columns
+from roadgrade.errors import require_columns
 from roadgrade.functions.vectors import named_array
 from roadgrade.operators.cleaning import other_columns, present
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import number_rows
 from roadgrade.operators.stage import Stage
+from roadgrade.settings import MAX_LEVELS
 from roadgrade.sources.scratch import checkpoint
 
 INDICATORS = "indicators"
 
-# Every level widens every row. More than this means that a key or free text was taken for a category.
-MAX_LEVELS = 10_000
-
 
 def flags_to_int(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn boolean columns into 0 and 1, skipping absent ones."""
@@ -74,9 +72,7 @@ class OneHot(Stage):
     def from_dictionary(cls, dictionary: DataFrame, columns: Sequence[str]) -> OneHot:
         """Take the values of `columns` from a stored `level_dictionary`."""
         wanted = dictionary.where(F.col("column_name").isin(list(columns)))
-        found = wanted.select("column_name", "level_value").take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise InputError(f"{', '.join(columns)} have more than {MAX_LEVELS} values and cannot be one-hot encoded")
+        found = MAX_LEVELS.collect(wanted.select("column_name", "level_value"), f"values of {', '.join(columns)}")
         return cls({column: sorted(value for name, value in found if name == column) for column in columns})
 
     def indicator_names(self, *columns: str) -> list[str]:

@@ -42,10 +42,11 @@ class GroupImputer:
         slots = F.lit(list(range(max(len(self.modes), 1))))
         rows = nans_to_nulls(df.select(*self.by, *self.columns)).withColumn("_slot", F.explode(slots))
         values = [F.when(F.col("_slot") == slot, F.col(name)).alias(name) for slot, name in enumerate(self.modes)]
+        summed = {name: F.when(F.col("_slot") == 0, F.col(name).cast("double")) for name in self.means}
         return rows.groupBy(*self.by, "_slot", *values).agg(
             F.count("*").alias("_rows"),
-            *(F.sum(F.col(name).cast("double")).alias(f"_sum_{name}") for name in self.means),
-            *(F.count(name).alias(f"_count_{name}") for name in self.means),
+            *(F.sum(value).alias(f"_sum_{name}") for name, value in summed.items()),
+            *(F.count(value).alias(f"_count_{name}") for name, value in summed.items()),
         )
 
     def summarize(self, tallies: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from roadgrade.functions.values import exact_sum, ratio_or_zero
 PREDICTED = "predicted"
 WEIGHTED_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 METRICS = (*WEIGHTED_METRICS, "balanced_accuracy")
+MACRO_METRICS = ("macro_precision", "macro_recall", "macro_f1")
 
 # Scores that agree to this many decimals tie, so that a rounding error never picks a winner.
 TIE_DECIMALS = 9
@@ -56,7 +57,7 @@ def class_metrics(confusion: DataFrame, label: str, by: Sequence[str] = ()) -> D
 
 
 def metric(name: str) -> Column:
-    """One of `METRICS` as an aggregate over the rows of `class_metrics`. It is null without usable rows."""
+    """One of `METRICS` or `MACRO_METRICS` as an aggregate over `class_metrics`. It is null without usable rows."""
 
     def weighted(column: str) -> Column:
         return F.try_divide(exact_sum(F.col("n_true") * F.col(column)), F.sum("n_true"))
@@ -70,7 +71,10 @@ def metric(name: str) -> Column:
             return weighted("class_f1")
         case "balanced_accuracy":
             return F.try_divide(exact_sum(F.col("class_recall")), F.count_if(F.col("n_true") > 0))
-    raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")
+        case "macro_precision" | "macro_recall" | "macro_f1":
+            n_classes = F.count_if(F.col("n_true") + F.col("n_predicted") > 0)
+            return F.try_divide(exact_sum(F.col(name.replace("macro", "class"))), n_classes)
+    raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS + MACRO_METRICS)}")
 
 
 def summarize(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

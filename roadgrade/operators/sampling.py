@@ -134,15 +134,15 @@ def with_folds(
 
     The classes are laid end to end in order of their first row, and their positions are dealt to the folds in turn.
     That fixes how many rows each class gives to each fold; the rows themselves go in blocks, in `key` order or,
-    given a `seed`, in a random order.
+    given a `seed`, in a random order. Only keys and labels are sorted, to find the row with which each block opens.
     """
     require_columns(df, [key, label])
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     order = F.col(key) if seed is None else random_order(key, seed, "fold")
-    ranked = number_rows(df, [key] if seed is None else [order["draw"], key], "_rank", by=[label])
+    ranked = number_rows(df.select(key, label), [key] if seed is None else [order["draw"], key], "_rank", by=[label])
 
-    classes = df.groupBy(label).agg(F.count("*").alias("_size"), F.min(order).alias("_first"))
+    classes = ranked.groupBy(label).agg(F.count("*").alias("_size"), F.min(order).alias("_first"))
     start = F.sum("_size").over(Window.orderBy("_first")) - F.col("_size")
     classes = classes.withColumn("_start", start)
 
@@ -151,7 +151,10 @@ def with_folds(
     for earlier in range(n_folds - 1):
         block_end = block_end + even_part + (F.pmod(earlier - F.col("_start"), n_folds) < extra).cast("long")
         fold = fold + (F.col("_rank") > block_end).cast("int")
-    return lookup(ranked, classes, [label]).withColumn(name, fold).drop("_rank", "_size", "_first", "_start")
+    blocks = lookup(ranked, classes, [label]).groupBy(label, fold.alias("_number")).agg(F.min(order).alias("_opening"))
+    listed = blocks.groupBy(label).agg(F.collect_list(F.struct("_opening", "_number")).alias("_blocks"))
+    own_fold = F.array_max(F.filter("_blocks", lambda block: block["_opening"] <= order)["_number"])
+    return lookup(df, listed, [label]).withColumn(name, own_fold).drop("_blocks")
 
 
 def _fixed_quota(size: int) -> Callable[[DataFrame], DataFrame]:

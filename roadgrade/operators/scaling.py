@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrade.functions.values import quoted
+from roadgrade.functions.values import is_finite, quoted
 from roadgrade.functions.vectors import NAMES, feature_array, feature_names, feature_values, named_array, names_in
 from roadgrade.operators.stage import Stage
 from roadgrade.sources.tables import small_table
@@ -27,12 +27,16 @@ class RangeScaler(Stage):
     ranges: dict[str, Sequence[float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, inputs: Sequence[str]) -> RangeScaler:
-        """Learn the ranges in one pass, ignoring null and NaN. A feature without values scales to null."""
+    def fit(cls, df: DataFrame, inputs: Sequence[str], finite_only: bool = False) -> RangeScaler:
+        """Learn the ranges in one pass, ignoring null and NaN. A feature without values scales to null.
+
+        With `finite_only` infinities are ignored too, and a feature without a finite value is left as it is.
+        """
         cells = df.select(F.posexplode(feature_array(df, inputs)).alias("position", "value"))
-        bounds = cells.where(~F.isnan("value")).groupBy("position").agg(F.array(F.min("value"), F.max("value")))
-        found = dict(bounds.collect())
-        return cls({name: found.get(position, [None, None]) for position, name in enumerate(feature_names(df, inputs))})
+        counted = cells.where(is_finite("value") if finite_only else ~F.isnan("value"))
+        found = dict(counted.groupBy("position").agg(F.array(F.min("value"), F.max("value"))).collect())
+        unknown = [0, 1] if finite_only else [None, None]
+        return cls({name: found.get(position, unknown) for position, name in enumerate(feature_names(df, inputs))})
 
     @classmethod
     def from_table(cls, ranges: DataFrame, features: Sequence[str]) -> RangeScaler:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from roadgrade.errors import InputError
 from roadgrade.functions.values import is_finite, nan_as_null
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import running_totals
 from roadgrade.sources.scratch import checkpoint
 from roadgrade.sources.tables import small_table
 
-# A threshold search carries one running count per class.
-MAX_THRESHOLD_CLASSES = 256
+# Longer texts are compared by their SHA-256 digest, which has 64 characters.
+LONGEST_COMPARED = 63
 GAIN_DECIMALS = 12
 NEGLIGIBLE_CORRELATION = 1e-12
 
@@ -38,7 +37,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
         # Floats stay numbers, which compares them by value and saves formatting them.
         is_float = isinstance(df.schema[name].dataType, (FloatType, DoubleType))
         text, number = (F.lit(None), nan_as_null(name)) if is_float else (F.col(name), F.lit(None))
-        return F.struct(text.cast("string").alias("text"), number.cast("double").alias("number"))
+        text = text.cast("string")
+        short = F.when(F.octet_length(text) > LONGEST_COMPARED, F.sha2(text, 256)).otherwise(text)
+        return F.struct(short.alias("text"), number.cast("double").alias("number"))
 
     cells = df.select(F.posexplode(F.array(*map(cell, df.columns))).alias("position", "cell"))
     counts = cells.groupBy("position", "cell.text", "cell.number").count()
@@ -90,36 +91,23 @@ def best_thresholds(df: DataFrame, features: Sequence[str], label: str, min_rows
 
     Every finite value is tried, with `n_left` rows at or below it and `n_right` above. Ties go to the least value.
     """
-    labelled = df.where(F.isnotnull(label))
-    classes = [row[0] for row in labelled.select(label).distinct().take(MAX_THRESHOLD_CLASSES + 1)]
-    if len(classes) > MAX_THRESHOLD_CLASSES:
-        raise InputError(f"{label} has more than {MAX_THRESHOLD_CLASSES} classes")
-    in_class = {f"class_{index}": F.count_if(F.col(label) == value) for index, value in enumerate(sorted(classes))}
-    counts = (
-        finite_values(labelled, features, [label])
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("n"), *(count.alias(name) for name, count in in_class.items()))
+    values = finite_values(df.where(F.isnotnull(label)), features, [label])
+    counts = values.groupBy("feature", label, "value").agg(F.count("*").alias("n"))
+    # Gini purity is a sum of squared class counts. Each value records how it changes that sum on either side, so
+    # the work does not grow with the number of classes. Decimals hold the squares exactly.
+    changes = running_totals(counts, ["n"], "value", ["feature", label]).groupBy("feature", "value")
+    steps = changes.agg(
+        F.sum("n").alias("n"),
+        F.expr("sum(cast(n AS decimal(18)) * (2 * n_so_far - n)) AS gained"),
+        F.expr("sum(cast(n AS decimal(18)) * (2 * (n_total - n_so_far) + n)) AS lost"),
     )
-
-    def left(name: str) -> Column:
-        return F.col(f"{name}_so_far")
-
-    def whole(name: str) -> Column:
-        return F.col(f"{name}_total")
-
-    def right(name: str) -> Column:
-        return whole(name) - left(name)
-
-    def purity(side: Callable[[str], Column]) -> Column:
-        """The rows on one side times one minus their impurity."""
-        return F.try_divide(sum((F.pow(side(name), 2) for name in in_class), F.lit(0.0)), side("n"))
-
-    splits = running_totals(counts, ["n", *in_class], "value", ["feature"]).select(
+    splits = running_totals(steps, ["n", "gained", "lost"], "value", ["feature"]).selectExpr(
         "feature",
-        F.col("value").alias("threshold"),
-        left("n").alias("n_left"),
-        right("n").alias("n_right"),
-        ((purity(left) + purity(right) - purity(whole)) / whole("n")).alias("gini_gain"),
+        "value AS threshold",
+        "n_so_far AS n_left",
+        "n_total - n_so_far AS n_right",
+        """(double(gained_so_far) / n_so_far + try_divide(double(lost_total - lost_so_far), n_total - n_so_far)
+            - double(gained_total) / n_total) / n_total AS gini_gain""",
     )
     allowed = splits.where(F.least("n_left", "n_right") >= max(min_rows, 1))
     best = F.min_by(F.struct(*splits.columns[1:]), F.struct(-F.round("gini_gain", GAIN_DECIMALS), "threshold"))

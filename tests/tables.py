@@ -5,8 +5,10 @@ import duckdb
 NAMES = (
     "accidents",
     "accident_csv_lines",
+    "mixed_csv_lines",
     "accident_feed",
     "holdout_predictions",
+    "holdout_probabilities",
     "fold_predictions",
     "grid_candidates",
     "scaler_ranges",
@@ -61,6 +63,13 @@ AWKWARD_ROWS = """
         (2, 'custom', 'A-1', 2, 2, '2021-01-01'), (2, 'bagged_trees', 'A-1', 2, 2, '2021-01-01'),
         (3, 'a', 'unknown', 1, 7, '2021-01-01'), (3, 'a', 'unknown', 1, 1, '2021-01-01'),
         (3, 'a', 'unknown', -1, 1, '2021-01-01'), (3, 'b', 'unknown', 1, 1, '2021-01-02');
+    INSERT INTO holdout_probabilities VALUES
+        (1, 'unusable', 'A-1', 5, [0.25, 0.25, 0.25, 0.25]), (1, 'unusable', 'A-1', 1, [1, 0, 0, NULL]),
+        (1, 'unusable', 'A-1', 1, [1, 0, 0, 'nan'::DOUBLE]), (1, 'unusable', 'A-1', 1, [1, 0, 0, 0, 0]),
+        (1, 'one class', 'A-1', 4, [1, 0, 1, 0]), (1, 'one class', 'A-1', 4, [0.3, 0.7, 1, 1]);
+    INSERT INTO embeddings (vec_id, embedding, label)
+    SELECT -1 - range, [NULL, embedding[2:], embedding[2:] || [NULL], embedding[2:] || ['nan'::FLOAT]][range + 1], 0
+    FROM (FROM embeddings LIMIT 1), range(4);
     INSERT INTO fold_predictions VALUES (1, 0, 'A-1', 2, 2), (2, 0, 'A-1', NULL, 2);
     INSERT INTO fold_predictions SELECT candidate_id, 5, 'A-1', 1, 4 FROM grid_candidates;
     INSERT INTO grid_candidates (candidate_id, search_id, grid_position, model_name) VALUES (2, 1, 1, 'decision_tree');

@@ -2,14 +2,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadgrade.learning import Logistic, train_classifier
+from roadgrade.learning import Logistic, TrainingSet, train_classifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans.features_sql import FEATURES as FEATURE_TABLE
 from roadgrade.plans.studies import logistic_coefficients
 from roadgrade.plans.training import logistic_on_vectors
 from roadgrade.sources.store import Table
 from tests.examples import FEATURES
-from tests.support import query
+from tests.support import physical_plan, query
 
 
 class Problem:
@@ -78,6 +78,16 @@ def test_a_given_scaler_is_used_unchanged(training):
     assert scaler.ranges == {"strong": (900.0, 1100.0)}
 
 
+def test_an_infinite_value_is_counted_and_does_not_erase_its_feature(training, frame, caplog):
+    df = training.rows.withColumn("strong", F.expr("if(id = 0, double('inf'), strong)"))
+    model = Logistic().fit(TrainingSet.of(df, "grade", "id"))
+    assert (model.n_infinite, model.scaler.ranges["strong"]) == (1, [frame.strong.min(), frame.strong.max()])
+    assert "1 of 900 training rows" in caplog.text
+    assert "Python" not in physical_plan(model.transform(df))
+    scored = model.transform(df).toPandas()
+    assert (scored.predicted == scored.grade).mean() > 0.75
+
+
 def test_an_early_stop_is_reported(training):
     model = Logistic(max_iter=2).fit(training)
     assert (model.n_iterations, model.converged) == (2, False)
@@ -93,8 +103,8 @@ def test_published_coefficients_reach_the_minimum(spark, medium_dir, tmp_path):
     assert Table(spark, f"{tmp_path}/convergence").read().first().converged
 
 
-def test_probabilities_on_vectors_are_those_of_the_minimum(spark, small_dir):
+def test_probabilities_on_vectors_are_those_of_the_minimum_without_the_broken_ones(spark, small_dir, awkward_dir):
     table = query("FROM embeddings ORDER BY vec_id", small_dir).to_pandas()
     problem = Problem(np.stack(table.embedding).astype(float), table.label)
-    scored = logistic_on_vectors(spark, small_dir).toPandas().sort_values("vec_id")
+    scored = logistic_on_vectors(spark, awkward_dir).toPandas().sort_values("vec_id")
     np.testing.assert_allclose(scored.label_probability, problem.probabilities(problem.solve())[problem.y], atol=1e-3)

@@ -41,6 +41,23 @@ def test_an_impossible_test_size_is_refused(spark, test_size):
         sampling.split(spark.range(10), "id", 1, test_size)
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "is_drawn"),
+    [
+        (jobs.random_split, {}, "split = 'test'"),
+        (jobs.stratified_split, {}, "split = 'test'"),
+        (jobs.cap_training_rows, {"cap": 2000}, "in_cap"),
+    ],
+)
+def test_no_range_of_key_time_or_state_is_favoured(spark, medium_dir, job, options, is_drawn):
+    drawn = job(spark, medium_dir, **options).selectExpr("accident_id", f"{is_drawn} AS drawn").toPandas()
+    reports = query("SELECT accident_id, start_time, state FROM accidents", medium_dir).to_pandas().merge(drawn)
+    for column in ("accident_id", "start_time", "state"):
+        in_order = reports.sort_values(column, ignore_index=True).drawn
+        fifths = in_order.groupby(in_order.index * 5 // len(in_order)).mean()
+        assert list(fifths) == pytest.approx([0.2] * 5, abs=0.035)
+
+
 def test_a_split_depends_on_the_seed_but_not_on_the_layout(spark):
     df = labelled(spark, {1: 300, 2: 100})
     first = rows(sampling.split(df, "key", 1, stratify_by="label"))

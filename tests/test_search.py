@@ -1,12 +1,13 @@
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from roadgrade import accidents
 from roadgrade.errors import InputError
-from roadgrade.learning import DecisionTree, GridSearch, Logistic, TrainingSet, train_classifier
+from roadgrade.learning import DecisionTree, GridSearch, Logistic, RandomForest, TrainingSet, train_classifier
 from roadgrade.operators import cleaning, sampling
 from roadgrade.operators.encoding import OneHot
 from roadgrade.operators.imputation import GroupImputer
@@ -44,18 +45,19 @@ def test_candidates_are_listed_with_the_last_name_varying_fastest():
     assert GridSearch(Logistic(), [{"C": [1]}, {"tol": [2]}]).candidates() == [{"C": 1}, {"tol": 2}]
 
 
-def test_the_severity_searches_need_one_fit_per_leaf_minimum():
+def test_the_tree_search_needs_one_fit_per_leaf_minimum_and_the_forest_search_also_per_depth():
     searches = (accidents.TREE_SEARCH, accidents.FOREST_SEARCH)
-    assert [(len(search.candidates()), search.fits_per_fold()) for search in searches] == [(150, 5), (8, 2)]
+    assert [(len(search.candidates()), search.fits_per_fold()) for search in searches] == [(150, 5), (8, 4)]
 
 
-def test_shared_fits_score_like_a_fit_per_candidate(folded, fits):
-    search = GridSearch(DecisionTree(), GRID, TrainingSet.FOLD)
+@pytest.mark.parametrize(("learner", "n_fits"), [(DecisionTree(), 2), (RandomForest(n_estimators=3), 4)])
+def test_shared_fits_score_like_a_fit_per_candidate(folded, fits, learner, n_fits):
+    search = GridSearch(learner, GRID, TrainingSet.FOLD)
     shared = scores_of(search, folded)
-    assert (len(shared), len(fits)) == (8, 2)
+    assert (len(shared), len(fits)) == (8, n_fits)
     for (position, fold), score in shared.items():
         is_held_out = F.col(TrainingSet.FOLD) == fold
-        model = DecisionTree(**search.candidates()[position - 1]).fit(folded.where(~is_held_out))
+        model = replace(learner, **search.candidates()[position - 1]).fit(folded.where(~is_held_out))
         scored = model.transform(folded.rows.where(is_held_out)).toPandas()
         assert score == pytest.approx((scored.predicted == scored.grade).groupby(scored.grade).mean().mean())
 
@@ -67,6 +69,26 @@ def test_a_name_an_aggregate_and_an_evaluator_can_state_the_same_score(folded):
         assert scores_of(replace(by_name, scoring=scoring), folded) == pytest.approx(expected)
 
 
+def test_the_least_log_loss_wins_and_macro_scores_can_be_taken_beside_it(folded):
+    also = ("macro_f1", "macro_precision")
+    search = GridSearch(Logistic(max_iter=10), {"C": [1e-4, 10.0]}, TrainingSet.FOLD, "log_loss", also=also)
+    scores = search.score_folds(folded)
+    assert search.rank(scores).where("is_best").first().grid_position == 2
+
+    is_held_out = F.col(TrainingSet.FOLD) == 0
+    model = Logistic(C=10.0, max_iter=10).fit(folded.where(~is_held_out))
+    scored = model.transform(folded.rows.where(is_held_out)).toPandas()
+    is_true, is_predicted = (scored[name].to_numpy()[:, None] == model.classes for name in ("grade", "predicted"))
+    hits = (is_true & is_predicted).sum(axis=0)
+    expected = (
+        -np.log(np.stack(scored.probabilities)[is_true]).mean(),
+        (2 * hits / (is_true.sum(axis=0) + is_predicted.sum(axis=0))).mean(),
+        (hits / is_predicted.sum(axis=0)).mean(),
+    )
+    stored = scores.where("grid_position = 2 AND fold = 0").select("score", *also).first()
+    assert tuple(stored) == pytest.approx(expected)
+
+
 def test_the_first_of_the_best_candidates_is_refitted_on_all_rows(training):
     grid = {"max_depth": [1, 4], "min_samples_split": [5, 2]}
     model = GridSearch(DecisionTree(min_samples_leaf=10), grid, folds=2).fit(training)

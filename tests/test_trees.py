@@ -7,7 +7,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from roadgrade.errors import InputError
-from roadgrade.learning import BaggedTrees, DecisionTree, Logistic, RandomForest, TrainingSet, growing, inspection
+from roadgrade.learning import (
+    BaggedTrees,
+    DecisionTree,
+    Logistic,
+    RandomForest,
+    SubspaceBagging,
+    TrainingSet,
+    inspection,
+)
 from roadgrade.learning.grouped import fit_tree_per_group, predict_out_of_fold
 from roadgrade.learning.nodes import Cut
 from roadgrade.sources.store import load_model, publish_model
@@ -66,7 +74,7 @@ def test_bagged_trees_average_trees_of_different_samples(training, frame):
     assert list(sample_sizes) == pytest.approx([900] * 4, rel=0.15)
     matrix = frame[FEATURES].to_numpy()
     each_tree = [nodes.class_shares[nodes.leaves(matrix, root)] for root in nodes.roots]
-    np.testing.assert_allclose(nodes.mean_shares(matrix), np.mean(each_tree, axis=0))
+    np.testing.assert_allclose(nodes.scorer()(matrix), np.mean(each_tree, axis=0))
 
 
 def test_a_forest_without_resampling_varies_only_in_its_features(training):
@@ -113,8 +121,8 @@ def test_unusable_columns_are_refused(training):
         TrainingSet.of(training.rows.withColumn("note", F.lit("text")), "grade", "id")
 
 
-def test_a_model_too_large_to_send_to_tasks_is_refused(training, monkeypatch):
-    monkeypatch.setattr(growing, "MAX_NODES", 3)
+def test_a_model_too_large_to_send_to_tasks_is_refused(training, setting):
+    setting("spark.roadgrade.maxNodes", "3")
     with pytest.raises(InputError, match="too many"):
         DecisionTree(max_depth=4).fit(training)
 
@@ -125,9 +133,42 @@ def test_a_seeded_fit_does_not_depend_on_the_layout(training):
     assert learner.fit(training).nodes.to_table() == learner.fit(scattered).nodes.to_table()
 
 
-def test_a_logistic_model_has_no_impurity_importances(spark, training):
+@pytest.mark.parametrize("learner", [Logistic(max_iter=2), BaggedTrees(max_depth=1)], ids=["logistic", "bagged"])
+def test_logistic_and_bagged_models_have_no_impurity_importances(spark, training, tmp_path, learner):
+    publish_model(spark, learner.fit(training), str(tmp_path))
     with pytest.raises(ValueError, match="no impurity importances"):
-        inspection.impurity_importances(spark, Logistic().fit(training))
+        inspection.impurity_importances(spark, load_model(spark, str(tmp_path)))
+
+
+def test_a_depth_that_cannot_be_grown_is_refused_and_none_is_recorded_as_what_it_means():
+    with pytest.raises(ValueError, match="from 0 to 30"):
+        DecisionTree(max_depth=50)
+    assert DecisionTree().settings()["max_depth"] == 30
+    assert DecisionTree().max_bins == RandomForest().max_bins == 128
+
+
+def test_the_caller_can_set_the_tasks_of_a_fit(training, setting):
+    setting("spark.roadgrade.trainingPartitions", "5")
+    assert training.arranged().rows.rdd.getNumPartitions() == 5
+
+
+def test_each_bagged_tree_keeps_to_its_features_and_is_judged_on_the_rows_that_it_lacks(training, frame):
+    learner = SubspaceBagging(DecisionTree(max_depth=6), n_estimators=4, feature_share=0.6)
+    model = learner.fit(training)
+    nodes, subsets = model.nodes, model.settings["tree_features"]
+    assert set(map(len, subsets)) == {2}
+    for tree, subset in enumerate(subsets):
+        assert {FEATURES[index] for index in nodes.feature[nodes.splits & (nodes.tree == tree)]} <= set(subset)
+
+    scored = learner.out_of_bag(model, training.rows, "id").withColumn("draws", F.array(*learner._draws("id")))
+    scored = scored.toPandas().sort_values("id")
+    draws, matrix = np.stack(scored.draws), frame[FEATURES].to_numpy()
+    assert list(nodes.n_rows[nodes.roots]) == list(draws.sum(axis=0))
+    assert scored.n_trees_out.mean() == pytest.approx(4 / np.e, abs=0.1)
+    shares = np.stack([nodes.class_shares[nodes.leaves(matrix, root)] for root in nodes.roots], axis=1)
+    votes = (shares * (draws == 0)[:, :, None]).sum(axis=1)
+    expected = np.where(votes.any(axis=1), np.take(model.classes, votes.argmax(axis=1)), np.nan)
+    np.testing.assert_array_equal(scored.oob_predicted, expected)
 
 
 def test_scrambling_finds_the_planted_features(training):
