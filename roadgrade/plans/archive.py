@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import latest_per_key
 from roadgrade.plans.cleaning import WEATHER_GROUP, clean_reports, standardize
 from roadgrade.sources.scratch import checkpoint, output_folder, spill
-from roadgrade.sources.store import KeyedTable, Table
+from roadgrade.sources.store import COMPACT_EVERY, KeyedTable, Table, among
 from roadgrade.sources.tables import read_table
 
+# The refreshed table holds, per weather group, its merged raw reports, its clean reports, and one row that marks it.
+RAW, CLEAN, MARK = "raw", "clean", "mark"
+
 
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The message that carries each report's current version."""
@@ -26,25 +31,39 @@ def with_corrections(archive: DataFrame, latest: DataFrame) -> DataFrame:
 
 def merge_feed(archive: KeyedTable, feed: DataFrame) -> None:
     """Write the reports of `feed` that are newer than their stored version. The other rows are not rewritten."""
-    stored = archive.read().select(KEY, F.struct(*MESSAGE_ORDER).alias("stored_order"), "merge_action")
-    compared = latest_messages(feed).join(stored, KEY, "left")
-    newer = compared.where(F.isnull(f"stored_order.{MESSAGE_KEY}") | (F.struct(*MESSAGE_ORDER) > F.col("stored_order")))
+    latest = spill(latest_messages(feed))
+    newer = _newer_than(latest, archive.rows_of(latest.select(KEY)), "merge_action")
     action = F.when(F.col("merge_action").isin("kept", "updated"), "updated").otherwise("inserted")
-    archive.upsert(newer.withColumn("merge_action", action).drop("stored_order"))
+    archive.upsert(newer.withColumn("merge_action", action))
 
 
-def refreshed(clean: DataFrame, archive: DataFrame, feed: DataFrame) -> DataFrame:
-    """Turn `clean`, the clean table of `archive` with any part of `feed` merged in, into that with all of it.
+def refresh(groups: Table, feed: DataFrame) -> None:
+    """Clean again, and append, just the weather groups that unapplied messages of `feed` take a report to or from.
 
-    Neither fill values nor repeats reach beyond a state and month, so the only groups that are cleaned again are
-    those that some version of a report in the feed belongs to.
+    Neither fill values nor repeats reach beyond a state and month. Without such messages nothing is written.
     """
-    latest = spill(latest_messages(feed))
-    replaced = lookup(archive, latest.select(KEY), [KEY], "left_semi")
-    changed = standardize(replaced.unionByName(feed.select(*archive.columns)))
-    touched = checkpoint(changed.select(*WEATHER_GROUP).distinct())
-    to_clean = lookup(standardize(with_corrections(archive, latest)), touched, WEATHER_GROUP, "left_semi")
-    return lookup(clean, touched, WEATHER_GROUP, "left_anti").unionByName(clean_reports(to_clean))
+    stored, latest = stored_groups(groups), spill(_grouped(latest_messages(feed)))
+    raw = stored.where(F.col("stage") == RAW).drop("stage")
+    applied = lookup(raw, latest.select(KEY), [KEY], "left_semi").withColumnRenamed("group", "old_group")
+    newer = checkpoint(_newer_than(latest, applied, "old_group"))
+    if newer.isEmpty():
+        return
+    touched = checkpoint(newer.select(F.explode(F.array("group", "old_group")).alias("group")).dropna().distinct())
+    neighbours = lookup(raw.where(among(touched)), touched, ["group"], "left_semi")
+    rewritten = _with_clean_rows(spill(with_corrections(neighbours, newer)), touched)
+    if len(groups.current()) < COMPACT_EVERY:
+        groups.append(_clustered(rewritten))
+    else:
+        groups.replace(_clustered(lookup(stored, touched, ["group"], "left_anti").unionByName(rewritten)))
+
+
+def stored_groups(groups: Table) -> DataFrame:
+    """The rows of every weather group from the last version that wrote it."""
+    read = groups.spark.read.parquet
+    scans = (read(each.folder).withColumn("version", F.lit(each.number)) for each in groups.current())
+    rows = reduce(DataFrame.unionByName, scans)
+    newest = rows.where(F.col("stage") == MARK).groupBy("group").agg(F.max("version").alias("version"))
+    return lookup(rows, newest, ["group", "version"], "left_semi").drop("version")
 
 
 def upsert_accident_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,9 +82,33 @@ def upsert_accident_feed(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def refresh_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored clean table from the feed, first building it from the archive if there is none."""
-    archive = read_table(spark, data_dir, "accidents")
-    clean = Table(spark, f"{output_folder(spark, output_dir)}/clean_reports")
-    if not clean.versions():
-        clean.replace(clean_reports(archive))
-    clean.replace(refreshed(clean.read(), archive, read_table(spark, data_dir, "accident_feed")))
-    return clean.read()
+    archive, feed = read_table(spark, data_dir, "accidents"), read_table(spark, data_dir, "accident_feed")
+    groups = Table(spark, f"{output_folder(spark, output_dir)}/weather_groups")
+    if not groups.versions():
+        raw = spill(_grouped(archive.unionByName(feed.limit(0), allowMissingColumns=True)))
+        groups.replace(_clustered(_with_clean_rows(raw, raw.select("group").distinct())))
+    refresh(groups, feed)
+    return stored_groups(groups).where(F.col("stage") == CLEAN).select(*standardize(archive).columns)
+
+
+def _newer_than(latest: DataFrame, stored: DataFrame, carried: str) -> DataFrame:
+    """The messages that are newer than their `stored` report or have none, with that report's `carried` column."""
+    compared = latest.join(stored.select(KEY, F.struct(*MESSAGE_ORDER).alias("stored_order"), carried), KEY, "left")
+    is_newer = F.isnull(f"stored_order.{MESSAGE_KEY}") | (F.struct(*MESSAGE_ORDER) > F.col("stored_order"))
+    return compared.where(is_newer).drop("stored_order")
+
+
+def _grouped(reports: DataFrame) -> DataFrame:
+    return standardize(reports).withColumn("group", F.to_json(F.struct(*WEATHER_GROUP)))
+
+
+def _with_clean_rows(raw: DataFrame, marks: DataFrame) -> DataFrame:
+    rows = raw.withColumn("stage", F.lit(RAW))
+    for stage, part in ((CLEAN, clean_reports(raw.drop(*MESSAGE_ORDER))), (MARK, marks)):
+        rows = rows.unionByName(part.withColumn("stage", F.lit(stage)), allowMissingColumns=True)
+    return rows
+
+
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Lay rows out so that Parquet's statistics skip other stages and groups. A large group is split over tasks."""
+    return rows.hint("rebalance", "stage", "group").sortWithinPartitions("stage", "group")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +15,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its scheme."""
+    system, hadoop_path = resolve(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -25,6 +32,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """Every file below a folder, empty and hidden ones too, as the names on the way to it. A file lists itself."""
+    system, path = resolve(spark, folder)
+    prefix, found = qualified(spark, folder).rstrip("/") + "/", system.listFiles(path, True)
+    while found.hasNext():
+        name = found.next().getPath().toString()
+        yield name.removeprefix(prefix).split("/") if name.startswith(prefix) else [name.rpartition("/")[2]]
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names between the root of the file system and `path`."""
     system, hadoop_path = resolve(spark, path)

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder below the result's path and counts only once a marker file is in it.
 Readers therefore see the old result or the new one, a job may read the version that it replaces, and nothing
-has to be renamed or deleted, which object stores cannot do atomically. One job at a time writes to a path.
+in use is renamed or deleted, which object stores cannot do atomically. One job at a time writes to a path.
 """
 
 from __future__ import annotations
@@ -12,17 +12,26 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.ml import Transformer
 from pyspark.ml.util import DefaultParamsReader, MLWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadgrade.operators.joins import lookup
+from roadgrade.functions.values import quoted
 from roadgrade.sources import files
+from roadgrade.sources.scratch import checkpoint
 
-MARKER = "_COMMITTED"
+MARKER, BUCKET_COUNT = "_COMMITTED", "_BUCKETS"
 WHOLE, CHANGE = "whole", "change"
+COMPACT_EVERY = 32
+
+# Up to this many keys become a filter that prunes buckets, files and row groups.
+MAX_FILTER_KEYS = 1000
+
+# The version folders that this run has made, which are the only ones that it may remove.
+_OWN_FOLDERS: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -59,14 +68,22 @@ class Versioned:
         versions = [version for version in self.versions() if before is None or version.number < before]
         if not versions:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        start = max((index for index, version in enumerate(versions) if version.kind == WHOLE), default=0)
-        return versions[start:]
+        return _since_last_whole(versions)
 
     def superseded(self) -> list[Version]:
         """The versions that no new reader needs, for a retention policy to expire."""
         oldest_needed = self.current()[0].number
         return [version for version in self.versions() if version.number < oldest_needed]
 
+    def expire(self) -> None:
+        """Remove the superseded versions that this run wrote, except the last of them, which may still be in use."""
+        superseded = self.superseded()
+        for version in superseded[: len(superseded) - len(_since_last_whole(superseded))]:
+            if version.folder in _OWN_FOLDERS:
+                system, folder = files.resolve(self.spark, version.folder)
+                system.delete(folder, True)
+                _OWN_FOLDERS.remove(version.folder)
+
     @contextmanager
     def new_version(self, kind: str = WHOLE, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and commit it if the block finishes."""
@@ -75,6 +92,7 @@ class Versioned:
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{MARKER}", "")
+        _OWN_FOLDERS.add(files.qualified(self.spark, folder))
 
 
 @dataclass(frozen=True)
@@ -104,43 +122,88 @@ class Table(Versioned):
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
-    """A stored table with one row per `key`. An upsert writes only the rows that it changes."""
+    """A stored table with one row per non-null `key`. An upsert writes only the rows that it changes.
+
+    The whole version is stored with Spark's bucketing, in as many buckets as the session that makes it has shuffle
+    partitions. Reading and compacting bring the changes to those buckets and never shuffle the rest.
+    """
 
     key: Sequence[str]
-    compact_every: int = 32
+    compact_every: int = COMPACT_EVERY
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest row of every key."""
-        base, *changes = (self._scan([version]) for version in self.current(before))
-        return self._merge(base, changes)
+        return self._merge(self.current(before))
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows with these distinct keys. For few keys, only their buckets and row groups are read."""
+        return self.read(before).where(among(keys)).join(keys.hint("shuffle_hash"), list(self.key), "left_semi")
+
+    def replace(self, df: DataFrame, number: int | None = None) -> None:
+        """Make `df` the whole content of the table."""
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write_buckets(df.repartition(n_buckets, *self.key), n_buckets, number)
 
     def upsert(self, df: DataFrame, number: int | None = None) -> None:
-        """Insert or replace the rows of `df`, which has one row per key. Now and then this rewrites the table."""
-        stored = self.current() if self.versions() else []
-        if len(stored) < self.compact_every:
-            self.append(df, number)
+        """Insert or replace the rows of `df`, which has one row per key. Now and then this rewrites each bucket."""
+        stored = _since_last_whole(self.versions())
+        if not stored:
+            self.replace(df, number)
+        elif len(stored) < self.compact_every:
+            self.append(df, stored[-1].number + 1 if number is None else number)
         else:
-            base, *changes = (self._scan([version]) for version in stored)
-            self.replace(self._merge(base, [*changes, df]), number)
+            self._write_buckets(self._merge(stored, df), self._n_buckets(stored[0]), number)
+            self.expire()
 
-    def _merge(self, base: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+    def _merge(self, versions: Sequence[Version], *unwritten: DataFrame) -> DataFrame:
+        base, changes = self._scan_buckets(versions[0]), [*(self._scan([each]) for each in versions[1:]), *unwritten]
         if not changes:
             return base
-        changed = changes[0] if len(changes) == 1 else self._newest(changes)
-        return changed.unionByName(lookup(base, changed.select(*self.key), self.key, "left_anti"))
+        changed = self._newest(changes, self._n_buckets(versions[0]))
+        changed = checkpoint(changed) if unwritten else changed
+        unchanged = base.join(changed.select(*self.key).hint("shuffle_hash"), list(self.key), "left_anti")
+        return changed.unionByName(unchanged)
 
-    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+    def _write_buckets(self, df: DataFrame, n_buckets: int, number: int | None) -> None:
+        if number is None or not self.has(number):
+            with self.new_version(WHOLE, number) as folder, _external_table(df.sparkSession) as name:
+                writer = df.write.bucketBy(n_buckets, *self.key).sortBy(*self.key)
+                writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, folder))
+                files.write_text(self.spark, f"{folder}/{BUCKET_COUNT}", str(n_buckets))
+
+    def _scan_buckets(self, version: Version) -> DataFrame:
+        columns, key = self._scan([version]).schema.toDDL(), ", ".join(map(quoted, self.key))
+        layout = f"USING parquet CLUSTERED BY ({key}) INTO {self._n_buckets(version)} BUCKETS"
+        with _external_table(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {version.folder!r}")
+            return self.spark.table(name)
+
+    def _n_buckets(self, version: Version) -> int:
+        return int(files.read_text(self.spark, f"{version.folder}/{BUCKET_COUNT}"))
+
+    def _newest(self, changes: Sequence[DataFrame], n_buckets: int) -> DataFrame:
         # A key has at most one row per change, so no window is longer than `compact_every`.
         numbered = [change.withColumn("_change", F.lit(index)) for index, change in enumerate(changes)]
+        by_bucket = reduce(DataFrame.unionByName, numbered).repartition(n_buckets, *self.key)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_change")))
-        return reduce(DataFrame.unionByName, numbered).withColumn("_age", age).where("_age = 1").drop("_change", "_age")
+        return by_bucket.withColumn("_age", age).where("_age = 1").drop("_change", "_age")
+
 
+def among(keys: DataFrame) -> Column:
+    """A condition that scans can prune by, true at least for the rows whose key is in `keys`."""
+    rows = keys.take(MAX_FILTER_KEYS + 1)
+    if len(rows) > MAX_FILTER_KEYS:
+        return F.lit(True)
+    return reduce(and_, (F.col(name).isin([row[name] for row in rows]) for name in keys.columns))
 
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with `df` and return the stored rows."""
+
+def publish(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Replace the table at `path` with `df` and return the stored rows, in the session `reader` or that of `df`."""
     with Versioned(df.sparkSession, path).new_version() as folder:
         df.write.partitionBy(*partition_by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
 
 
 def publish_model(spark: SparkSession, model: MLWritable, path: str) -> None:
@@ -152,3 +215,17 @@ def publish_model(spark: SparkSession, model: MLWritable, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Transformer:
     """The model last published at `path`."""
     return DefaultParamsReader.loadParamsInstance(Versioned(spark, path).current()[-1].folder, spark)
+
+
+def _since_last_whole(versions: list[Version]) -> list[Version]:
+    return versions[max((index for index, version in enumerate(versions) if version.kind == WHOLE), default=0) :]
+
+
+@contextmanager
+def _external_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for the moment: Spark learns of buckets only from its catalog. Dropping it leaves the files."""
+    name = f"roadgrade_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadgrade.plans.ingestion import accepted_reports, sort_lines
-from roadgrade.sources.csv_files import stream_lines
+from roadgrade.sources.csv_records import describe_lines, stream_text
 from roadgrade.sources.scratch import output_folder
-from roadgrade.streaming.runner import CATCH_UP, Pace, append_to
+from roadgrade.sources.store import Table
+from roadgrade.sources.tables import small_table
+from roadgrade.streaming.runner import CATCH_UP, Pace, run_batches
 
 
 def stream_exports(
     spark: SparkSession, export_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each new export to the typed table and its rejected lines to the quarantine. No file is loaded twice."""
-    lines = sort_lines(stream_lines(spark, export_dir, pace.batch_bytes))
-    path = f"{output_folder(spark, output_dir)}/arrived_reports"
-    return accepted_reports(append_to(lines, path, pace, partition_by=("status",)))
+    text = stream_text(spark, export_dir, pace.batch_bytes)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/arrived_reports")
+
+    def parsed(batch: DataFrame) -> DataFrame:
+        return sort_lines(describe_lines(batch, export_dir))
+
+    run_batches(text, lambda batch, number: table.append(parsed(batch), number), table.path, pace)
+    return accepted_reports(table.read() if table.versions() else parsed(small_table(spark, [], text.schema.toDDL())))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from roadgrade.accidents import DISCARDED, KEY, LABEL, MESSAGE_KEY, MESSAGE_ORDER, is_severe
 from roadgrade.functions.times import parse_time
 from roadgrade.operators.cleaning import content_digest, is_complete, missing_columns, other_columns
-from roadgrade.operators.joins import lookup
 from roadgrade.plans.archive import latest_messages
 from roadgrade.plans.cleaning import fill_weather, learn_fill_values
 from roadgrade.plans.serving import MODEL_FOLDER, SCORED_COLUMNS, saved_model
@@ -103,27 +102,26 @@ def stream_daily_counts(
     """Keep counts of reports per state and day. A revision takes back what the report's earlier version added."""
     folder = output_folder(spark, output_dir)
     counted = KeyedTable(spark, f"{folder}/counted_reports", [KEY])
-    counts = Table(spark, f"{folder}/daily_counts")
+    counts = KeyedTable(spark, f"{folder}/daily_counts", DAY)
     start_date = F.to_date(parse_time(F.col("start_time"))).alias("start_date")
     messages = _feed(spark, data_dir, pace).select(KEY, *MESSAGE_ORDER, "state", start_date, LABEL)
     run_batches(messages, lambda batch, number: _recount(batch, number, counted, counts), counts.path, pace)
-    return counts.read()
+    return counts.read().where("n_reports > 0")
 
 
-def _recount(batch: DataFrame, number: int, counted: KeyedTable, counts: Table) -> None:
-    """Replace the counts of the reports in a batch. The others are scanned, six columns wide, but not recounted.
+def _recount(batch: DataFrame, number: int, counted: KeyedTable, counts: KeyedTable) -> None:
+    """Look up the batch's reports, take back what they had added, and upsert only the days that this changes.
 
     Both tables are read as they were before this batch, so a replay computes the same change.
     """
-    if number == 0:
-        current = checkpoint(latest_messages(batch))
-        entries = _count_entries(current, +1)
-    else:
-        earlier = checkpoint(lookup(counted.read(before=number), batch.select(KEY).distinct(), [KEY], "left_semi"))
-        current = checkpoint(latest_messages(earlier.unionByName(batch)))
-        entries = counts.read(before=number).union(_count_entries(earlier, -1)).union(_count_entries(current, +1))
-    totals = entries.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in DAILY_COUNTS))
-    counts.replace(totals.where("n_reports > 0"), number)
+    current = checkpoint(latest_messages(batch))
+    entries = _count_entries(current, +1)
+    if number > 0:
+        earlier = checkpoint(counted.rows_of(current.select(KEY), before=number))
+        current = checkpoint(latest_messages(earlier.unionByName(current)))
+        entries = _count_entries(earlier, -1).union(_count_entries(current, +1))
+        entries = entries.unionByName(counts.rows_of(entries.select(*DAY).distinct(), before=number))
+    counts.upsert(entries.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in DAILY_COUNTS)), number)
     counted.upsert(current, number)
 
 

@@ -66,7 +66,12 @@ def summarize_into(
 ) -> DataFrame:
     """After every batch, replace a table by the summary of a small streaming aggregate. Return the table's rows."""
     table = Table(aggregate.sparkSession, path)
-    return _store_batches(aggregate, "complete", table, lambda df, number: table.replace(summarize(df), number), pace)
+
+    def replace(batch: DataFrame, number: int) -> None:
+        table.replace(summarize(batch), number)
+        table.expire()
+
+    return _store_batches(aggregate, "complete", table, replace, pace)
 
 
 def _store_batches(

@@ -24,8 +24,13 @@ def test_merges_in_any_order_and_any_number_give_the_same_archive(spark, awkward
     assert spark.read.parquet(Table(spark, f"{output}/archive").versions()[-1].folder).isEmpty()
 
 
-def test_refreshes_follow_a_growing_feed(spark, awkward_dir, tmp_path):
+def test_refreshes_follow_a_growing_feed_and_write_only_what_it_touches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadgrade.plans.archive.COMPACT_EVERY", 3)
     output, first = f"{tmp_path}/output", with_part_of_the_feed(awkward_dir, tmp_path / "first", "message_id = -7")
     half = with_part_of_the_feed(awkward_dir, tmp_path / "half", "message_id % 2 != 0")
     for data_dir in (first, half, awkward_dir, awkward_dir):
         assert_matches_sql(refresh_clean_table(spark, data_dir, output), archive_sql.REFRESHED_CLEAN_REPORTS, data_dir)
+
+    versions = Table(spark, f"{output}/weather_groups").versions()
+    assert [version.kind for version in versions] == ["whole", "change", "change", "whole"]
+    assert spark.read.parquet(versions[1].folder).select("group").distinct().count() == 2

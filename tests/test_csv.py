@@ -5,17 +5,19 @@ from collections import Counter
 
 import pytest
 
-from roadgrade.accidents import RENAMED_HEADERS, REPORT_COLUMNS
+from roadgrade.accidents import HEADERS, RENAMED_HEADERS, REPORT_COLUMNS
 from roadgrade.errors import InputError, MissingColumnsError
-from roadgrade.plans import ingestion
-from roadgrade.sources import csv_files
+from roadgrade.learning import DecisionTree
+from roadgrade.plans import ingestion, serving
+from roadgrade.sources import csv_files, csv_records
 from roadgrade.sources.store import Table
 from roadgrade.streaming.exports import stream_exports
 from roadgrade.streaming.runner import Pace
-from tests.support import query, rows
+from tests.plain_csv import split_records
+from tests.support import physical_plan, query, rows
 
 # All lines in this file are made up for the tests, and many are deliberately corrupt.
-HEADER = "ID,Severity,Start_Time,End_Time,State,Wind_Direction"
+HEADER = ",".join(HEADERS)
 
 
 def record(key, severity="2", start="2020-01-01"):
@@ -71,13 +73,13 @@ def test_random_lines_are_checked_and_read_like_a_plain_parser_does(spark):
 def test_only_the_first_line_of_a_file_is_its_header_however_the_file_is_split(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "300")
     setting("spark.sql.files.openCostInBytes", "1")
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     write(tmp_path / "long +%ü.csv", *(f"line {number}" for number in range(200)), end="\r\n")
     write(tmp_path / "blank.csv", "", "line 1")
     write(tmp_path / "parts" / "1.csv", "first", "carriage\rreturn")
     write(tmp_path / "parts" / "2.csv", "second")
-    lines = csv_files.read_lines(spark, str(tmp_path))
+    lines = csv_records.read_lines(spark, str(tmp_path))
     assert lines.count() == 205
+    assert "Python" not in physical_plan(lines)
     assert rows(lines.where("is_header").drop("is_header")) == [
         ("blank.csv", ""),
         ("long +%ü.csv", "line 0"),
@@ -106,7 +108,7 @@ def test_ingestion_quarantines_lines_and_reports_headers(spark, export_dir, tmp_
         ("a.csv", "bad_shape", "stray or unclosed quote", record('A"4')),
         ("a.csv", "bad_value", "severity is not int", record("A-2", "high")),
     ]
-    assert rows(Table(spark, f"{tmp_path}/output/incomplete_headers").read().select("file_name")) == [("b.csv",)]
+    assert rows(Table(spark, f"{tmp_path}/output/file_problems").read().select("file_name")) == [("b.csv",)]
 
 
 def test_validation_accounts_for_every_line(spark, export_dir):
@@ -125,6 +127,75 @@ def test_strict_validation_stops_on_headers_and_times(spark, export_dir):
         ingestion.validate_exports(spark, str(export_dir), strict=True)
 
 
+def test_empty_hidden_and_reordered_exports_are_reported_and_stop_strict_validation(spark, tmp_path):
+    folder, output = tmp_path / "exports", f"{tmp_path}/output"
+    write(folder / "good" / "part-0.csv", HEADER, record("A-1"))
+    for name in ("empty.csv", "good/part-1.csv", "good/_SUCCESS", ".gone.csv.crc"):
+        write(folder / name)
+    write(folder / "_hidden.csv", HEADER, record("A-2"))
+    write(folder / "swapped.csv", HEADER.replace("Start_Time,End_Time", "End_Time,Start_Time"), record("A-3"))
+    with pytest.raises(InputError, match="_hidden.csv"):
+        ingestion.validate_exports(spark, str(folder), output, strict=True)
+    assert rows(Table(spark, f"{output}/file_problems").read()) == [
+        ("_hidden.csv", csv_records.HIDDEN_FILE),
+        ("empty.csv", csv_records.EMPTY_FILE),
+        ("swapped.csv", "the header misplaces End_Time, Start_Time"),
+    ]
+    assert rows(Table(spark, f"{output}/validation").read().select("file_name", "header_ok", "n_accepted")) == [
+        ("_hidden.csv", False, 0),
+        ("empty.csv", False, 0),
+        ("good", True, 1),
+        ("swapped.csv", True, 1),
+    ]
+
+
+def test_records_are_those_of_a_reader_that_goes_through_each_file_from_its_start(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "150")
+    chance = random.Random(5)
+    contents = {f"{name}.csv": "".join(chance.choices('"a,\n\ré', [3, 3, 3, 4, 1, 1], k=600)) for name in range(4)}
+    contents["long.csv"] = '\n\nh\n"' + "inside\n" * 60 + '",x\nlast'
+    for name, content in contents.items():
+        write(tmp_path / name, "\ufeff" + content + "z", end="")
+    expected = [
+        (name, line, records[0], index == 0)
+        for name, records in ((name, split_records(content + "z")) for name, content in contents.items())
+        for index, line in enumerate(records)
+    ]
+    assert rows(csv_records.read_records(spark, str(tmp_path))) == sorted(expected)
+
+
+def test_mixed_exports_are_merged_by_column_name(spark, tmp_path):
+    folder, output, required = tmp_path / "exports", f"{tmp_path}/output", "Start_Time,End_Time,State,Wind_Direction"
+    header = f'"Description",Severity,Extra,Severity,{required}'
+    write(folder / "a.csv", header, '"two\n""lines""",3,x,y,,,NA,W', "short")
+    write(folder / "b.csv", f"{required},Severity", ",,QV,,1", ",,QV,,one", ',,"QV', end="\r\n")
+    write(folder / "c.csv", "Severity", "2")
+    write(folder / "d.csv")
+    merged = ingestion.merge_exports(spark, str(folder), output)
+    assert rows(merged.select("file_name", "description", "severity", "state")) == [
+        ("a.csv", 'two\n"lines"', 3, None),
+        ("b.csv", None, 1, "QV"),
+    ]
+    quarantined = ingestion.quarantined_lines(Table(spark, f"{output}/reports").read())
+    assert rows(quarantined.select("file_name", "reason")) == [
+        ("a.csv", "not 8 fields"),
+        ("b.csv", "severity is not int"),
+        ("b.csv", "stray or unclosed quote"),
+        ("c.csv", f"the header lacks {required.replace(',', ', ')}"),
+    ]
+    exports = Table(spark, f"{output}/files").read().selectExpr("file_name", "size(absent_columns)", "unknown_columns")
+    assert rows(exports) == [("a.csv", 41, ["Extra"]), ("b.csv", 42, []), ("c.csv", 46, []), ("d.csv", 47, [])]
+
+
+@pytest.mark.parametrize("layout", ["mixed", "inferred"])
+def test_the_whole_run_accepts_quoted_line_breaks(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr("roadgrade.accidents.CONTENDERS", {"tree": DecisionTree(max_depth=1)})
+    lines = (f'"report\n{number}",{number % 2 + 1},QV,{"NS"[number % 2]},2020-01-02,2020-01-01' for number in range(50))
+    write(tmp_path / "a.csv", "Description,Severity,State,Wind_Direction,End_Time,Start_Time", *lines)
+    report = serving.best_model_from_exports(spark, str(tmp_path), layout=layout)
+    assert rows(report.select("n_train", "n_test", "accuracy")) == [(40, 10, 1.0)]
+
+
 def test_arriving_files_are_loaded_once_across_restarts(spark, export_dir, tmp_path):
     def catch_up():
         return rows(stream_exports(spark, str(export_dir), f"{tmp_path}/output", Pace(batch_bytes=1)))
@@ -132,7 +203,7 @@ def test_arriving_files_are_loaded_once_across_restarts(spark, export_dir, tmp_p
     assert len(catch_up()) == 3
     write(export_dir / "c.csv", HEADER, record("A-1"), "broken")
     assert catch_up() == catch_up() == rows(ingestion.ingest_exports(spark, str(export_dir)))
-    assert ingestion.quarantined_lines(spark.read.parquet(f"{tmp_path}/output/arrived_reports")).count() == 4
+    assert ingestion.quarantined_lines(Table(spark, f"{tmp_path}/output/arrived_reports").read()).count() == 4
 
 
 def test_types_are_inferred_past_null_tokens(spark, tmp_path):
@@ -166,3 +237,4 @@ def test_the_header_of_an_export_maps_to_the_report_columns(small_dir):
     header = query("SELECT max(line_text) FROM accident_csv_lines WHERE line_no = 1", small_dir)[0][0].as_py()
     names = (RENAMED_HEADERS.get(name) or csv_files.snake_case(name) for name in header.split(","))
     assert tuple(names) == REPORT_COLUMNS
+    assert header == HEADER

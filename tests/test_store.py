@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadgrade.sources import scratch
 from roadgrade.sources.store import KeyedTable, Table
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def pairs(spark, **values):
@@ -41,6 +42,29 @@ def test_upserts_give_the_same_rows_before_and_after_compaction(spark, tmp_path)
     assert rows(table.read(before=2)) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_reading_changed_rows_does_not_shuffle_the_base(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(spark, f"{tmp_path}/it's a table", ["key"])
+    table.upsert(pairs(spark, a=1, b=1))
+    table.upsert(pairs(spark, b=2))
+    assert re.search(r"ShuffledHashJoin .*LeftAnti.*\n[\s:+-]*FileScan .*Bucketed: true", physical_plan(table.read()))
+
+    one_row = table.rows_of(pairs(spark, a=0).select("key"))
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(one_row)
+    assert rows(one_row) == [("a", 1)]
+    assert not spark.catalog.listTables()
+
+
+def test_a_run_expires_only_its_own_superseded_versions(spark, tmp_path):
+    (tmp_path / "0000000000-whole-earlier").mkdir()
+    (tmp_path / "0000000000-whole-earlier" / "_COMMITTED").touch()
+    table = Table(spark, str(tmp_path))
+    for size in range(1, 5):
+        table.replace(spark.range(size))
+        table.expire()
+    assert [version.number for version in table.versions()] == [0, 3, 4]
+
+
 def test_reading_what_was_never_stored_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, f"{tmp_path}/nothing").read()

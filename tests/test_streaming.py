@@ -10,7 +10,7 @@ import pytest
 from roadgrade.sources.store import Table, load_model
 from roadgrade.sources.tables import read_table
 from roadgrade.streaming import feed, feed_sql, monitors, monitors_sql, runner
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_beats_guessing, assert_matches_sql, rows
 
 FILE_BY_FILE = runner.Pace(batch_bytes=1)
 
@@ -66,6 +66,11 @@ def test_streamed_predictions_equal_those_of_the_saved_model_in_batch(spark, awk
     assert rows(streamed.selectExpr("scorable", "predicted IS NOT NULL").distinct()) == [(False, False), (True, True)]
 
 
+@pytest.mark.slow
+def test_streamed_predictions_beat_guessing(spark, medium_dir):
+    assert_beats_guessing(feed.stream_score_reports(spark, medium_dir).dropna().toPandas())
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, small_dir, tmp_path):
     pace = runner.Pace(interval="1 second")
     with ThreadPoolExecutor(1) as pool:
