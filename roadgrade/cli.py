@@ -11,6 +11,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from roadgrade.plans import (
     ingestion,
     insights,
     profiling,
+    risks,
     sampling,
     serving,
     studies,
@@ -32,11 +34,10 @@ from roadgrade.plans import (
 from roadgrade.session import open_session
 from roadgrade.sources.store import publish
 from roadgrade.streaming import exports, feed, monitors
-from roadgrade.streaming.runner import Pace
 
 PREPARATION = (ingestion, cleaning, archive, sampling, features)
 MODELLING = (training, serving, studies, evaluation)
-REPORTING = (insights, profiling)
+REPORTING = (insights, profiling, risks)
 STREAMING = (exports, feed, monitors)
 
 
@@ -88,6 +89,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def _reader(parameter: inspect.Parameter) -> Callable[[str], Any]:
     """Text options are taken as they are; all others are written as JSON."""
-    if isinstance(parameter.default, Pace):
-        return lambda text: Pace(**json.loads(text))
+    if is_dataclass(parameter.default):
+        return lambda text: replace(parameter.default, **json.loads(text))
     return str if parameter.annotation.startswith("str") else json.loads

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from roadgrade.accidents import ENCODED_CATEGORIES, KEY, LABEL, MEASURES, MESSAG
 from roadgrade.errors import require_columns
 from roadgrade.functions.vectors import feature_names
 from roadgrade.learning import TrainingSet
+from roadgrade.operators import sampling
 from roadgrade.operators.cleaning import nans_to_nulls, other_columns, present
 from roadgrade.operators.encoding import OneHot, flags_to_int, level_dictionary
-from roadgrade.operators.sampling import SPLIT, TEST, TRAIN, sample, split
+from roadgrade.operators.sampling import SPLIT, TEST, TRAIN
 from roadgrade.operators.scaling import RangeScaler
-from roadgrade.plans.cleaning import clean_reports, unify_wind, with_duration
-from roadgrade.sources.scratch import output_folder, spill
+from roadgrade.plans.cleaning import clean_reports, learn_fill_values, unify_wind, with_duration
+from roadgrade.sources.scratch import checkpoint, output_folder, spill
 from roadgrade.sources.store import Versioned, publish
 from roadgrade.sources.tables import read_table, small_table
 
@@ -37,10 +38,12 @@ def learn_encoding(rows: DataFrame, label: str = LABEL) -> OneHot:
     return OneHot.fit(rows, [name for name in present(rows, ENCODED_CATEGORIES) if name != label])
 
 
-def model_rows(reports: DataFrame, label: str = LABEL, keep: Sequence[str] = ()) -> DataFrame:
+def model_rows(
+    reports: DataFrame, label: str = LABEL, keep: Sequence[str] = (), fill_values: DataFrame | None = None
+) -> DataFrame:
     """Clean raw reports and store their `model_columns`, so that the steps after this never clean again."""
     require_columns(reports, [label])
-    return spill(model_columns(clean_reports(reports), [label, *keep]))
+    return spill(model_columns(clean_reports(reports, fill_values), [label, *keep]))
 
 
 def feature_table(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,28 +52,55 @@ def feature_table(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return learn_encoding(rows).transform(rows)
 
 
+@dataclass(frozen=True)
+class Split:
+    """How rows are held out: which share, rounded up, with which seed, and whether each class gives its part."""
+
+    test_share: float = accidents.TEST_SHARE
+    seed: int = accidents.SPLIT_SEED
+    stratify: bool = True
+
+    def apply(self, rows: DataFrame, key: str, label: str, within: Sequence[str] = ()) -> DataFrame:
+        """Add `split`. With a share of 0 all rows are for training."""
+        if self.test_share == 0:
+            return rows.withColumn(SPLIT, F.lit(TRAIN))
+        return sampling.split(rows, key, self.seed, self.test_share, label if self.stratify else None, within)
+
+
+USUAL_SPLIT, NO_TEST_ROWS = Split(), Split(test_share=0)
+
+
 @dataclass(frozen=True)
 class Experiment:
-    """Encoded rows with a `split` column, and the encoding that was learned from the training side alone."""
+    """Encoded rows with a `split` column, the encoding of the training side, and the values that filled the gaps."""
 
     rows: DataFrame
     encoder: OneHot
+    fill_values: DataFrame
     label: str = LABEL
     key: str = KEY
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str = LABEL, key: str = KEY, sample_size: int | None = None) -> Experiment:
-        """Split `model_rows`, or a sample of them, by class and encode both sides alike."""
-        if sample_size is not None:
-            rows = spill(sample(rows, key, sample_size, accidents.SPLIT_SEED))
-        divided = split(rows, key, accidents.SPLIT_SEED, accidents.TEST_SHARE, stratify_by=label)
+    def of(
+        cls, rows: DataFrame, fill_values: DataFrame, label: str = LABEL, key: str = KEY, split: Split = USUAL_SPLIT
+    ) -> Experiment:
+        """Split `model_rows` and encode both sides alike."""
+        divided = split.apply(rows, key, label)
         encoder = learn_encoding(divided.where(F.col(SPLIT) == TRAIN), label)
-        return cls(encoder.transform(divided), encoder, label, key)
+        return cls(encoder.transform(divided), encoder, fill_values, label, key)
 
     @classmethod
-    def on_archive(cls, spark: SparkSession, data_dir: str, label: str = LABEL) -> Experiment:
+    def on_archive(
+        cls, spark: SparkSession, data_dir: str, label: str = LABEL, split: Split = USUAL_SPLIT
+    ) -> Experiment:
         """The experiment on all clean reports of the archive."""
-        return cls.of(model_rows(read_table(spark, data_dir, "accidents"), label), label)
+        reports = read_table(spark, data_dir, "accidents")
+        fill_values = checkpoint(learn_fill_values(reports))
+        return cls.of(model_rows(reports, label, fill_values=fill_values), fill_values, label, split=split)
+
+    def stored(self, path: str) -> Experiment:
+        """Store the training and test tables at `path`, and go on from the stored rows."""
+        return replace(self, rows=_store_features(self.rows, self.encoder, path, partition_by=[SPLIT]))
 
     @property
     def test(self) -> DataFrame:
@@ -89,11 +119,12 @@ def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return _store_features(encoder.transform(rows), encoder, f"{output_folder(spark, output_dir)}/features")
 
 
-def prepare_train_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_train_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Store training and test feature tables that share the encoding of the training rows."""
-    experiment = Experiment.on_archive(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/train_test"
-    stored = _store_features(experiment.rows, experiment.encoder, path, partition_by=[SPLIT])
+    experiment = Experiment.on_archive(spark, data_dir, split=split)
+    stored = experiment.stored(f"{output_folder(spark, output_dir)}/train_test").rows
     return stored.select(KEY, SPLIT, *other_columns(stored, KEY, SPLIT))
 
 

@@ -16,18 +16,18 @@ from roadgrade.learning import Classifier, GridSearch, Learner, TrainingSet
 from roadgrade.learning.classifier import PROBABILITIES
 from roadgrade.learning.concurrency import map_concurrently
 from roadgrade.operators import metrics
-from roadgrade.operators.cleaning import is_complete
+from roadgrade.operators.cleaning import content_digest, is_complete
 from roadgrade.operators.comparison import select_best
 from roadgrade.operators.encoding import INDICATORS, OneHot
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.metrics import PREDICTED
-from roadgrade.operators.ranking import number_rows, with_row_key
-from roadgrade.operators.sampling import share_of
+from roadgrade.operators.ranking import number_rows
+from roadgrade.operators.sampling import sample, share_of
 from roadgrade.operators.stage import Stage
 from roadgrade.plans.archive import latest_messages, with_corrections
 from roadgrade.plans.cleaning import clean_reports, fill_weather, learn_fill_values
-from roadgrade.plans.features import Experiment, learn_encoding, model_columns
-from roadgrade.plans.ingestion import ingest_any_export, ingest_exports
+from roadgrade.plans.features import USUAL_SPLIT, Experiment, Split, learn_encoding, model_columns
+from roadgrade.plans.ingestion import ingest_any_export, ingest_exports, merge_occurring_columns
 from roadgrade.sources.scratch import checkpoint, output_folder, spill
 from roadgrade.sources.store import Versioned, load_model, publish, publish_model
 from roadgrade.sources.tables import read_table
@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 MODEL_FOLDER = "severity_model"
 SCORED_COLUMNS = (LABEL, "scorable", PREDICTED)
 
+# How each layout of exports is loaded.
+LOADERS = {"standard": ingest_exports, "mixed": merge_occurring_columns, "inferred": ingest_any_export}
+
 
 @dataclass(eq=False)
 class SeverityModel(Stage):
@@ -62,10 +65,14 @@ class SeverityModel(Stage):
         encoder = learn_encoding(rows)
         return cls(fill_values, encoder, learner.fit(TrainingSet.of(encoder.transform(rows), LABEL, KEY)))
 
+    def prepare(self, reports: DataFrame) -> DataFrame:
+        """Raw reports as the classifier takes them, with `scorable`."""
+        needed = [*self.encoder.levels, *(name for name in self.classifier.needed_columns if name != INDICATORS)]
+        rows = model_columns(fill_weather(reports, self.fill_values), keep=needed)
+        return self.encoder.transform(rows.withColumn("scorable", is_complete(needed)))
+
     def _transform(self, reports: DataFrame) -> DataFrame:
-        needed = [*self.encoder.levels, *(name for name in self.classifier.inputs if name != INDICATORS)]
-        rows = model_columns(fill_weather(reports, self.fill_values)).withColumn("scorable", is_complete(needed))
-        scored = self.classifier.transform(self.encoder.transform(rows))
+        scored = self.classifier.transform(self.prepare(reports))
         return scored.withColumns({name: F.when(F.col("scorable"), F.col(name)) for name in (PROBABILITIES, PREDICTED)})
 
 
@@ -83,17 +90,21 @@ def best_model_from_exports(
     output_dir: str | None = None,
     sample_size: int | None = None,
     forest_row_cap: int | None = None,
-    infer_types: bool = False,
+    layout: str = "standard",
+    split: Split = USUAL_SPLIT,
 ) -> DataFrame:
     """The whole run: load CSV exports, clean them, train four classifiers, and save the most precise one.
 
     `sample_size` limits the clean reports that are used, and `forest_row_cap` the forest's training rows.
-    With `infer_types` the exports may have other columns than the usual 47.
+    `layout` is `standard` for one report per line with the usual 47 columns, `mixed` for files that each have their
+    own choice and order of them, or `inferred` for any columns. The last two allow line breaks within quotes.
     """
+    if layout not in LOADERS:
+        raise ValueError(f"layout must be one of {', '.join(LOADERS)}")
     folder = output_folder(spark, output_dir)
-    reports = (ingest_any_export if infer_types else ingest_exports)(spark, export_dir, folder)
-    row_caps = {"random_forest": forest_row_cap}
-    return choose_best_model(reports, model_path or f"{folder}/{MODEL_FOLDER}", folder, sample_size, row_caps)
+    reports = LOADERS[layout](spark, export_dir, folder)
+    model_path, row_caps = model_path or f"{folder}/{MODEL_FOLDER}", {"random_forest": forest_row_cap}
+    return choose_best_model(reports, model_path, folder, sample_size, row_caps, accidents.CONTENDERS, split)
 
 
 def choose_best_model(
@@ -103,6 +114,7 @@ def choose_best_model(
     sample_size: int | None = None,
     row_caps: Mapping[str, int | None] | None = None,
     contenders: Mapping[str, Learner] = accidents.CONTENDERS,
+    split: Split = USUAL_SPLIT,
 ) -> DataFrame:
     """Fit all `contenders` on one split of raw reports, store their metrics, and save the winner at `model_path`.
 
@@ -111,16 +123,20 @@ def choose_best_model(
     """
     spark = reports.sparkSession
     fill_values = checkpoint(learn_fill_values(reports))
-    # Exports may repeat a key or leave it out, so the rows get one of their own.
-    rows = with_row_key(model_columns(clean_reports(reports, fill_values)), "row_key").drop(KEY)
-    experiment = Experiment.of(rows, key="row_key", sample_size=sample_size)
+    # Exports may repeat a key or leave it out. Clean rows are distinct, so their content can stand for one.
+    clean = clean_reports(reports.drop(KEY), fill_values)
+    keyed = clean.withColumn(KEY, F.hex(content_digest(clean, clean.columns)))
+    rows = spill(model_columns(keyed))
+    if sample_size is not None:
+        rows = spill(sample(rows, KEY, sample_size, split.seed))
+    experiment = Experiment.of(rows, fill_values, split=split)
     training = experiment.training()
 
     def fit(name: str) -> Classifier:
         learner = contenders[name]
         if isinstance(learner, GridSearch):
             learner = replace(learner, progress_path=f"{folder}/fold_scores")
-        return learner.fit(training.capped((row_caps or {}).get(name), accidents.SPLIT_SEED))
+        return learner.fit(training.capped((row_caps or {}).get(name), split.seed))
 
     models = dict(zip(contenders, map_concurrently(spark, fit, contenders)))
     scores = _held_out_scores(models, {name: model.n_train for name, model in models.items()}, experiment.test)

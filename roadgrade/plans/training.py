@@ -1,6 +1,7 @@
-"""Training and tuning one severity classifier on the archive, with a stratified fifth held out.
+"""Training and tuning one severity classifier on the archive, by default with a stratified fifth held out.
 
-Each job stores its model, its predictions for all clean reports, and its metrics on the held-out ones.
+Each job stores its predictions for all clean reports, its metrics on the held-out ones, and in `model` all that
+`score_with_saved_model` needs to grade raw reports.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from roadgrade import accidents
 from roadgrade.accidents import KEY, LABEL
 from roadgrade.functions.values import is_finite
 from roadgrade.functions.vectors import named_array
-from roadgrade.learning import Classifier, GridSearch, Learner, Logistic, TrainingSet
+from roadgrade.learning import Classifier, GridSearch, Learner, Logistic, SubspaceBagging, TrainingSet
 from roadgrade.learning.concurrency import map_concurrently
-from roadgrade.learning.search import Grid
+from roadgrade.learning.search import LOG_LOSS, Grid, score
 from roadgrade.operators import metrics
 from roadgrade.operators.metrics import PREDICTED
 from roadgrade.operators.sampling import SPLIT, TEST, TRAIN
 from roadgrade.operators.scaling import RangeScaler
-from roadgrade.plans.features import Experiment
+from roadgrade.plans.features import NO_TEST_ROWS, USUAL_SPLIT, Experiment, Split
+from roadgrade.plans.serving import SeverityModel
 from roadgrade.sources.scratch import output_folder
 from roadgrade.sources.store import Table, publish, publish_model
 from roadgrade.sources.tables import read_table, small_table
@@ -59,49 +61,65 @@ def report_metrics(scored: DataFrame, folder: str, label: str = LABEL, by: Seque
     return overall
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_logistic_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Fit multinomial logistic regression on min-max scaled features."""
-    return _run(spark, data_dir, output_dir, accidents.LOGISTIC)
+    return _run(spark, data_dir, output_dir, split, accidents.LOGISTIC)
 
 
-def train_bagged_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_bagged_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Fit ten trees, each on its own bootstrap sample of the training rows."""
-    return _run(spark, data_dir, output_dir, accidents.BAGGED_TREES)
+    return _run(spark, data_dir, output_dir, split, accidents.BAGGED_TREES)
 
 
-def tune_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_decision_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Cross-validate 150 trees, refit the best, and give its settings beside its predictions."""
-    return _run(spark, data_dir, output_dir, accidents.TREE_SEARCH)
+    return _run(spark, data_dir, output_dir, split, accidents.TREE_SEARCH)
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_cap: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_cap: int | None = None,
+    split: Split = USUAL_SPLIT,
 ) -> DataFrame:
     """Cross-validate eight forests, on at most `row_cap` training rows if that is set, and refit the best."""
-    return _run(spark, data_dir, output_dir, accidents.FOREST_SEARCH, row_cap)
+    return _run(spark, data_dir, output_dir, split, accidents.FOREST_SEARCH, row_cap)
 
 
-def logistic_with_saved_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def logistic_with_saved_scaler(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Fit logistic regression on features rescaled by the caller's ranges instead of learned ones."""
-    experiment = Experiment.on_archive(spark, data_dir)
+    experiment = Experiment.on_archive(spark, data_dir, split=split)
     training = experiment.training()
     scaler = RangeScaler.from_table(read_table(spark, data_dir, "scaler_ranges"), training.feature_names)
     model = replace(accidents.LOGISTIC, scaler=scaler).fit(training)
     return _deliver(model, experiment, output_folder(spark, output_dir))
 
 
-def class_weighted_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def class_weighted_logistic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Fit logistic regression with every class weighted equally, so that the rare severities are found."""
-    experiment = Experiment.on_archive(spark, data_dir)
+    experiment = Experiment.on_archive(spark, data_dir, split=split)
     training = experiment.training()
     model = replace(accidents.LOGISTIC, class_weight="balanced").fit(training)
     predictions = _deliver(model, experiment, output_folder(spark, output_dir))
     return predictions.withColumn("class_weight", F.when(F.col(SPLIT) == TRAIN, training.row_weight("balanced")))
 
 
-def severe_accident_probability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def severe_accident_probability(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = USUAL_SPLIT
+) -> DataFrame:
     """Fit binary logistic regression and give each report its probability of being severe."""
-    by_severity = Experiment.on_archive(spark, data_dir)
+    by_severity = Experiment.on_archive(spark, data_dir, split=split)
     rows = by_severity.rows.withColumn("is_severe", accidents.is_severe()).drop(LABEL)
     experiment = replace(by_severity, rows=rows, label="is_severe")
     model = accidents.LOGISTIC.fit(experiment.training())
@@ -141,6 +159,7 @@ def tune_with_caller_options(
     folds: int = 3,
     scoring: str = "weighted_f1",
     scaler_table: str | None = None,
+    split: Split = USUAL_SPLIT,
 ) -> DataFrame:
     """Tune the kinds of model named in `grids` to predict any `label` column, and list all candidates.
 
@@ -149,7 +168,7 @@ def tune_with_caller_options(
     """
     folder = output_folder(spark, output_dir)
     learners = {name: replace(LEARNERS[name], **(options or {}).get(name, {})) for name in grids}
-    experiment = Experiment.on_archive(spark, data_dir, label)
+    experiment = Experiment.on_archive(spark, data_dir, label, split)
     training = experiment.training().with_folds(folds, accidents.MODEL_SEED).shared()
 
     def tune(name: str) -> DataFrame:
@@ -160,16 +179,64 @@ def tune_with_caller_options(
         search = GridSearch(learner, grids[name], TrainingSet.FOLD, scoring, progress_path=f"{own_folder}/fold_scores")
         ranking = search.rank(search.score_folds(training))
         model = search.refit(training, ranking)
-        publish_model(spark, model, f"{own_folder}/model")
-        held_out = report_metrics(model.transform(experiment.test), own_folder, label).first()
+        _save(model, experiment, own_folder)
+        report_metrics(model.transform(experiment.test), own_folder, label)
+        held_out = score(model, experiment.test, label, scoring)
         described = ((name, position, json.dumps(each)) for position, each in enumerate(search.candidates(), start=1))
         grid = small_table(spark, described, "model_name string, grid_position int, settings string")
-        test_score = F.when(F.col("is_best"), held_out[scoring]).cast("double").alias("test_score")
+        test_score = F.when(F.col("is_best"), held_out).cast("double").alias("test_score")
         return grid.join(ranking, "grid_position").select(*grid.columns, "n_folds", "mean_score", "is_best", test_score)
 
     return publish(reduce(DataFrame.unionByName, map_concurrently(spark, tune, grids)), f"{folder}/candidates")
 
 
+def tune_logistic_penalty(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, c_values: Sequence[float] = (0.1, 1, 10, 100)
+) -> DataFrame:
+    """Cross-validate the logistic penalty by log-loss, macro F1 and macro precision, and save the log-loss winner.
+
+    All clean reports take part, in five unshuffled folds. A greater `c_value` is a weaker penalty.
+    """
+    folder, experiment = output_folder(spark, output_dir), Experiment.on_archive(spark, data_dir, split=NO_TEST_ROWS)
+    training = experiment.training().with_folds(accidents.N_FOLDS).shared()
+    learner, grid = replace(accidents.LOGISTIC, tol=accidents.TIGHT_TOLERANCE), {"C": sorted(map(float, c_values))}
+    search = GridSearch(learner, grid, TrainingSet.FOLD, LOG_LOSS, also=("macro_f1", "macro_precision"))
+    scores = replace(search, progress_path=f"{folder}/fold_scores").score_folds(training)
+    _save(search.refit(training, search.rank(scores)), experiment, folder)
+
+    def ranked_by(metric: str, column: str) -> DataFrame:
+        ranking = replace(search, scoring=metric).rank(scores.withColumn("score", F.col(column)))
+        c_value = F.element_at(F.lit(grid["C"]), F.col("grid_position"))
+        return ranking.select(c_value.alias("c_value"), F.lit(metric).alias("metric"), "mean_score", "is_best")
+
+    rankings = [ranked_by(LOG_LOSS, "score"), *(ranked_by(name, name) for name in search.also)]
+    return publish(reduce(DataFrame.union, rankings), f"{folder}/candidates")
+
+
+def bagging_out_of_bag(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree_options: Mapping[str, Any] | None = None,
+    n_trees: int = 10,
+    row_share: float = 1.0,
+    feature_share: float = 0.75,
+) -> DataFrame:
+    """Bag trees that each see their own features, and judge every report by the trees that did not draw it.
+
+    No report is held out. The stored metrics are those of `oob_predicted`.
+    """
+    folder, experiment = output_folder(spark, output_dir), Experiment.on_archive(spark, data_dir, split=NO_TEST_ROWS)
+    tree = replace(accidents.TREE, **(tree_options or {}))
+    learner = SubspaceBagging(tree, n_trees, row_share, feature_share, accidents.MODEL_SEED)
+    model = learner.fit(experiment.training())
+    _save(model, experiment, folder)
+    scored = learner.out_of_bag(model, model.transform(experiment.rows), KEY)
+    predictions = publish(scored.select(KEY, LABEL, "n_trees_out", PREDICTED, "oob_predicted"), f"{folder}/predictions")
+    report_metrics(predictions.withColumn(PREDICTED, F.col("oob_predicted")), folder)
+    return predictions
+
+
 def logistic_on_vectors(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
     """Fit the same scaling and logistic model on labelled embeddings, and give each its label's probability."""
     all_finite = F.forall("embedding", lambda value: is_finite(value).eqNullSafe(True))
@@ -183,18 +250,28 @@ def logistic_on_vectors(spark: SparkSession, data_dir: str, width: int = 64) ->
 
 
 def _run(
-    spark: SparkSession, data_dir: str, output_dir: str | None, learner: Learner, row_cap: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    split: Split,
+    learner: Learner,
+    row_cap: int | None = None,
 ) -> DataFrame:
-    folder, experiment = output_folder(spark, output_dir), Experiment.on_archive(spark, data_dir)
-    training = experiment.training().capped(row_cap, accidents.SPLIT_SEED)
+    folder, experiment = output_folder(spark, output_dir), Experiment.on_archive(spark, data_dir, split=split)
+    training = experiment.training().capped(row_cap, split.seed)
     if not isinstance(learner, GridSearch):
         return _deliver(learner.fit(training), experiment, folder)
     model = replace(learner, progress_path=f"{folder}/fold_scores").fit(training)
     return _deliver(model, experiment, folder, *(F.lit(model.settings[name]).alias(name) for name in learner.grid))
 
 
+def _save(model: Classifier, experiment: Experiment, folder: str) -> None:
+    whole = SeverityModel(experiment.fill_values, experiment.encoder, model)
+    publish_model(experiment.rows.sparkSession, whole, f"{folder}/model")
+
+
 def _deliver(model: Classifier, experiment: Experiment, folder: str, *extra_columns: Column) -> DataFrame:
-    publish_model(experiment.rows.sparkSession, model, f"{folder}/model")
+    _save(model, experiment, folder)
     scored = model.transform(experiment.rows).select(KEY, SPLIT, experiment.label, PREDICTED, *extra_columns)
     predictions = publish(scored, f"{folder}/predictions")
     report_metrics(predictions.where(F.col(SPLIT) == TEST), folder, experiment.label)

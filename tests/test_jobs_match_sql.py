@@ -15,6 +15,8 @@ from roadgrade.plans import (
     insights_sql,
     profiling,
     profiling_sql,
+    risks,
+    risks_sql,
     sampling,
     sampling_sql,
 )
@@ -50,6 +52,10 @@ STATEMENTS = {
     evaluation.rank_grid_candidates: evaluation_sql.CANDIDATE_RANKING,
     evaluation.best_candidate_by_metric: evaluation_sql.WINNERS_BY_METRIC,
     evaluation.hyperparameter_effects: evaluation_sql.PARAMETER_EFFECTS,
+    risks.severity_calibration: risks_sql.CALIBRATION_BINS,
+    risks.probability_metrics_report: risks_sql.PROBABILITY_METRICS,
+    risks.severe_alert_thresholds: risks_sql.ALERT_THRESHOLDS,
+    risks.feed_grading_delay: risks_sql.GRADING_DELAYS,
     insights.state_severity_summary: insights_sql.STATE_SEVERITIES,
     insights.weather_severity: insights_sql.WEATHER_SEVERITIES,
     insights.road_feature_severity: insights_sql.ROAD_FEATURE_RISKS,

@@ -3,13 +3,14 @@
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roadgrade import accidents
-from roadgrade.learning import DecisionTree, Logistic
+from roadgrade.learning import DecisionTree, Logistic, inspection
 from roadgrade.operators.metrics import evaluate
 from roadgrade.operators.statistics import best_thresholds
 from roadgrade.plans import serving, studies, training
@@ -19,6 +20,7 @@ from roadgrade.plans.features import Experiment
 from roadgrade.plans.features_sql import FEATURES
 from roadgrade.plans.sampling_sql import STRATIFIED_FOLDS
 from roadgrade.plans.serving_sql import SCORABLE_REPORTS
+from roadgrade.plans.training import LEARNERS
 from roadgrade.sources.store import Table, Versioned, load_model, publish_model
 from roadgrade.sources.tables import read_table
 from tests.support import (
@@ -28,10 +30,13 @@ from tests.support import (
     assert_stratified,
     query,
     rows,
+    training_quotas,
 )
 
 pytestmark = pytest.mark.slow
 
+SEARCHES = {training.tune_decision_tree: accidents.TREE_SEARCH, training.tune_random_forest: accidents.FOREST_SEARCH}
+
 
 @pytest.fixture(scope="module")
 def clean(medium_dir):
@@ -67,10 +72,67 @@ def test_a_trained_model_beats_guessing_and_is_stored_with_its_metrics(spark, me
     assert_beats_guessing(test)
     accuracy = (test.predicted == test.severity).mean()
     assert stored(spark, tmp_path, "metrics").first().accuracy == pytest.approx(accuracy)
-    model = load_model(spark, f"{tmp_path}/model")
+    model = load_model(spark, f"{tmp_path}/model").classifier
     assert model.n_train == len(clean) - len(test)
-    for name in predictions.columns[4:]:
-        assert set(predictions[name]) == {model.settings[name]}
+    if search := SEARCHES.get(job):
+        scores = spark.read.parquet(f"{tmp_path}/fold_scores/*/*").toPandas()
+        best = search.candidates()[scores.groupby("grid_position").score.mean().round(12).idxmax() - 1]
+        for name, value in best.items():
+            assert set(predictions[name]) == {model.settings[name]} == {value}
+    graded = serving.score_with_saved_model(spark, medium_dir, model_path=f"{tmp_path}/model")
+    assert_beats_guessing(graded.dropna().toPandas())
+
+
+def test_the_caller_chooses_test_share_seed_and_stratification(spark, small_dir, tmp_path):
+    table = studies.compare_models_across_splits(spark, small_dir, str(tmp_path)).toPandas()
+    severities = query(CLEAN_REPORTS, small_dir)["severity"].to_pylist()
+    contests, n_rows = [own for _, own in table.groupby("split_no")], len(severities)
+    assert list(map(len, contests)) == [-(-n_rows * tenths // 10) for tenths in (2, 2, 3, 2)]
+    assert len({frozenset(own.accident_id) for own in contests}) == 4
+    assert Counter(contests[1].severity) == Counter(severities) - training_quotas(severities)
+    for own in contests:
+        shares = own.severity.value_counts(normalize=True)
+        precision = {name: ((own[name] == own.severity).groupby(own[name]).mean() * shares).sum() for name in LEARNERS}
+        assert set(own.best_model) == {max(precision, key=precision.get)}
+    assert stored(spark, tmp_path, "metrics").count() == 16
+
+
+def test_the_penalty_with_the_least_log_loss_is_saved(spark, small_dir, tmp_path):
+    table = training.tune_logistic_penalty(spark, small_dir, str(tmp_path), c_values=(0.1, 1e-4))
+    assert rows(table.where("is_best").select("metric", "c_value")) == [
+        (metric, 0.1) for metric in ("log_loss", "macro_f1", "macro_precision")
+    ]
+    # With so strong a penalty the model only knows the class shares, whose log-loss is their entropy.
+    shares = query(CLEAN_REPORTS, small_dir).to_pandas().severity.value_counts(normalize=True)
+    blind = table.where("metric = 'log_loss' AND NOT is_best").first().mean_score
+    assert blind == pytest.approx(-(shares * np.log(shares)).sum(), rel=0.01)
+    assert np.abs(np.array(load_model(spark, f"{tmp_path}/model").classifier.weights)[:, :-1]).max() > 0.1
+
+
+def test_out_of_bag_predictions_are_honest(spark, medium_dir, tmp_path):
+    table = training.bagging_out_of_bag(spark, medium_dir, str(tmp_path)).toPandas()
+    assert 3.5 < table.n_trees_out.mean() < 3.9
+    assert table.oob_predicted.isna().equals(table.n_trees_out == 0)
+    judged = table.dropna()
+    accuracy = (judged.oob_predicted == judged.severity).mean()
+    assert accuracy < (judged.predicted == judged.severity).mean()
+    assert_beats_guessing(judged.assign(predicted=judged.oob_predicted))
+    assert stored(spark, tmp_path, "metrics").first().accuracy == pytest.approx(accuracy)
+
+
+def test_a_saved_tree_is_explained_from_its_files_and_the_feed_alone(spark, small_dir, tmp_path):
+    model = serving.SeverityModel.fit(DecisionTree(max_depth=3), read_table(spark, small_dir, "accidents"))
+    publish_model(spark, model, f"{tmp_path}/model")
+    pq.write_table(query("FROM accident_feed", small_dir), tmp_path / "accident_feed.parquet")
+    explained = studies.explain_saved_model(spark, str(tmp_path), f"{tmp_path}/model")
+    before_saving = inspection.impurity_importances(spark, model.classifier)
+    assert rows(explained.select(*before_saving.columns)) == rows(before_saving)
+
+    table = explained.toPandas()
+    n_scorable = query(SCORABLE_REPORTS, small_dir).to_pandas().scorable.sum()
+    assert set(table.n_scorable) == {table.n_tested.max()} == {n_scorable}
+    assert table.n_splits.sum() == model.classifier.nodes.splits.sum()
+    assert not table[table.n_splits == 0][["importance", "n_tested"]].to_numpy().any()
 
 
 def test_held_out_labels_do_not_reach_the_fit(spark, small_dir):
@@ -103,6 +165,7 @@ def test_a_search_in_sittings_scores_every_candidate_and_is_never_redone(spark,
     table = ranking.toPandas().sort_values(list(accidents.TREE_GRID), ignore_index=True)
     assert list(table.grid_position) == list(range(1, 151))
     assert set(table.n_folds) == {5}
+    assert table.mean_score.max() >= 1 / 4 + 0.1
     assert list(table.index[table.is_best]) == [table.mean_score.idxmax()]
     unconstrained = table[table.min_samples_split <= 2 * table.min_samples_leaf]
     assert set(unconstrained.groupby(["max_depth", "min_samples_leaf"]).mean_score.nunique()) == {1}
@@ -129,8 +192,8 @@ def test_a_caller_chooses_label_grids_folds_scoring_scaler_and_options(spark, sm
         ("{}", 2, True),
     ]
     assert candidates.where("model_name = 'decision_tree' AND is_best").first().test_score > 0.9
-    tree = load_model(spark, f"{tmp_path}/decision_tree/model")
-    logistic = load_model(spark, f"{tmp_path}/logistic_regression/model")
+    tree = load_model(spark, f"{tmp_path}/decision_tree/model").classifier
+    logistic = load_model(spark, f"{tmp_path}/logistic_regression/model").classifier
     assert (tree.classes, tree.settings["criterion"]) == (["Day", "Night"], "entropy")
     assert not any(name.startswith("civil_twilight") for name in tree.feature_names)
     assert len(logistic.scaler.ranges) == len(query("FROM scaler_ranges", small_dir))
@@ -157,7 +220,11 @@ def test_scrambling_the_most_telling_feature_hurts_both_models(spark, medium_dir
 
 def test_published_rules_describe_the_clean_reports(spark, medium_dir, clean):
     features = pd.get_dummies(clean, columns=list(accidents.ENCODED_CATEGORIES))
-    assert_rules_hold(studies.decision_tree_rules(spark, medium_dir), features, "severity", depth=13, leaf=10, split=45)
+    rules = studies.decision_tree_rules(spark, medium_dir)
+    assert_rules_hold(rules, features, "severity", depth=13, leaf=10, split=45)
+    # A leaf's commonest class has at least the share 1 - gini, so this bounds the accuracy from below.
+    purity = rules.where("feature IS NULL").agg(F.expr("sum(n_rows * (1 - gini)) / sum(n_rows)")).first()[0]
+    assert purity >= clean.severity.value_counts(normalize=True).max() + 0.05
 
 
 def test_out_of_fold_predictions_use_unshuffled_folds(spark, medium_dir, tmp_path):
@@ -185,7 +252,10 @@ def test_every_state_is_split_and_modelled_on_its_own(spark, awkward_dir, tmp_pa
         seen = own.severity[own.split == "train"]
         assert set(own.predicted.dropna()) <= set(seen if len(seen) >= 45 else seen.mode()[:1])
         assert own.predicted.isna().any() == seen.empty
-    assert load_model(spark, f"{tmp_path}/model").groups == sorted(set(predictions.state[predictions.split == "train"]))
+    model = load_model(spark, f"{tmp_path}/model")
+    assert model.classifier.groups == sorted(set(predictions.state[predictions.split == "train"]))
+    graded = model.transform(read_table(spark, awkward_dir, "accidents")).select("accident_id", "predicted").toPandas()
+    assert len(predictions.merge(graded)) == len(predictions)
     assert stored(spark, tmp_path, "metrics").count() == predictions.state.nunique()
 
 
@@ -222,6 +292,13 @@ def test_the_saved_model_is_replaced_by_a_better_one_but_not_by_an_equal_one(spa
         assert len(Versioned(spark, str(tmp_path)).versions()) == 2
 
 
+def test_without_a_saved_model_one_of_the_archive_is_the_incumbent(spark, medium_dir, clean):
+    report = serving.retrain_and_replace_model(spark, medium_dir).toPandas().set_index("model_role").sort_index()
+    assert report.n_train["current"] == len(clean) < report.n_train["retrained"]
+    assert list(report.index[report.is_saved]) == [report.weighted_precision.idxmax()]
+    assert report.accuracy.min() > clean.severity.value_counts(normalize=True).max()
+
+
 def test_the_most_precise_contender_is_saved_ready_for_raw_reports(spark, medium_dir, tmp_path):
     reports = read_table(spark, medium_dir, "accidents").withColumn("accident_id", F.expr("nullif(side, 'L')"))
     contenders = {"guess": DecisionTree(max_depth=0), "first": Logistic(), "same": Logistic()}
