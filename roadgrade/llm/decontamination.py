@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgrade.functions.values import let
 from roadgrade.llm import text
 from roadgrade.llm.batches import as_lists, map_texts
 from roadgrade.llm.findings import document_key, with_texts, without
@@ -80,7 +81,7 @@ def _windows(benchmark: DataFrame, window_words: int | None) -> DataFrame:
         length = F.least(F.size(words), F.lit(window_words))
         return F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda at: F.slice(words, at, length))
 
-    windows = benchmark.select("item_id", F.explode(text.let(text.words("text"), cut)).alias("words"))
+    windows = benchmark.select("item_id", F.explode(let(text.words("text"), cut)).alias("words"))
     return windows.where("size(words) > 0").withColumn("window", F.unhex(F.md5(F.array_join("words", " "))))
 
 
@@ -125,7 +126,7 @@ def _verify(candidates: DataFrame, docs: DataFrame) -> DataFrame:
 
     place = F.struct("window", "start", "words", "size", "spare")
     by_document = candidates.groupBy("key").agg(F.collect_set(place).alias("places"))
-    stretches = with_texts(by_document, docs).select("key", F.inline(text.let(text.words("text"), cut_out)))
+    stretches = with_texts(by_document, docs).select("key", F.inline(let(text.words("text"), cut_out)))
     counted = stretches.selectExpr("*", "size(words) - size + 1 AS n_shingles").selectExpr(
         "*", "size(filter(sequence(1, n_shingles), i -> slice(found, i, size) != slice(words, i, size))) AS n_lacking"
     )

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadgrade.functions.values import let
 from roadgrade.llm import text
 from roadgrade.llm.findings import keyed_texts, with_texts
 from roadgrade.llm.license_templates import TEMPLATES, Template
@@ -94,7 +95,7 @@ def _verify(spans: DataFrame, docs: DataFrame, wordings: DataFrame) -> DataFrame
         return F.coalesce(F.get("letters", F.array_position("words", word).cast("int") - 1), F.lit("?"))
 
     by_document = spans.groupBy("key").agg(F.collect_list(F.struct("template", "start", "end")).alias("spans"))
-    found = with_texts(by_document, docs).select("key", F.inline(text.let(text.words("text"), cut_out)))
+    found = with_texts(by_document, docs).select("key", F.inline(let(text.words("text"), cut_out)))
     edits = F.levenshtein(F.array_join(F.transform("found", letter), ""), F.array_join("letters", ""))
     matches = lookup(found, wordings, ["template"], "inner").withColumn("edits", edits).where("edits <= max_edits")
     return matches.selectExpr(

@@ -17,8 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgrade.functions.values import let
 from roadgrade.llm.findings import annotate, keyed_texts, unused_name, with_texts
-from roadgrade.llm.text import let
 from roadgrade.llm.trigrams import ANYTHING, Query, trigram_query
 from roadgrade.operators.joins import lookup
 from roadgrade.sources.tables import small_table

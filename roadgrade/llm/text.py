@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +29,3 @@ def words(name: str) -> Column:
 def word_count(name: str) -> Column:
     """The number of `words`."""
     return F.regexp_count(or_empty(name), F.lit(WORD)).cast("long")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where `body` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]

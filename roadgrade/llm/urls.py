@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadgrade.functions.values import let
 from roadgrade.llm.findings import unused_name
-from roadgrade.llm.text import ascii_lower, let, or_empty
+from roadgrade.llm.text import ascii_lower, or_empty
 from roadgrade.operators.joins import lookup
 from roadgrade.sources.scratch import checkpoint
 
