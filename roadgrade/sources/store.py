@@ -7,6 +7,7 @@ in use is renamed or deleted, which object stores cannot do atomically. One job
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,7 +24,7 @@ from roadgrade.functions.values import quoted
 from roadgrade.sources import files
 from roadgrade.sources.scratch import checkpoint
 
-MARKER, BUCKET_COUNT = "_COMMITTED", "_BUCKETS"
+MARKER, LAYOUT = "_COMMITTED", "_LAYOUT"
 WHOLE, CHANGE = "whole", "change"
 COMPACT_EVERY = 32
 
@@ -152,14 +153,14 @@ class KeyedTable(Table):
         elif len(stored) < self.compact_every:
             self.append(df, stored[-1].number + 1 if number is None else number)
         else:
-            self._write_buckets(self._merge(stored, df), self._n_buckets(stored[0]), number)
+            self._write_buckets(self._merge(stored, df), self._layout(stored[0])[1], number)
             self.expire()
 
     def _merge(self, versions: Sequence[Version], *unwritten: DataFrame) -> DataFrame:
         base, changes = self._scan_buckets(versions[0]), [*(self._scan([each]) for each in versions[1:]), *unwritten]
         if not changes:
             return base
-        changed = self._newest(changes, self._n_buckets(versions[0]))
+        changed = self._newest(changes, self._layout(versions[0])[1])
         changed = checkpoint(changed) if unwritten else changed
         unchanged = base.join(changed.select(*self.key).hint("shuffle_hash"), list(self.key), "left_anti")
         return changed.unionByName(unchanged)
@@ -169,17 +170,18 @@ class KeyedTable(Table):
             with self.new_version(WHOLE, number) as folder, _external_table(df.sparkSession) as name:
                 writer = df.write.bucketBy(n_buckets, *self.key).sortBy(*self.key)
                 writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, folder))
-                files.write_text(self.spark, f"{folder}/{BUCKET_COUNT}", str(n_buckets))
+                files.write_text(self.spark, f"{folder}/{LAYOUT}", json.dumps([df.schema.toDDL(), n_buckets]))
 
     def _scan_buckets(self, version: Version) -> DataFrame:
-        columns, key = self._scan([version]).schema.toDDL(), ", ".join(map(quoted, self.key))
-        layout = f"USING parquet CLUSTERED BY ({key}) INTO {self._n_buckets(version)} BUCKETS"
+        columns, n_buckets = self._layout(version)
+        layout = f"USING parquet CLUSTERED BY ({', '.join(map(quoted, self.key))}) INTO {n_buckets} BUCKETS"
         with _external_table(self.spark) as name:
             self.spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {version.folder!r}")
             return self.spark.table(name)
 
-    def _n_buckets(self, version: Version) -> int:
-        return int(files.read_text(self.spark, f"{version.folder}/{BUCKET_COUNT}"))
+    def _layout(self, version: Version) -> tuple[str, int]:
+        """The columns and the number of buckets, which the files do not tell if there are no rows."""
+        return tuple(json.loads(files.read_text(self.spark, f"{version.folder}/{LAYOUT}")))
 
     def _newest(self, changes: Sequence[DataFrame], n_buckets: int) -> DataFrame:
         # A key has at most one row per change, so no window is longer than `compact_every`.
