@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType
 
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint_summary
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     if not on:
         return _attach_only_row(rows, table, how)
-    table = checkpoint(table)
+    table = checkpoint_summary(table)
     if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(table), on, how)
     if rows.isStreaming:

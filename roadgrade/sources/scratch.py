@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadgrade.sources import files
 
 SETTING = "spark.checkpoint.dir"
+PARTITIONS_PER_FILE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_summary(df: DataFrame) -> DataFrame:
+    """`checkpoint` narrow, aggregated rows in about a file per core. Many tiny files would cost more than the rows."""
+    spark = df.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(df.coalesce(max(spark.sparkContext.defaultParallelism, n_partitions // PARTITIONS_PER_FILE)))
+
+
 def spill(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into Parquet. Suits wide rows of which later steps read only a few columns."""
     folder = temporary_folder(df.sparkSession, "spill")
