@@ -25,7 +25,7 @@ from roadgrade.llm import text
 from roadgrade.llm.batches import as_lists, map_texts
 from roadgrade.llm.findings import document_key, with_texts, without
 from roadgrade.operators.joins import lookup
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint, checkpoint_summary
 
 # `text.words` on UTF-8: bytes of words go to lower case and all others become spaces.
 WORD_BYTES = bytes(byte if re.match(text.WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
@@ -48,13 +48,14 @@ def find_benchmark_passages(
     """
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
-    item_windows = checkpoint(_windows(benchmark, window_words))
-    windows = checkpoint(_measured(item_windows.drop("item_id").distinct(), shingle_words, min_containment))
+    item_windows = checkpoint_summary(_windows(benchmark, window_words))
+    windows = checkpoint_summary(_measured(item_windows.drop("item_id").distinct(), shingle_words, min_containment))
     sizes = sorted(row.size for row in windows.select("size").distinct().collect()) or [shingle_words]
 
     members = _shingles(windows.withColumn("text", F.array_join("words", " ")), sizes, "window", "size", "spare")
     members = members.where((F.lit(sizes)[F.col("lane")] == F.col("size")) & F.expr("position + size <= n_words"))
-    members = checkpoint(members.selectExpr("shingle", "window", "spare", "position AS offset", "n_words AS length"))
+    members = members.selectExpr("shingle", "window", "spare", "position AS offset", "n_words AS length")
+    members = checkpoint_summary(members)
     corpus = _shingles(docs.select(document_key().alias("key"), "text"), sizes, "key").drop("lane")
     postings = checkpoint(lookup(corpus, members.select("shingle").distinct(), ["shingle"], "left_semi"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrade.llm.text import or_empty
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint_summary
 
 # The filter is a table of at most this many rows of two longs.
 MAX_FILTER_SLOTS = 2**22
@@ -37,14 +37,14 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
     """Add `text` to findings that have one row per `key`. A repeated document repeats its row."""
-    findings = checkpoint(findings)
+    findings = checkpoint_summary(findings)
     suspects, _ = _sift(keyed_texts(docs), F.col("key"), findings)
     return suspects.join(findings, "key")
 
 
 def annotate(docs: DataFrame, findings: DataFrame, name: str, otherwise: Column) -> DataFrame:
     """Add column `name` of findings that have one row per `key`. Other documents get `otherwise`."""
-    findings = checkpoint(findings)
+    findings = checkpoint_summary(findings)
     suspects, cleared = _sift(docs.drop(name), document_key(), findings)
     key = unused_name(docs, "key")
     joined = suspects.join(findings.select(F.col("key").alias(key), name), document_key() == F.col(key), "left")
@@ -53,7 +53,7 @@ def annotate(docs: DataFrame, findings: DataFrame, name: str, otherwise: Column)
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose key is not in the `key` column of `rejected`."""
-    rejected = checkpoint(rejected.select("key"))
+    rejected = checkpoint_summary(rejected.select("key"))
     suspects, cleared = _sift(docs, document_key(), rejected)
     key = unused_name(docs, "key")
     return cleared.union(suspects.join(rejected.toDF(key), document_key() == F.col(key), "left_anti"))

@@ -26,7 +26,7 @@ from roadgrade.llm.batches import as_lists, as_structs, balanced_runs, bounds, c
 from roadgrade.llm.findings import unused_name
 from roadgrade.llm.text import or_empty
 from roadgrade.operators.joins import lookup
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint_summary
 
 # Character classes: first those that are lists of characters, then those of Unicode categories, then all the rest.
 LISTED_CLASSES = {"space": " \t\n\x0b\x0c\r", "symbol": "#*$%&|<>", "emphasis": "!?"}
@@ -256,7 +256,7 @@ def _count_short_words(
 def _common_words(counts: DataFrame, n_common_words: int) -> DataFrame:
     panels = range(N_PANELS)
     sums = F.array(*(F.sum(F.col("counts")[panel]) for panel in panels))
-    per_word = checkpoint(counts.groupBy("lang", "word").agg(sums.alias("counts")))
+    per_word = checkpoint_summary(counts.groupBy("lang", "word").agg(sums.alias("counts")))
     with_totals = lookup(per_word.where("word != ''"), per_word.groupBy("lang").agg(sums.alias("totals")), ["lang"])
     shares = F.array_compact(F.zip_with("counts", "totals", F.try_divide))
     ordered = with_totals.withColumn("shares", F.sort_array(shares))

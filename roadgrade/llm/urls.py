@@ -20,7 +20,7 @@ from roadgrade.functions.values import let
 from roadgrade.llm.findings import unused_name
 from roadgrade.llm.text import ascii_lower, or_empty
 from roadgrade.operators.joins import lookup
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint_summary
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -54,12 +54,13 @@ class UrlModel:
     @classmethod
     def fit(cls, examples: DataFrame, order: int = 4) -> UrlModel:
         """Learn from all distinct rows of `url` and `rejected`. With no held-out URL every probability is one half."""
-        examples = checkpoint(examples.select(or_empty("url").alias("url"), "rejected").dropna().distinct())
+        examples = checkpoint_summary(examples.select(or_empty("url").alias("url"), "rejected").dropna().distinct())
         is_held_out = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT_STEP)) == 0
         grams = _grams(examples.where(~is_held_out), order, "rejected").groupBy("gram")
         longest = grams.agg(F.expr("count_if(NOT rejected) AS accepted"), F.expr("count_if(rejected) AS rejected"))
         every_order = _contexts(longest, order).groupBy("context", "symbol")
-        model = cls(checkpoint(every_order.agg(*(F.sum(name).alias(name) for name in ("accepted", "rejected")))), order)
+        counts = every_order.agg(*(F.sum(name).alias(name) for name in ("accepted", "rejected")))
+        model = cls(checkpoint_summary(counts), order)
 
         # No character is less likely than a bound that the counts set, so there are only some thousand distinct scores.
         scored = model._scores(examples.where(is_held_out), "rejected")
