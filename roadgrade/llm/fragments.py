@@ -1,12 +1,13 @@
 """Cutting texts where no token can span the cut, so that each distinct fragment is encoded only once.
 
-A safe boundary lies before a space that follows anything but white space, and before a full stop or comma that
-follows a letter from a to z. Neither the split pattern of byte-level BPE nor a SentencePiece vocabulary that keeps
-words apart joins characters across one.
+A safe boundary lies before a space that follows anything but white space, and before one of `MARKS` that follows an
+ASCII letter. Neither the split pattern of byte-level BPE nor a SentencePiece vocabulary that keeps words
+apart joins characters across one.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -15,14 +16,16 @@ import pyarrow.compute as pc
 
 from roadgrade.llm.batches import balanced_runs, bounds
 
+MARKS = ".,;:!?#$%&*"
+
 # The Unicode white space beyond ASCII, as UTF-8 read as a number. U+180E is white space to older regex engines.
 WIDE_SPACES = [
     int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace() or point == 0x180E
 ]
 
-LOOKUP_BYTES = 4 * 2**20
+LOOKUP_BYTES = 10 * 2**20
 ENCODE_BYTES = 2**17
-CACHE_BYTES = 6 * 2**20
+CACHE_BYTES = 8 * 2**20
 
 
 def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -32,8 +35,7 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(content, np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1 : len(data)] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
+    is_cut[1 : len(data)] |= _is_among(content, MARKS)[1:] & _is_among(content, string.ascii_letters)[:-1]
     doubtful = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     last_three = sum(data.take(doubtful - back, mode="clip").astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3))
     is_cut[doubtful[np.isin(last_three, WIDE_SPACES) | np.isin(last_three & 0xFFFF, WIDE_SPACES)]] = False
@@ -48,6 +50,10 @@ def stay_whole(tokens: list[str]) -> bool:
     return len(cut(pa.array(tokens, pa.string()))[0]) == len(tokens)
 
 
+def _is_among(content: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(content.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
 class FragmentCache:
     """Applies `encode` to fragments in batches balanced by bytes, and remembers the commonest `capacity` bytes."""
 
