@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrade.operators.joins import lookup
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint, checkpoint_summary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): its passes grow with the logarithm of a chain's length.
     """
     ends = edges.toDF("a", "b").where("a != b")
-    links = checkpoint(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    links = checkpoint_summary(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _are_stars(links):
-        links = checkpoint(_link_smaller_neighbours(_link_larger_neighbours(links)).distinct())
+        links = checkpoint_summary(_link_smaller_neighbours(_link_larger_neighbours(links)).distinct())
     return links
 
 
