@@ -27,7 +27,7 @@ from roadgrade.llm.batches import map_texts
 from roadgrade.llm.findings import annotate, document_key, unused_name
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.regions import connected_components
-from roadgrade.sources.scratch import checkpoint
+from roadgrade.sources.scratch import checkpoint, checkpoint_summary
 from roadgrade.sources.tables import small_table
 
 SEED = 42
@@ -50,12 +50,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     prints = checkpoint(docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("node")))
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
-    distinct = checkpoint(prints.groupBy("node").agg(F.min(rank).alias("rank")))
+    distinct = checkpoint_summary(prints.groupBy("node").agg(F.min(rank).alias("rank"), F.count("*").alias("size")))
     roots = connected_components(spanning_links(distinct.select(F.col("node").alias("fingerprint")), max_distance))
     rooted = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = rooted.groupBy("root").agg(F.min("rank")["key"].alias("leader"))
-    led = lookup(prints, lookup(rooted, leaders, ["root"]).select("node", "leader"), ["node"])
-    return led.select("key", "key.doc_id", F.col("node").alias("fingerprint"), "leader")
+    groups = rooted.groupBy("root").agg(F.min("rank")["key"].alias("leader"), F.sum("size").alias("n_members"))
+    shared = lookup(rooted, groups.where("n_members > 1"), ["root"], "inner").select("node", "leader")
+    led = lookup(prints, shared, ["node"])
+    return led.selectExpr("key", "key.doc_id", "node AS fingerprint", "coalesce(leader, key) AS leader")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -87,16 +88,20 @@ def spanning_links(prints: DataFrame, max_distance: int = 3, tile_side: int = TI
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     census = _at_anchors(prints.where(F.pmod(F.hash("fingerprint"), F.lit(CENSUS_STEP)) == 0), max_distance)
-    n_strips = F.ceil(F.count("*") * CENSUS_STEP / tile_side).alias("n_strips")
-    crowded = census.groupBy("anchor").agg(n_strips).where("n_strips > 1")
-    copies = lookup(_at_anchors(prints, max_distance), crowded, ["anchor"]).fillna({"n_strips": 1})
+    n_rows, n_columns = (F.ceil(count * CENSUS_STEP / tile_side) for count in (F.count_if("is_home"), F.count("*")))
+    grids = census.groupBy("anchor").agg(F.greatest(n_rows, F.lit(1)).alias("n_rows"), n_columns.alias("n_columns"))
+    copies = lookup(_at_anchors(prints, max_distance), grids.where("n_columns > 1"), ["anchor"])
 
     # Hosts fill a row of their anchor's tiles and guests a column, so that each host meets each guest once.
-    roles = copies.selectExpr("*", "explode(if(is_home, array(true, false), array(false))) AS is_host")
+    roles = copies.fillna(1, ["n_rows", "n_columns"]).selectExpr(
+        "*", "explode(if(is_home, array(true, false), array(false))) AS is_host"
+    )
     spread = roles.selectExpr(
-        "*", "pmod(xxhash64(fingerprint), n_strips) AS own", "explode(sequence(0, n_strips - 1)) AS other"
+        "*",
+        "pmod(xxhash64(fingerprint), if(is_host, n_rows, n_columns)) AS own",
+        "explode(sequence(0, if(is_host, n_columns, n_rows) - 1)) AS other",
     )
-    tile = F.expr("if(is_host, own * n_strips + other, other * n_strips + own) AS tile")
+    tile = F.expr("if(is_host, own * n_columns + other, other * n_columns + own) AS tile")
     tiles = spread.groupBy("anchor", tile).agg(
         F.expr("collect_list(fingerprint) FILTER (WHERE is_host) AS hosts"),
         F.expr("collect_list(fingerprint) FILTER (WHERE NOT is_host) AS guests"),
