@@ -143,7 +143,12 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._n_open[tag]:
-            self._close(tag)
+            index = next(index for index in reversed(range(len(self._open))) if self._open[index].tag == tag)
+            if tag in BLOCKS or self._open[index].node == self._open[-1].node:
+                self._close(tag)
+            else:
+                # An inline element that ends inside a block leaves that block open.
+                self._n_open[self._open.pop(index).tag] -= 1
         elif tag == "p":
             self._end_run()
 

@@ -29,7 +29,7 @@ GROUPING_TAGS = ("#page", "article", "center", "div", "main", "section", "td", *
 
 
 def node_features(forest: Forest) -> np.ndarray:
-    """A row of numbers per node."""
+    """A row of numbers per node. Shares are those of its grouping element, so they hold for pages of any length."""
     parents, root, nodes = forest.parents, forest.roots[forest.pages], np.arange(len(forest.parents))
     has_tag, has_token = _membership(forest.tags, lambda tag: {tag}), _membership(forest.names, _tokens)
     is_text, is_title, is_marked_main = has_tag([TEXT]), has_tag(["h1"]), has_tag(["article", "main"])
@@ -53,15 +53,15 @@ def node_features(forest: Forest) -> np.ndarray:
     is_main = is_marked_main & (~in_furniture | holds_core[furniture])
     holds_main, fork = forest.below(is_main) > 0, forest.nearest(holds_core)
     n_children = np.bincount(parents, minlength=len(nodes))
-    titles_before = np.cumsum(is_title) - np.cumsum(is_title)[root]
+    follows_title, follows_core = (np.cumsum(marks) > np.cumsum(marks)[root] for marks in (is_title, is_core))
 
     kind = [is_text, *(has_tag(tags)[np.where(is_text, parents, nodes)] for tags in (["h1"], HEADINGS, PARAGRAPH_TAGS))]
-    density = [np.log1p(chars), page_share, link_density, _ratio(chars, n_runs), _ratio(chars, forest.ends - nodes)]
+    density = [np.log1p(chars), link_density, _ratio(chars, n_runs), _ratio(chars, forest.ends - nodes)]
     attributes = [*tokens.values(), is_named_content, is_named_content[group], is_furniture, n_controls[group] > 0]
-    depth = [forest.depths, forest.depths[group] - forest.depths[fork], _ratio(nodes - root, forest.ends[root] - root)]
+    depth = [forest.depths, forest.depths[group] - forest.depths[fork]]
     siblings = [
         n_children[parents],
-        _ratio(chars, chars[parents]),
+        page_share[group],
         _ratio(np.bincount(parents, has_tag(PARAGRAPH_TAGS), len(nodes)), n_children)[group],
         link_density[parents],
         link_density[group],
@@ -78,7 +78,8 @@ def node_features(forest: Forest) -> np.ndarray:
         is_core[forest.nearest(is_core)],
         holds_core,
         has_title,
-        titles_before > 0,
+        follows_title,
+        follows_core,
         fork == root,
     ]
     return np.column_stack([*kind, *density, *attributes, *depth, *siblings, *surroundings]).astype(float)

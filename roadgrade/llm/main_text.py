@@ -71,7 +71,7 @@ def standard_model(spark: SparkSession) -> NodeModel:
 
 
 def fit_trees(
-    examples: DataFrame, max_pages: int = 10_000, n_trees: int = 20, max_depth: int = 6, step_size: float = 0.4
+    examples: DataFrame, max_pages: int = 10_000, n_trees: int = 30, max_depth: int = 6, step_size: float = 0.4
 ) -> GBTClassificationModel:
     """Fit the node classifier on rows of `html` and their main `text`: all, or a sample of about `max_pages`."""
     n_pages = examples.count()

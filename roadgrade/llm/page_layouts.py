@@ -1,7 +1,7 @@
 """Generated pages whose main text is known, to train an extractor on where no labelled pages exist.
 
 Each page puts an article into a random arrangement of common page furniture. Pages differ in how much they reveal:
-some use semantic elements, some only class names, and some neither, so the model cannot rely on one kind of cue.
+they use semantic elements, telling class names, both or neither, so the model cannot rely on one kind of cue.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from roadgrade.llm.dom_features import TOKEN_GROUPS
 from roadgrade.sources.tables import small_table
 
-SEMANTIC, NAMED, BARE = "semantic", "named", "bare"
-
 
 def generated_pages(spark: SparkSession, n_pages: int = 500, seed: int = 0) -> DataFrame:
     """Rows of `html` and its main `text`."""
@@ -33,16 +31,16 @@ def generated_page(seed: str) -> tuple[str, str]:
 class _Page:
     def __init__(self, chance: random.Random) -> None:
         self.chance = chance
-        self.style = chance.choices([SEMANTIC, NAMED, BARE], [5, 4, 1])[0]
+        self.has_tags, self.has_names = chance.random() < 0.5, chance.random() < 0.7
+        self.is_bare = not (self.has_tags or self.has_names)
         self.clutter = chance.choice([0.15, 0.5, 0.8])
-        self.paragraph_words = chance.choice([(30, 110)] if self.style == BARE else [(1, 12), (1, 70), (15, 120)])
+        self.paragraph_words = chance.choice([(15, 60), (30, 110)] if self.is_bare else [(1, 12), (1, 70), (15, 120)])
         self.main_text: list[str] = []
 
     def html(self) -> str:
         if self.chance.random() < 0.04:
             return self.main("", 1, 60) if self.chance.random() < 0.3 else self.body()
-        if self.chance.random() < 0.03:
-            self.style = self.chance.choice([SEMANTIC, NAMED])
+        if self.has_names and self.chance.random() < 0.04:
             return self.menu() + self.some(self.notice, self.advert, self.form) + self.footer()
         top = self.some(self.notice, self.masthead, self.advert) + self.menu() + self.some(self.advert)
         column = self.some(self.menu) + self.article() + self.some(self.advert, self.form, self.sidebar, self.comments)
@@ -50,7 +48,7 @@ class _Page:
         column = self.wrapped(column, tag, name)
         sides = [column, self.some(self.sidebar)]
         self.chance.shuffle(sides)
-        is_table = self.style != SEMANTIC and self.chance.random() < 0.15
+        is_table = not self.has_tags and self.chance.random() < 0.15
         middle = f"<table><tr><td>{sides[0]}<td>{sides[1]}</table>" if is_table else self.wrapped("".join(sides))
         page = top + middle + self.some(self.advert, self.form, self.notice) + self.footer()
         if self.chance.random() < 0.08 and "<h1>" in column:
@@ -64,16 +62,16 @@ class _Page:
         body = self.body()
         if self.chance.random() < 0.4:
             body = self.element("div", self.name("content"), body)
-        extras = "" if self.style == BARE else self.some(self.form, self.footer, self.sidebar, self.comments, rate=0.15)
-        tag = self.chance.choice(["article", "article", "article", "main", "section", "div"])
+        extras = self.some(self.form, self.footer, self.sidebar, self.comments, rate=0.15) if self.has_names else ""
+        tag = self.chance.choice(["article", "article", "main", "section", "div"]) if self.has_names else "article"
         name = self.chance.choice([self.name("content"), self.name("content"), "box"])
         return self.element(tag, name, title + body + extras)
 
     def body(self) -> str:
-        parts = [self.paragraph()]
-        for _ in range(int(self.chance.expovariate(1 / 8))):
+        parts = [self.paragraph() for _ in range(3 if self.is_bare else 1)]
+        for _ in range(int(self.chance.lognormvariate(1.7, 1.4))):
             kinds = [self.paragraph, self.structure, self.section, self.interruption]
-            parts.append(self.chance.choices(kinds, [14, 3, 1, 0 if self.style == BARE else 2 * self.clutter])[0]())
+            parts.append(self.chance.choices(kinds, [14, 3, 1, 2 * self.clutter])[0]())
         return "".join(parts)
 
     def paragraph(self) -> str:
@@ -100,7 +98,8 @@ class _Page:
         return "<tr>" + self.main("td", 1, 5) + self.main("td", 1, 5)
 
     def interruption(self) -> str:
-        return self.chance.choice([self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu])()
+        kinds = [self.advert, self.sidebar, self.form, self.menu]
+        return self.chance.choice([*kinds, self.advert, self.notice] if self.has_names else kinds)()
 
     def menu(self) -> str:
         return self.element("nav", self.name("menu"), self.links())
@@ -114,14 +113,15 @@ class _Page:
 
     def sidebar(self) -> str:
         heading = self.some(lambda: self.filler("h3", 1, 3))
-        content = self.links() if self.style == BARE else self.some(self.links, self.blurb, rate=0.6) or self.blurb()
-        return self.element(self.chance.choice(["aside", "div"]), self.name("sidebar"), heading + content)
+        content = self.links() if self.is_bare else self.some(self.links, self.blurb, rate=0.6) or self.blurb()
+        tag = self.chance.choice(["aside", "div"]) if self.has_names else "aside"
+        return self.element(tag, self.name("sidebar"), heading + content)
 
     def notice(self) -> str:
         return self.element("div", self.name("notice"), self.blurb() + self.some(lambda: "<button>OK</button>"))
 
     def advert(self) -> str:
-        if self.style == BARE:
+        if not self.has_names:
             return f"<div><a>{self.words(3, 20)}</a></div>"
         if self.chance.random() < 0.2:
             holder = self.chance.choice(["{}", "<div>{}</div>"])
@@ -129,7 +129,7 @@ class _Page:
         return self.element("div", self.name("advert"), self.blurb() + self.some(lambda: self.filler("a", 1, 4)))
 
     def form(self) -> str:
-        fields = self.repeated(lambda: f"<div>{self.filler('label', 1, 3)}<input></div>", self.style == BARE, 2)
+        fields = self.repeated(lambda: f"<div>{self.filler('label', 1, 3)}<input></div>", int(self.is_bare), 2)
         return self.element("form", self.name("form"), self.blurb() + fields)
 
     def comments(self) -> str:
@@ -149,15 +149,15 @@ class _Page:
         return f"<div>{self.repeated(lambda: self.filler('a', 1, longest) + ' | ', 2, 7)}</div>"
 
     def blurb(self) -> str:
-        longest = 18 if self.style == BARE else self.chance.choice([12, 30, 90])
+        longest = self.chance.choice([12, 25, 50 if self.is_bare else 90])
         return self.filler(self.chance.choice(["p", "span"]), 2, longest)
 
     def element(self, tag: str, name: str, content: str) -> str:
         """An element that tells by its tag, by its name or not at all what it is."""
-        if self.style != SEMANTIC and tag not in ("p", "li"):
+        if not self.has_tags and tag not in ("p", "li"):
             tag = "div"
         is_telling = tag not in ("div", "section", "p", "li")
-        if self.style == BARE or (is_telling and self.chance.random() < 0.7):
+        if not self.has_names or (is_telling and self.chance.random() < 0.7):
             return f"<{tag}>{content}</{tag}>"
         return f'<{tag} class="{name}">{content}</{tag}>'
 

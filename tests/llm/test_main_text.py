@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="ad-slot">{OTHER}</div></div><div class="sidebar"><p>{OTHER}</div></div>
         <div id="footer">Bye</div>""",
     "bare": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>All rights reserved</div>",
+    "bare_with_comments": f"""<div class=x1>{LINKS}</div><div class=x2>We use cookies.<button>OK</button></div>
+        <div class=x3>{STORY}</div><div class=x4>{f"<div><b>Ann</b><p>{prose(5, 20)}</div>" * 4}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/a>About</a></table>",
     "in_a_form": f"<form><input type=hidden><div class=menu>{LINKS}</div><div id=content>{STORY}</div></form>",
     "alone": STORY,
@@ -44,9 +46,10 @@ def extract(spark):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ('<div hidden><p>a</div><p style="display: none">b<p>c<button>d</button>', ["c"]),
         ("<div>a<p>b</p>c</span></div>d<![x", ["a", "b", "c", "d"]),
+        ("<b><p>a</b> b</p>c", ["a b", "c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_blocks_of_text(markup, blocks):
     assert [text for text in Forest([markup]).texts if text] == blocks
@@ -71,6 +74,11 @@ def test_handwritten_layouts(extract, layout):
     assert extract([LAYOUTS[layout]]) == ["\n".join(["A title", A, "Next", B, "one", "two", C])]
 
 
+def test_a_very_long_article_is_kept_whole(extract):
+    page = f"<nav>{LINKS}</nav><article><h1>A title</h1>{f'<p>{A}<p>No.' * 2000}</article><footer>{OTHER}</footer>"
+    assert extract([page]) == ["\n".join(["A title", *[A, "No."] * 2000])]
+
+
 def test_held_out_accuracy(extract):
     pages, truths = zip(*(generated_page(f"held-out-{number}") for number in range(300)))
     found, true = ({line for text in texts for line in text.split("\n")} for texts in (extract(pages), truths))
