@@ -19,14 +19,17 @@ Tool = TypeVar("Tool")
 
 
 def map_texts(name: str, function: Callable[[pa.Array], pa.Array], returns: str, limit: int = BATCH_BYTES) -> Column:
-    """Apply `function` to the texts of a column, about `limit` bytes at a time. It sees null texts as empty."""
+    """Apply `function` to the texts of a column, about `limit` bytes at a time.
+
+    It sees null texts as empty, and U+FFFD in place of bytes that are not UTF-8.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[run]) for run in balanced_runs(texts, limit))
 
     # Without the mark, a filter on the result would make the optimiser run the function twice.
-    return F.arrow_udf(apply, returns).asNondeterministic()(or_empty(name))
+    return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(or_empty(name)))
 
 
 def balanced_runs(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:

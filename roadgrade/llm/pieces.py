@@ -30,6 +30,8 @@ from roadgrade.llm.tokens import SPACE_MARK, keeps_words_apart, normalized, read
 
 # A character without a piece scores this much less than the worst piece, as in SentencePiece itself.
 UNKNOWN_PENALTY = 10.0
+
+ENCODE_BYTES = 4 * 2**20
 DECODE_ROWS = 256
 
 ENCODING = {
@@ -54,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
         raise ValueError("n_best must be at least 1")
     model = per_worker(docs.sparkSession, PieceModel, read_vocabulary(model_path))
     schema = ", ".join(f"{name} {kind}" for name, kind in ENCODING.items())
-    encoding = map_texts("text", lambda texts: model().encode(texts, n_best), schema, fragments.LOOKUP_BYTES)
+    encoding = map_texts("text", lambda texts: model().encode(texts, n_best), schema, ENCODE_BYTES)
     held = unused_name(docs, "encoding")
     return docs.withColumn(held, encoding).withColumns({name: F.col(held)[name] for name in ENCODING}).drop(held)
 

@@ -114,7 +114,10 @@ def token_record_report(
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words lie in ten-word windows of the benchmark, and of which items."""
+    """Per document, how many of its words lie in ten-word windows of the benchmark, and of which items.
+
+    An item without an id hits words like any other, but is neither counted nor listed.
+    """
     docs = read_table(spark, data_dir, "documents")
     passages = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
     positions = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))

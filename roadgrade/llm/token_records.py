@@ -87,7 +87,7 @@ def write_token_records(
     `path` stays in force until the new one is whole.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
     order = ["doc_id", "digest"]
     ranges = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(*filter(None, [n_shards]), *order)
     with Versioned(spark, path).new_version() as folder:

@@ -107,7 +107,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `host` and `path` of `url`, the longest `rule` that fits, as host and path, and its `verdict`.
 
     The host has A to Z in lower case. A null URL, or one without `://`, has an empty host and path. Where no rule
-    fits, `rule` and `verdict` are null; of equally long rules the first given wins.
+    fits, `rule` and `verdict` are null; of equally long rules the first given wins. The rules become one
+    expression, which suits a policy of some hundred lines.
     """
     host, path = (F.regexp_extract(or_empty("url"), HOST_AND_PATH, group) for group in (1, 2))
     choices = [
