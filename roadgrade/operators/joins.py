@@ -19,6 +19,9 @@ ROW_OVERHEAD_BYTES = 32
 HOT_SHARE = 0.001
 SALTS = 256
 
+# The hot keys of a stream are not known in advance, so every key is spread over this many tasks.
+STREAM_SALTS = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of the `table` row with the same key. Null keys match each other.
@@ -33,8 +36,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES:
         return _join(rows, F.broadcast(table), on, how)
     if rows.isStreaming:
-        return _join(rows, table, on, how)
-    return _salted_join(rows, table, on, how)
+        return _salted_join(rows, table, on, how, F.lit(STREAM_SALTS))
+    # freqItems keeps 1 / HOT_SHARE counters, which bounds both the list and the copies made of `table` rows.
+    hot_hashes = rows.select(F.xxhash64(*on).alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
+    return _salted_join(rows, table, on, how, F.when(F.xxhash64(*on).isin(hot_hashes), SALTS).otherwise(1))
 
 
 def _attach_only_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -62,12 +67,7 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Dat
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    # freqItems keeps 1 / HOT_SHARE counters, which bounds both the list and the copies made of `table` rows.
-    key_hash = F.xxhash64(*on)
-    hot_hashes = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, n_salts: Column) -> DataFrame:
+    salt, every_salt = F.spark_partition_id() % n_salts, F.explode(F.sequence(F.lit(0), n_salts - 1))
     joined = _join(rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt), [*on, "_salt"], how)
     return joined.drop("_salt")

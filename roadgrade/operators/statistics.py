@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from roadgrade.functions.values import is_finite, nan_as_null
+from roadgrade.functions.values import is_finite, nan_as_null, quoted
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import running_totals
 from roadgrade.sources.scratch import checkpoint
@@ -20,6 +20,10 @@ from roadgrade.sources.tables import small_table
 
 # Longer texts are compared by their SHA-256 digest, which has 64 characters.
 LONGEST_COMPARED = 63
+
+# Spark's sketch of frequent items has no more counters than this.
+MOST_COUNTERS = 10_000
+
 GAIN_DECIMALS = 12
 NEGLIGIBLE_CORRELATION = 1e-12
 
@@ -164,10 +168,15 @@ def group_mean_errors(df: DataFrame, features: Sequence[str], by: Sequence[str])
 
 
 def frequent_groups(df: DataFrame, by: Sequence[str], one_in: int) -> DataFrame:
-    """The groups that hold at least one in `one_in` rows, with their exact `n_rows`."""
-    counts = checkpoint(df.groupBy(*by).agg(F.count("*").alias("n_rows")))
-    with_total = lookup(counts, counts.agg(F.sum("n_rows").alias("_total")), [])
-    return with_total.where(F.col("n_rows") * one_in >= F.col("_total")).drop("_total")
+    """The groups that hold at least one in `one_in` rows, with their exact `n_rows`.
+
+    A sketch of `one_in` counters names every group that may be so frequent, and only those are counted and shuffled.
+    """
+    n_rows, key = df.count(), f"xxhash64({', '.join(map(quoted, by))})"
+    if n_rows and one_in < MOST_COUNTERS:
+        candidates = df.selectExpr(f"{key} AS key").stat.freqItems(["key"], 1 / (one_in + 1)).first()[0]
+        df = df.where(F.expr(key).isin(candidates))
+    return df.groupBy(*by).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") * one_in >= n_rows)
 
 
 def one_row_each(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:

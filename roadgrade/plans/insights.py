@@ -161,7 +161,7 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_busiest_streets(spark: SparkSession, data_dir: str, one_in: int = 2000) -> DataFrame:
     """The streets that have at least one in `one_in` of all located reports.
 
-    Streets are far fewer than reports and each task counts its own before the shuffle, so the counts can be exact.
+    A sketch names the candidates and a second pass counts them, so the counts are exact.
     """
     street = ["state", "city", "street"]
     located = read_table(spark, data_dir, "accidents").where(is_complete(street))

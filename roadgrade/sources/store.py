@@ -193,10 +193,11 @@ class KeyedTable(Table):
 
 def among(keys: DataFrame) -> Column:
     """A condition that scans can prune by, true at least for the rows whose key is in `keys`."""
-    rows = keys.take(MAX_FILTER_KEYS + 1)
-    if len(rows) > MAX_FILTER_KEYS:
-        return F.lit(True)
-    return reduce(and_, (F.col(name).isin([row[name] for row in rows]) for name in keys.columns))
+    # Dates and times may change on their way through Python, so they are left to the join.
+    exact = [name for name, kind in keys.dtypes if kind in ("string", "int", "bigint")]
+    rows = keys.select(*exact).take(MAX_FILTER_KEYS + 1)
+    filters = (F.col(name).isin([row[name] for row in rows]) for name in exact if len(rows) <= MAX_FILTER_KEYS)
+    return reduce(and_, filters, F.lit(True))
 
 
 def publish(

@@ -3,6 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadgrade.operators import joins, ranking
+from roadgrade.streaming.runner import CATCH_UP, append_to
 from tests.support import physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -37,6 +38,14 @@ def test_a_shuffled_lookup_spreads_a_hot_key(skewed, names, monkeypatch, setting
     assert max(n_rows for _, n_rows in per_task.collect()) < 6000 / 4
 
 
+def test_a_stream_is_joined_to_a_table_beyond_the_limit(spark, skewed, names, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    skewed.coalesce(3).write.parquet(f"{tmp_path}/rows")
+    stream = joins.lookup(spark.readStream.schema(skewed.schema).parquet(f"{tmp_path}/rows"), names, ["key"])
+    expected = skewed.join(names.toDF("other", "name"), F.expr("key <=> other"), "left").drop("other")
+    assert rows(append_to(stream, f"{tmp_path}/joined", CATCH_UP)) == rows(expected)
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_row_numbers_equal_those_of_a_window(skewed, by):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("place"))))
