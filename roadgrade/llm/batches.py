@@ -15,18 +15,26 @@ from roadgrade.llm.text import or_empty
 
 BATCH_BYTES = 2 * 2**20
 
+# Spark and Python each hold a transfer several times over, outside the heap. Its default size is 64 MB.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 Tool = TypeVar("Tool")
 
 
 def map_texts(name: str, function: Callable[[pa.Array], pa.Array], returns: str, limit: int = BATCH_BYTES) -> Column:
     """Apply `function` to the texts of a column, about `limit` bytes at a time.
 
-    It sees null texts as empty, and U+FFFD in place of bytes that are not UTF-8.
+    It sees null texts as empty, and U+FFFD in place of bytes that are not UTF-8. If the session does not set the
+    size of Arrow transfers, this lowers it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (function(texts[run]) for run in balanced_runs(texts, limit))
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, a filter on the result would make the optimiser run the function twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.make_valid_utf8(or_empty(name)))

@@ -31,7 +31,7 @@ from roadgrade.llm.tokens import SPACE_MARK, keeps_words_apart, normalized, read
 # A character without a piece scores this much less than the worst piece, as in SentencePiece itself.
 UNKNOWN_PENALTY = 10.0
 
-ENCODE_BYTES = 4 * 2**20
+CACHE_BYTES = 3 * 2**20
 DECODE_ROWS = 256
 
 ENCODING = {
@@ -56,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
         raise ValueError("n_best must be at least 1")
     model = per_worker(docs.sparkSession, PieceModel, read_vocabulary(model_path))
     schema = ", ".join(f"{name} {kind}" for name, kind in ENCODING.items())
-    encoding = map_texts("text", lambda texts: model().encode(texts, n_best), schema, ENCODE_BYTES)
+    encoding = map_texts("text", lambda texts: model().encode(texts, n_best), schema)
     held = unused_name(docs, "encoding")
     return docs.withColumn(held, encoding).withColumns({name: F.col(held)[name] for name in ENCODING}).drop(held)
 
@@ -97,7 +97,7 @@ class PieceModel:
         self._has_bytes = processor.is_byte(int(self._byte_pieces[0]))
         self._can_cut = keeps_words_apart(processor)
         self._added_prefix = " " * processor.normalize("a").startswith(SPACE_MARK)
-        self._best_paths = fragments.FragmentCache(self._viterbi)
+        self._best_paths = fragments.FragmentCache(self._viterbi, CACHE_BYTES)
 
         surfaces = {int(piece): bytes([byte]) for byte, piece in enumerate(self._byte_pieces)}
         surfaces |= {piece: spelling.encode() for spelling, piece in self.spellings.items()}
