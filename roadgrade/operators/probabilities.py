@@ -31,6 +31,11 @@ def surprise(label: str, classes: Sequence) -> Column:
     return -F.log(F.greatest(F.get(PROBABILITIES, index_in(classes, F.col(label))), F.lit(LEAST_PROBABILITY)))
 
 
+def bin_of(probability: Column, n_bins: Column) -> Column:
+    """The number, from 0, of the equally wide bin that holds a probability. The last bin includes 1."""
+    return F.least(F.floor(probability * n_bins), n_bins - 1).cast("int")
+
+
 def mean(value: Column) -> Column:
     """An aggregate: the mean, whatever the order of the rows."""
     return F.try_divide(exact_sum(value), F.count(value))
@@ -64,7 +69,7 @@ def calibration(df: DataFrame, label: str, classes: Sequence, by: Sequence[str],
 
     `calibration_error` is the mean distance between the two over a class's bins, weighted by their rows.
     """
-    bin_no = F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin_no")
+    bin_no = bin_of(F.col("score"), F.lit(n_bins)).alias("bin_no")
     bins = _one_row_per_class(df, label, classes, by).groupBy(*by, "class_label", bin_no)
     shares = bins.agg(
         F.count("*").alias("n_rows"),

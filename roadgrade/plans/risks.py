@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgrade.accidents import KEY, LABEL, MESSAGE_ORDER, SEVERE_FROM, SEVERITIES, is_severe
 from roadgrade.functions.times import minutes_between
-from roadgrade.operators import probabilities
+from roadgrade.operators import decisions, probabilities
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.ranking import number_rows, running_totals
 from roadgrade.plans.evaluation import MODEL
@@ -18,6 +18,9 @@ from roadgrade.sources.tables import read_table
 
 RISK_DECIMALS = 9
 
+# By true and then decided severity: each grade too low costs three times as much as each grade too high.
+GRADING_COSTS = ((0, 1, 2, 3), (3, 0, 1, 2), (6, 3, 0, 1), (9, 6, 3, 0))
+
 
 def severity_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
     """Compare each model's probabilities with the observed shares, per severity and range of probability."""
@@ -40,6 +43,26 @@ def severe_alert_thresholds(
     return probabilities.alert_thresholds(risks, target_percents, MODEL)
 
 
+def cost_sensitive_decisions(
+    spark: SparkSession, data_dir: str, costs: Sequence[Sequence[float]] = GRADING_COSTS
+) -> DataFrame:
+    """What each model's mistakes cost if it names the likeliest severity, and if it names the least costly one."""
+    logged = read_table(spark, data_dir, "holdout_probabilities")
+    return decisions.decision_costs(logged, LABEL, SEVERITIES, costs, MODEL)
+
+
+def recalibrate_probabilities(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
+    """Each model's log-loss before and after a monotone correction that was learned on its previous run.
+
+    Runs follow their ids. Those without a usable row are passed over, and a model's first run has no row.
+    """
+    logged = read_table(spark, data_dir, "holdout_probabilities").where(F.isnotnull("run_id"))
+    fitted = decisions.fit_corrections(logged, LABEL, SEVERITIES, MODEL, n_bins)
+    next_run = F.lead("run_id").over(Window.partitionBy("model_name").orderBy("run_id"))
+    curves = fitted.select(next_run.alias("run_id"), "model_name", F.col("run_id").alias("fitted_on_run"), "curves")
+    return decisions.correction_gains(logged, LABEL, SEVERITIES, curves, MODEL)
+
+
 def feed_grading_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long reports in the feed wait for a severity and for its last revision, by origin and final severity.
 
