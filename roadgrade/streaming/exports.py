@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgrade.plans.ingestion import accepted_reports, sort_lines
-from roadgrade.sources.csv_records import describe_lines, stream_text
+from roadgrade.plans.ingestion import accepted_reports, sort_lines, store_problems
+from roadgrade.sources.csv_records import describe_lines, skipped_files, stream_text
 from roadgrade.sources.scratch import output_folder
 from roadgrade.sources.store import Table
 from roadgrade.sources.tables import small_table
@@ -15,9 +15,13 @@ from roadgrade.streaming.runner import CATCH_UP, Pace, run_batches
 def stream_exports(
     spark: SparkSession, export_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each new export to the typed table and its rejected lines to the quarantine. No file is loaded twice."""
-    text = stream_text(spark, export_dir, pace.batch_bytes)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/arrived_reports")
+    """Append each new export to the typed table and its rejected lines to the quarantine. No file is loaded twice.
+
+    `file_problems` lists the exports that are empty or hidden when the run starts.
+    """
+    folder, text = output_folder(spark, output_dir), stream_text(spark, export_dir, pace.batch_bytes)
+    table = Table(spark, f"{folder}/arrived_reports")
+    store_problems(skipped_files(spark, export_dir), folder)
 
     def parsed(batch: DataFrame) -> DataFrame:
         return sort_lines(describe_lines(batch, export_dir))

@@ -127,6 +127,20 @@ def test_strict_validation_stops_on_headers_and_times(spark, export_dir):
         ingestion.validate_exports(spark, str(export_dir), strict=True)
 
 
+@pytest.mark.parametrize("job", [ingestion.ingest_any_export, stream_exports])
+def test_inferred_and_streamed_loads_report_the_files_that_they_skip(spark, tmp_path, job):
+    folder, output = tmp_path / "exports", f"{tmp_path}/output"
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    write(folder / "plain 1%.csv", HEADER, record("A-1"))
+    write(folder / "_hidden.csv", HEADER, record("A-2"))
+    assert rows(job(spark, str(folder), output).select("accident_id")) == [("A-1",)]
+    assert rows(Table(spark, f"{output}/file_problems").read()) == [
+        ("_hidden.csv", csv_records.HIDDEN_FILE),
+        ("empty.csv", csv_records.EMPTY_FILE),
+    ]
+
+
 def test_empty_hidden_and_reordered_exports_are_reported_and_stop_strict_validation(spark, tmp_path):
     folder, output = tmp_path / "exports", f"{tmp_path}/output"
     write(folder / "good" / "part-0.csv", HEADER, record("A-1"))
