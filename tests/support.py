@@ -1,23 +1,19 @@
 """Helpers for comparing results."""
 
 import math
-import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests import tables
-
 
 def query(sql, data_dir):
     """Run DuckDB SQL over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as database:
-        for name in tables.NAMES:
-            path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}{'/*.parquet' if os.path.isdir(path) else ''}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 
