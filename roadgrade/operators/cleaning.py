@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.times import is_unreadable_time, parse_time
 from roadgrade.functions.values import digest, nan_as_null, quoted, recoded
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup_few
 
 
 def present(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -38,7 +38,7 @@ def recode(df: DataFrame, column: str, replacements: Mapping) -> DataFrame:
 
 def recode_by_table(df: DataFrame, column: str, replacements: DataFrame, name: str) -> DataFrame:
     """Add `name`: `column` recoded once by a two-column table of unique values and their replacements."""
-    joined = lookup(df, replacements.toDF(column, "_replacement"), [column])
+    joined = lookup_few(df, replacements.toDF(column, "_replacement"), [column])
     return joined.withColumn(name, F.coalesce("_replacement", column)).drop("_replacement")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadgrade.errors import require_columns
 from roadgrade.functions.vectors import named_array
 from roadgrade.operators.cleaning import other_columns, present
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup_bounded
 from roadgrade.operators.ranking import number_rows
 from roadgrade.operators.stage import Stage
 from roadgrade.settings import MAX_LEVELS
@@ -51,7 +51,7 @@ def level_drift(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataF
     counts = checkpoint(old_counts.join(new_counts, ["column_name", "level_value"], "full").fillna(0))
     totals = counts.groupBy("column_name").agg(F.sum("n_old").alias("all_old"), F.sum("n_new").alias("all_new"))
     shares = (F.try_divide(f"n_{side}", f"all_{side}").alias(f"{side}_share") for side in ("old", "new"))
-    return lookup(counts, totals, ["column_name"]).select(*counts.columns, *shares)
+    return lookup_bounded(counts, totals, ["column_name"]).select(*counts.columns, *shares)
 
 
 @dataclass(eq=False)

@@ -14,6 +14,7 @@ from roadgrade.sources.scratch import checkpoint_summary
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
+FEW_ROWS = 1000
 
 # Beyond the broadcast limit, a key with more than this share of the rows is spread over SALTS tasks.
 HOT_SHARE = 0.001
@@ -34,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         return _attach_only_row(rows, table, how)
     table = checkpoint_summary(table)
     if (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES:
-        return _join(rows, F.broadcast(table), on, how)
+        return lookup_bounded(rows, table, on, how)
     if rows.isStreaming:
         return _salted_join(rows, table, on, how, F.lit(STREAM_SALTS))
     # freqItems keeps 1 / HOT_SHARE counters, which bounds both the list and the copies made of `table` rows.
@@ -42,6 +43,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return _salted_join(rows, table, on, how, F.when(F.xxhash64(*on).isin(hot_hashes), SALTS).otherwise(1))
 
 
+def lookup_bounded(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` in a table whose size the job's parameters bound, such as a row per column. This starts no job."""
+    return _join(rows, F.broadcast(table), on, how)
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` in a table that is usually tiny but need not be, such as a row per class.
+
+    Up to `FEW_ROWS` rows are fetched and become part of the plan, which saves the checkpoint and the measuring.
+    A longer table is computed a second time and takes the general way.
+    """
+    if on:
+        head = table.limit(FEW_ROWS + 1).toArrow()
+        if len(head) <= FEW_ROWS and head.nbytes <= BROADCAST_BYTES:
+            return lookup_bounded(rows, table.sparkSession.createDataFrame(head, table.schema), on, how)
+    return lookup(rows, table, on, how)
+
+
 def _attach_only_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     if how != "left":
         raise ValueError("a lookup without key columns can only be a left join")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrade.errors import require_columns
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup_few
 from roadgrade.operators.ranking import number_rows
 
 SPLIT = "split"
@@ -151,10 +151,11 @@ def with_folds(
     for earlier in range(n_folds - 1):
         block_end = block_end + even_part + (F.pmod(earlier - F.col("_start"), n_folds) < extra).cast("long")
         fold = fold + (F.col("_rank") > block_end).cast("int")
-    blocks = lookup(ranked, classes, [label]).groupBy(label, fold.alias("_number")).agg(F.min(order).alias("_opening"))
+    placed = lookup_few(ranked, classes, [label])
+    blocks = placed.groupBy(label, fold.alias("_number")).agg(F.min(order).alias("_opening"))
     listed = blocks.groupBy(label).agg(F.collect_list(F.struct("_opening", "_number")).alias("_blocks"))
     own_fold = F.array_max(F.filter("_blocks", lambda block: block["_opening"] <= order)["_number"])
-    return lookup(df, listed, [label]).withColumn(name, own_fold).drop("_blocks")
+    return lookup_few(df, listed, [label]).withColumn(name, own_fold).drop("_blocks")
 
 
 def _fixed_quota(size: int) -> Callable[[DataFrame], DataFrame]:
@@ -186,11 +187,11 @@ def _mark_front(
 
     position = F.col("_before") + F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_order"))
     last_rows = (
-        lookup(draws, ends, [*strata, "_bucket"], "inner")
+        lookup_few(draws, ends, [*strata, "_bucket"], "inner")
         .withColumn("_position", position)
         .where("_position = _quota")
         .select(*strata, F.col("_order.draw").alias("_last_draw"), F.col("_order.key").alias("_last_key"))
     )
     last = F.struct(F.col("_last_draw").alias("draw"), F.col("_last_key").alias("key"))
-    marked = lookup(df, last_rows, strata).withColumn(name, F.col("_last_draw").isNotNull() & (order <= last))
+    marked = lookup_few(df, last_rows, strata).withColumn(name, F.col("_last_draw").isNotNull() & (order <= last))
     return marked.drop("_last_draw", "_last_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadgrade.accidents import DISCARDED, KEY, LABEL, ROAD_FLAGS, is_severe
 from roadgrade.operators import statistics
 from roadgrade.operators.cleaning import is_complete, nans_to_nulls, recode_by_table
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup, lookup_few
 from roadgrade.operators.regions import label_regions
 from roadgrade.operators.sketches import quantile_estimates
 from roadgrade.plans.cleaning import clean_reports, with_calendar, with_duration
@@ -44,7 +44,7 @@ def weather_severity(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     classes = counts.groupBy(LABEL).agg(F.sum("n_accidents").alias("n_accidents"))
-    compared = lookup(counts, classes.select(LABEL, _share_within().alias("overall_share")), [LABEL])
+    compared = lookup_few(counts, classes.select(LABEL, _share_within().alias("overall_share")), [LABEL])
     share = _share_within(*conditions)
     lift = (share / F.col("overall_share")).alias("lift")
     return compared.select(*conditions, LABEL, "n_accidents", share.alias("severity_share"), lift, "mean_visibility_mi")

@@ -31,6 +31,24 @@ def test_a_lookup_is_broadcast_only_below_the_limit(skewed, names, monkeypatch,
     assert rows(joined) == rows(skewed.join(names.toDF("other", "name"), F.expr("key <=> other"), how).drop("other"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize(("few_rows", "is_in_plan"), [(300, True), (299, False)])
+def test_only_a_short_table_becomes_part_of_the_plan(skewed, names, monkeypatch, how, few_rows, is_in_plan):
+    monkeypatch.setattr(joins, "FEW_ROWS", few_rows)
+    joined = joins.lookup_few(skewed, names, ["key"], how)
+    assert ("LocalTableScan" in physical_plan(joined)) == is_in_plan
+    assert rows(joined) == rows(skewed.join(names.toDF("other", "name"), F.expr("key <=> other"), how).drop("other"))
+
+
+def test_a_short_table_may_be_empty(skewed, names):
+    assert joins.lookup_few(skewed, names.where("key < 0"), ["key"]).where("name IS NULL").count() == 6000
+
+
+def test_a_bounded_table_is_not_computed_in_advance(skewed, names):
+    failing = names.withColumn("name", F.raise_error("computed").cast("string"))
+    assert "BroadcastHashJoin" in physical_plan(joins.lookup_bounded(skewed, failing, ["key"]))
+
+
 def test_a_shuffled_lookup_spreads_a_hot_key(skewed, names, monkeypatch, setting):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
