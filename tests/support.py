@@ -76,6 +76,14 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_data(spark):
+    """Forget every shuffle output and cached block, as Spark does for an executor that is lost."""
+    context = spark.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def _tolerant(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12, nan_ok=True) if isinstance(value, float) else value
 
