@@ -7,14 +7,14 @@ what a browser does not show as text is left out. Nodes are numbered in page ord
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
 
-PAGE, TEXT = "#page", "#text"
+PAGE, TEXT, ENDED = "#page", "#text", "#ended"
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -105,7 +105,8 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._nodes, self._ends, self._controls = nodes, ends, controls
         self._open = [_Open(PAGE, len(nodes), True, False)]
-        self._n_open = Counter([PAGE])
+        # Where each tag stands among the open elements, so that no tag makes the parser search through them.
+        self._places = defaultdict(list, {PAGE: [0]})
         self._run: list[str] = []
         self._run_names: set[str] = set()
         self._link_chars, self._after_break = 0, False
@@ -139,16 +140,16 @@ class _TreeBuilder(HTMLParser):
             self._nodes.append(_Node(tag, outer.node, self._nodes[outer.node].depth + 1, names))
         else:
             self._open.append(_Open(tag, outer.node, False, is_hidden or outer.is_hidden, outer.inline_names or names))
-        self._n_open[tag] += 1
+        self._places[tag].append(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._n_open[tag]:
-            index = next(index for index in reversed(range(len(self._open))) if self._open[index].tag == tag)
-            if tag in BLOCKS or self._open[index].node == self._open[-1].node:
+        if places := self._places[tag]:
+            element = self._open[places[-1]]
+            if tag in BLOCKS or element.node == self._open[-1].node:
                 self._close(tag)
             else:
                 # An inline element that ends inside a block leaves that block open.
-                self._n_open[self._open.pop(index).tag] -= 1
+                self._open[places.pop()] = element._replace(tag=ENDED)
         elif tag == "p":
             self._end_run()
 
@@ -158,7 +159,7 @@ class _TreeBuilder(HTMLParser):
             self._run.append(data)
             if not data.isspace():
                 self._run_names.add(element.inline_names)
-                self._link_chars += len(data) if self._n_open["a"] else 0
+                self._link_chars += len(data) if self._places["a"] else 0
                 self._after_break = False
 
     def _break_line(self) -> None:
@@ -169,13 +170,13 @@ class _TreeBuilder(HTMLParser):
         self._after_break = True
 
     def _imply_ends(self, tag: str) -> None:
-        if self._open[-1].is_hidden and any(self._n_open[name] for name in UNSHOWN):
+        if self._open[-1].is_hidden and any(self._places[name] for name in UNSHOWN):
             return
-        if self._n_open["p"]:
+        if self._places["p"]:
             self._close("p")
-        if tag in ENDS_SIBLING and any(self._n_open[name] for name in ENDS_SIBLING[tag][0]):
+        if tag in ENDS_SIBLING and any(self._places[name] for name in ENDS_SIBLING[tag][0]):
             siblings, holders = ENDS_SIBLING[tag]
-            found = next(each.tag for each in reversed(self._open) if each.tag in siblings or each.tag in holders)
+            found = max(siblings | holders, key=lambda name: self._places[name][-1:])
             if found in siblings:
                 self._close(found)
         self._end_run()
@@ -186,7 +187,9 @@ class _TreeBuilder(HTMLParser):
             if element.is_block:
                 self._end_run()
                 self._ends[element.node] = len(self._nodes)
-            self._n_open[self._open.pop().tag] -= 1
+            self._places[self._open.pop().tag].pop()
+            while self._open and self._open[-1].tag == ENDED:
+                self._open.pop()
             if element.tag == tag:
                 return
 
