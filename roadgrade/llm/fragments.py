@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from roadgrade.llm.batches import balanced_runs, bounds
+from roadgrade.llm.batches import balanced_runs, bounds, code_points
 
 MARKS = ".,;:!?#$%&*"
 
@@ -23,6 +23,10 @@ WIDE_SPACES = [
     int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace() or point == 0x180E
 ]
 
+# The code points from which UTF-8 takes one more byte.
+UTF8_STEPS = [0, 0x80, 0x800, 0x10000]
+
+LONG_FRAGMENT_BYTES = 256
 LOOKUP_BYTES = 10 * 2**20
 ENCODE_BYTES = 2**17
 CACHE_BYTES = 8 * 2**20
@@ -45,6 +49,22 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return fragments, np.searchsorted(offsets, edges)
 
 
+def cut_long(
+    fragments: pa.Array, firsts: np.ndarray, seams: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut the long ones among fragments again, after the characters that `seams` picks from their code points."""
+    edges = bounds(pc.binary_length(fragments).to_numpy())
+    cuts = []
+    for index in np.flatnonzero(np.diff(edges) > LONG_FRAGMENT_BYTES):
+        points = code_points(fragments[index : index + 1])
+        cuts.append(edges[index] + np.cumsum(np.searchsorted(UTF8_STEPS, points, "right"))[seams(points)])
+    if not cuts:
+        return fragments, firsts
+    offsets = np.unique(np.concatenate([edges, *cuts]).astype(np.int32))
+    finer = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), fragments.buffers()[2])
+    return finer, np.searchsorted(offsets, edges[firsts])
+
+
 def stay_whole(tokens: list[str]) -> bool:
     """Whether none of these tokens has a safe boundary inside."""
     return len(cut(pa.array(tokens, pa.string()))[0]) == len(tokens)

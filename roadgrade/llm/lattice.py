@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import count
+from functools import lru_cache
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from roadgrade.llm.batches import bounds, code_points
 NO_PIECE = -1
 POINT_BITS = 21
 
+# How many surplus partial paths, and the arrivals of how many positions, a search holds at a time.
+SEARCH_ROOM = 1024
+
 
 class PieceTrie:
     """Pieces and their scores, in a form that finds all occurrences in a batch of texts at once."""
@@ -27,6 +31,16 @@ class PieceTrie:
         self.piece_at = np.array([pieces.get(prefix, NO_PIECE) for prefix in prefixes])
         self.scores = np.append(scores, -np.inf)
         self.unknown, self.longest = unknown, max(map(len, pieces))
+        self._pairs = np.unique([ord(a) << POINT_BITS | ord(b) for piece in pieces for a, b in pairwise(piece)])
+        self._singles = np.array([ord(piece) for piece in pieces if len(piece) == 1])
+
+    def seams(self, points: np.ndarray, joins_unknown: bool) -> np.ndarray:
+        """The characters after which every path has a boundary, because no piece holds them with the next one."""
+        is_joined = np.isin(points[:-1].astype(np.int64) << POINT_BITS | points[1:], self._pairs)
+        if joins_unknown:
+            is_unknown = ~np.isin(points, self._singles)
+            is_joined |= is_unknown[:-1] & is_unknown[1:]
+        return np.flatnonzero(~is_joined)
 
 
 class Lattice:
@@ -55,16 +69,19 @@ class Lattice:
         lasts = np.flatnonzero(is_last)
         return lasts, self.pieces[lasts, self._best_length[lasts] - 1], self._lead[lasts]
 
-    def paths(self, start: int, end: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
-        """All paths over characters `start` to `end`, best first: what each loses, and its (last character, piece).
+    def paths(self, start: int, end: int, n_best: int) -> Iterator[tuple[float, list[tuple[int, int]]]]:
+        """The `n_best` paths over characters `start` to `end`: what each loses, and its (last character, piece).
 
         This is A* from the end backwards. The forward score of a position is exactly the best that the way to it can
         add, so a partial path's priority is the score of its best completion, held here as its loss against the best
-        path. Ties go to the path nearest the start, so no more is expanded than the paths that are asked for.
+        path. Ties go to the path nearest the start, so no more is expanded than the paths that are asked for, and
+        partial paths behind the leading `n_best` are never reached and can be forgotten.
         """
-        arrivals, tiebreak = {}, count(1)
+        arrivals, tiebreak = lru_cache(SEARCH_ROOM)(self._arrivals), count(1)
         frontier = [(0.0, end, 0, None)]
-        while frontier:
+        while frontier and n_best:
+            if len(frontier) > n_best + SEARCH_ROOM:
+                frontier = heapq.nsmallest(n_best, frontier)
             loss, position, _, suffix = heapq.heappop(frontier)
             if position == start:
                 path = []
@@ -72,10 +89,9 @@ class Lattice:
                     step, suffix = suffix
                     path.append(step)
                 yield loss, path
+                n_best -= 1
                 continue
-            if position not in arrivals:
-                arrivals[position] = self._arrivals(position)
-            for extra, origin, step in arrivals[position]:
+            for extra, origin, step in arrivals(position):
                 heapq.heappush(frontier, (loss + extra, origin, next(tiebreak), (step, suffix)))
 
     def _arrivals(self, position: int) -> list[tuple[float, int, tuple[int, int]]]:

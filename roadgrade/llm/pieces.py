@@ -2,18 +2,19 @@
 
 A segmentation's score is the sum of its pieces' log-probabilities. A unigram model stores those. A BPE model stores
 merge ranks, which are turned into log-probabilities by Zipf's law; its best path is a valid and short encoding, but
-not always the one that the merge order gives. `tokens` and `token_records` give that one.
+not always the one that the merge order gives. That one, which a served model sees, is returned beside the N best.
 
 No piece spans two words, so the forward pass runs once per distinct word. It also gives each word's lead over its
 second-best path, and the N best paths of a text can differ only in the N - 1 words with the least leads. The backward
-A* search therefore runs on those words alone, however long the text is.
+A* search therefore runs on those words alone, however long the text is. Long runs without spaces, as in Chinese or in
+encoded data, are first divided wherever no piece joins two characters.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from roadgrade.llm import fragments
 from roadgrade.llm.batches import as_lists, as_structs, bounds, map_texts, per_worker
 from roadgrade.llm.findings import unused_name
 from roadgrade.llm.lattice import Lattice, PieceTrie
-from roadgrade.llm.tokens import SPACE_MARK, keeps_words_apart, normalized, read_vocabulary
+from roadgrade.llm.tokens import KEEP_SPACES, SPACE_MARK, keeps_words_apart, normalized, read_vocabulary
 
 # A character without a piece scores this much less than the worst piece, as in SentencePiece itself.
 UNKNOWN_PENALTY = 10.0
@@ -39,6 +40,7 @@ ENCODING = {
     "score": "double",
     "alternatives": "array<struct<score double, edits array<struct<start int, n_replaced int, piece_ids array<int>>>>>",
     "round_trip": "boolean",
+    "standard_ids": "array<int>",
 }
 EDIT = pa.struct({"start": pa.int32(), "n_replaced": pa.int32(), "piece_ids": pa.list_(pa.int32())})
 ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(EDIT)}))
@@ -49,7 +51,8 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
 
     `alternatives` has up to `n_best - 1` entries in descending score, each stored as its edits to `piece_ids`; see
     `apply_edits`. Among equal scores, longer pieces at the end come first. `round_trip` says whether decoding gives
-    the text back, which it does unless the model normalises it or it holds the model's mark for a space. A null or
+    the text back, which it does unless the model normalises it or it holds the model's mark for a space.
+    `standard_ids` is the SentencePiece library's own encoding, for training without varied segmentations. A null or
     empty text has no pieces, the score 0 and no alternatives. Every row is encoded where it lies.
     """
     if n_best < 1:
@@ -83,10 +86,11 @@ def decode_pieces(df: DataFrame, model_path: str) -> DataFrame:
 
 
 class PieceModel:
-    """A SentencePiece model over Arrow arrays. The library only reads the file and normalises texts."""
+    """A SentencePiece model over Arrow arrays. The library reads the file, normalises and gives `standard_ids`."""
 
     def __init__(self, content: bytes) -> None:
         self._processor = processor = SentencePieceProcessor(model_proto=content)
+        self._word_encoder = SentencePieceProcessor(model_proto=content + KEEP_SPACES)
         ids = range(len(processor))
         kinds = (processor.is_unknown, processor.is_control, processor.is_unused, processor.is_byte)
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in kinds)]
@@ -96,6 +100,8 @@ class PieceModel:
         self._byte_pieces = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self._has_bytes = processor.is_byte(int(self._byte_pieces[0]))
         self._can_cut = keeps_words_apart(processor)
+        # Without byte pieces, the library makes one piece of a run of unknown characters.
+        self._seams = partial(self._trie.seams, joins_unknown=not self._has_bytes)
         self._added_prefix = " " * processor.normalize("a").startswith(SPACE_MARK)
         self._best_paths = fragments.FragmentCache(self._viterbi, CACHE_BYTES)
 
@@ -108,7 +114,8 @@ class PieceModel:
         """The fields of `ENCODING` for each text."""
         plain = normalized(self._processor, texts)
         words, firsts = fragments.cut(plain) if self._can_cut else (plain, np.arange(len(plain) + 1))
-        ids, word_scores, leads = self._best_paths(words).flatten()
+        words, firsts = fragments.cut_long(words, firsts, self._seams)
+        ids, word_scores, leads, standard_ids = self._best_paths(words).flatten()
         offsets = ids.offsets.to_numpy()
         piece_ids = as_lists(ids.values, np.diff(offsets[firsts]))
         owners = np.repeat(np.arange(len(texts)), np.diff(firsts))
@@ -120,13 +127,14 @@ class PieceModel:
         edges, alternatives = lattice.edges.tolist(), []
         for score, first, chosen, at in zip(scores, firsts, contested, bounds(list(map(len, contested)))):
             starts = (offsets[chosen] - offsets[first]).tolist()
-            found = self._alternatives(lattice, edges[at : at + len(chosen) + 1], starts, score)
-            alternatives.append(list(islice(found, n_best - 1)))
+            found = self._alternatives(lattice, edges[at : at + len(chosen) + 1], starts, score, n_best)
+            alternatives.append(list(found))
         return as_structs(
             piece_ids=piece_ids,
             score=scores,
             alternatives=pa.array(alternatives, ALTERNATIVES),
             round_trip=pc.equal(self.decode(piece_ids), texts),
+            standard_ids=as_lists(standard_ids.values, np.diff(standard_ids.offsets.to_numpy()[firsts])),
         )
 
     def decode(self, piece_ids: pa.ListArray) -> pa.Array:
@@ -147,12 +155,15 @@ class PieceModel:
             ids=as_lists(ids, np.bincount(owners, widths, len(words)).astype(np.int64)),
             score=np.bincount(owners, self.scores[pieces], len(words)).astype(float),
             lead=leads,
+            standard_ids=pa.array(self._word_encoder.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32())),
         )
 
-    def _alternatives(self, lattice: Lattice, edges: list[int], starts: list[int], score: float) -> Iterator[dict]:
+    def _alternatives(
+        self, lattice: Lattice, edges: list[int], starts: list[int], score: float, n_best: int
+    ) -> Iterator[dict]:
         """The paths after the best through the words between `edges`, whose best pieces begin at `starts`."""
         best = None
-        for loss, path in lattice.paths(edges[0], edges[-1]):
+        for loss, path in lattice.paths(edges[0], edges[-1], n_best):
             by_word = [[] for _ in starts]
             for last, piece in path:
                 ids = [piece]

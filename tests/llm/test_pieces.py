@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from roadgrade.llm import pieces, queries
+from roadgrade.llm import fragments, lattice, pieces, queries
 from roadgrade.llm.tokens import read_vocabulary, vocabulary_path
 from tests.llm.corpus import CLASHING_NAMES, by_id, documents, prose
 
@@ -77,11 +77,35 @@ def test_ties_do_not_blow_up_the_search(model):
         assert len(spelt_out(encoding)) == 6
 
 
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("theaQ7 .\né漢\U000e0001", max_size=40), min_size=1, max_size=3), st.integers(1, 8))
+def test_cutting_at_seams_and_forgetting_paths_change_no_result(model, library, texts, n_best):
+    whole = model.encode(pa.array(texts), n_best).to_pylist()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fragments, "LONG_FRAGMENT_BYTES", 0)
+        patch.setattr(lattice, "SEARCH_ROOM", 0)
+        divided = model.encode(pa.array(texts), n_best).to_pylist()
+    for text, expected, found in zip(texts, whole, divided):
+        assert found["piece_ids"] == expected["piece_ids"]
+        assert list(spelt_out(found).values()) == list(spelt_out(expected).values())
+        assert {library.decode(list(ids)) for ids in spelt_out(found)} == {text}
+        assert found["standard_ids"] == expected["standard_ids"] == library.encode(text)
+
+
+def test_a_long_text_without_spaces_has_short_edits(model, library):
+    text = "漢字かなthere7another" * 20_000
+    encoding = model.encode(pa.array([text]), 4)[0].as_py()
+    assert [len(edit["piece_ids"]) < 10 for each in encoding["alternatives"] for edit in each["edits"]] == [True] * 3
+    assert encoding["round_trip"]
+    assert encoding["standard_ids"] == library.encode(text)
+
+
 def test_the_library_decodes_the_report_to_the_texts(spark, corpus_dir, texts, library):
     report = by_id(queries.piece_encodings(spark, corpus_dir))
     for doc_id, text in texts.items():
         assert {library.decode(list(ids)) for ids in spelt_out(report[doc_id])} == {text.replace("\u2581", " ")}
         assert report[doc_id].round_trip == ("\u2581" not in text)
+        assert report[doc_id].standard_ids == library.encode(text)
     by_merge_order = sum(len(library.encode(text)) for text in texts.values())
     assert sum(row.n_pieces for row in report.values()) == pytest.approx(by_merge_order, rel=0.02)
 
