@@ -9,7 +9,7 @@ A record is, in little-endian order:
 
 A checksum is masked by rotating it right by 15 bits and adding a constant, so that data which itself holds checksums
 is still checked well. A finished version of the output has the record files in `shards/` and the Parquet table
-`index/`.
+`index/`. What a lost task had begun to write stays apart, in `drafts/`.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from roadgrade.llm import fragments
 from roadgrade.llm.batches import BATCH_BYTES, balanced_runs, bounds
 from roadgrade.llm.text import or_empty
 from roadgrade.llm.tokens import Encoder, shared_encoder
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup_bounded
 from roadgrade.sources import files
 from roadgrade.sources.scratch import spill
 from roadgrade.sources.store import Versioned
@@ -83,7 +83,7 @@ def write_token_records(
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id all stay, ordered by a
     digest of their text. Without `n_shards` Spark sizes the shards like any shuffle. A shard gets its name only when
-    it is complete and a repeated task writes the same bytes, so lost executors leave no mark. An earlier output at
+    it is complete and a repeated task writes the same bytes, so lost executors do no harm. An earlier output at
     `path` stays in force until the new one is whole.
     """
     spark = docs.sparkSession
@@ -93,13 +93,14 @@ def write_token_records(
     with Versioned(spark, path).new_version() as folder:
         system, shards = files.resolve(spark, f"{folder}/shards")
         system.mkdirs(shards)
+        system.mkdirs(files.resolve(spark, f"{folder}/drafts")[1])
         address = system.makeQualified(shards).getParent().toString()
         write = partial(_write_shard, address, shared_encoder(spark, tokenizer_path), end_id)
         schema = "doc_id long, shard int, offset long, n_bytes long, n_tokens long, start long"
         entries = spill(ranges.sortWithinPartitions(*order).mapInArrow(write, schema))
         totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
         before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
-        index = lookup(entries, before, ["shard"]).withColumn("start", F.col("start") + F.col("before"))
+        index = lookup_bounded(entries, before, ["shard"]).withColumn("start", F.col("start") + F.col("before"))
         index.drop("before").write.parquet(f"{folder}/index")
     return TokenRecords(spark, address)
 
@@ -140,7 +141,7 @@ def _write_shard(
     shard, start = TaskContext.get().partitionId(), 0
     end = np.array([end_id], "<u2" if max(encoder().n_ids, end_id + 1) <= 2**16 else "<u4")
     system, path = _shard_file(folder, shard)
-    draft = f"{path}.{uuid.uuid4().hex}.partial"
+    draft = f"{path.rpartition('/shards/')[0]}/drafts/{shard:06d}-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
         for rows in chain([first], runs):
             sequences = [np.concatenate([ids.astype(end.dtype), end]) for ids in encoder().encode(rows["text"])]

@@ -1,4 +1,4 @@
-"""The corpus pipeline, and every report on empty tables. The planted texts are made up for the tests."""
+"""The corpus pipeline, and every report on empty tables and after a loss. The planted texts are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ import corpus_pipeline
 from roadgrade.llm import pieces, queries
 from roadgrade.sources.tables import small_table
 from tests.llm.corpus import CLASHING_NAMES, DIGEST, by_id, documents, prose
+from tests.support import lose_executor_data
 
 REPORTS = [
     queries.license_report,
@@ -52,3 +53,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, report):
     assert report(spark, empty_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
+def test_a_report_is_rebuilt_after_executors_lose_their_data(spark, corpus_dir, report):
+    result = report(spark, corpus_dir)
+    expected = by_id(result)
+    lose_executor_data(spark)
+    assert by_id(result) == expected != {}
