@@ -6,8 +6,12 @@ in the join. A fuller filter lets more documents into the shuffle; it never chan
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadgrade.llm.text import or_empty
 from roadgrade.sources.scratch import checkpoint_summary
@@ -35,6 +39,13 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """What a scan looks for, as a table that built-in functions unpack from one literal."""
+    names = StructType.fromDDL(schema).names
+    packed = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(packed, f"array<struct<{schema}>>")))
+
+
 def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
     """Add `text` to findings that have one row per `key`. A repeated document repeats its row."""
     findings = checkpoint_summary(findings)
@@ -59,6 +70,14 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return cleared.union(suspects.join(rejected.toDF(key), document_key() == F.col(key), "left_anti"))
 
 
+def one_of_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of `docs` for each `key` of `chosen`. Each task drops its own repeats before anything is shuffled."""
+    suspects, _ = _sift(docs, document_key(), chosen)
+    key = unused_name(docs, "key")
+    distinct = suspects.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(chosen.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+
+
 def _sift(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have findings, and those that certainly have none."""
     n_slots = min(findings.count() // KEYS_PER_SLOT + 1, MAX_FILTER_SLOTS)

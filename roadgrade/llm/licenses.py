@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from roadgrade.functions.values import let
 from roadgrade.llm import text
-from roadgrade.llm.findings import keyed_texts, with_texts
+from roadgrade.llm.findings import keyed_texts, literal_table, with_texts
 from roadgrade.llm.license_templates import TEMPLATES, Template
 from roadgrade.operators.joins import lookup
-from roadgrade.sources.tables import small_table
 
 # For edit distances each word of a template is spelt as one character from here on, and any other word as "?".
 FIRST_LETTER = 0x10000
@@ -50,7 +49,7 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], gram_words: in
         letters = [chr(FIRST_LETTER + words.index(word)) for word in words]
         rows.append((number, template.label, words, letters, len(words), max_edits))
     schema = "template int, label string, words array<string>, letters array<string>, length int, max_edits int"
-    return small_table(spark, rows, schema)
+    return literal_table(spark, rows, schema)
 
 
 def _grams(df: DataFrame, gram_words: int, *keep: str) -> DataFrame:

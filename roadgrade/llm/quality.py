@@ -25,7 +25,7 @@ from roadgrade.errors import InputError
 from roadgrade.llm.batches import as_lists, as_structs, balanced_runs, bounds, code_points, map_texts
 from roadgrade.llm.findings import unused_name
 from roadgrade.llm.text import or_empty
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup_bounded
 from roadgrade.sources.scratch import checkpoint_summary
 
 # Character classes: first those that are lists of characters, then those of Unicode categories, then all the rest.
@@ -257,7 +257,8 @@ def _common_words(counts: DataFrame, n_common_words: int) -> DataFrame:
     panels = range(N_PANELS)
     sums = F.array(*(F.sum(F.col("counts")[panel]) for panel in panels))
     per_word = checkpoint_summary(counts.groupBy("lang", "word").agg(sums.alias("counts")))
-    with_totals = lookup(per_word.where("word != ''"), per_word.groupBy("lang").agg(sums.alias("totals")), ["lang"])
+    per_language = per_word.groupBy("lang").agg(sums.alias("totals"))
+    with_totals = lookup_bounded(per_word.where("word != ''"), per_language, ["lang"])
     shares = F.array_compact(F.zip_with("counts", "totals", F.try_divide))
     ordered = with_totals.withColumn("shares", F.sort_array(shares))
     medians = ordered.selectExpr("*", "(shares[(size(shares) - 1) div 2] + shares[size(shares) div 2]) / 2 AS share")

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrade.functions.values import let
-from roadgrade.llm.findings import annotate, keyed_texts, unused_name, with_texts
+from roadgrade.llm.findings import annotate, keyed_texts, literal_table, unused_name, with_texts
 from roadgrade.llm.trigrams import ANYTHING, Query, trigram_query
-from roadgrade.operators.joins import lookup
-from roadgrade.sources.tables import small_table
+from roadgrade.operators.joins import lookup_bounded
 
 # Texts are cut into overlapping blocks first, so that a trigram's row never carries a whole text.
 BLOCK_BYTES = 512
@@ -104,11 +103,13 @@ def redact_secrets(
 def postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """The inverted index of `trigrams`: a row of `key` and `trigram`, its position, per occurrence in either case."""
     spellings = {
-        ("".join(letters).encode(), number)
+        ("".join(letters), number)
         for number, trigram in enumerate(trigrams)
         for letters in product(*zip(trigram, trigram.upper()))
     }
-    terms = small_table(docs.sparkSession, sorted(spellings), "spelling binary, trigram int")
+    # Trigrams are ASCII, so no set of rules has more than 2**21 spellings.
+    terms = literal_table(docs.sparkSession, sorted(spellings), "spelling string, trigram int")
+    terms = terms.withColumn("spelling", F.col("spelling").cast("binary"))
 
     def blocks(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(BLOCK_BYTES))
@@ -117,7 +118,7 @@ def postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     cut = keyed_texts(docs).select("key", F.explode(let(F.col("text").cast("binary"), blocks)).alias("block"))
     places = cut.selectExpr("key", "block", "explode(sequence(1, greatest(length(block) - 2, 1))) AS at")
     every_trigram = places.selectExpr("key", "substring(block, at, 3) AS spelling")
-    return lookup(every_trigram, terms, ["spelling"], "inner").select("key", "trigram")
+    return lookup_bounded(every_trigram, terms, ["spelling"], "inner").select("key", "trigram")
 
 
 def candidates(docs: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
