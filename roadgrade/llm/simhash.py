@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrade.llm.batches import map_texts
-from roadgrade.llm.findings import annotate, document_key, unused_name
+from roadgrade.llm.findings import document_key, one_of_each, without
 from roadgrade.operators.joins import lookup
 from roadgrade.operators.regions import connected_components
 from roadgrade.sources.scratch import checkpoint, checkpoint_summary
@@ -60,15 +60,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep exactly one row of each group of `near_duplicate_groups`: that with the least id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    fate = unused_name(docs, "fate")
-    verdict = F.when(F.col("key") != F.col("leader"), "copy").when(F.col("count") > 1, "repeated")
-    exceptions = groups.groupBy("key", "leader").count().select("key", verdict.alias(fate)).dropna(subset=fate)
-    marked = annotate(docs, exceptions, fate, F.lit("single"))
-    key = unused_name(marked, "key")
-    repeated = marked.where(F.col(fate) == "repeated").withColumn(key, document_key()).dropDuplicates([key]).drop(key)
-    return marked.where(F.col(fate) == "single").union(repeated).drop(fate)
+    """Keep exactly one row of each group of `near_duplicate_groups`: that with the least id.
+
+    If several rows have that id and text, one of them stays. Only then do the documents take a further pass.
+    """
+    counted = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("key", "leader").count()
+    surplus = counted.where("key != leader OR count > 1").selectExpr("key", "key = leader AS is_leader")
+    surplus = checkpoint_summary(surplus)
+    kept, repeated = without(docs, surplus), surplus.where("is_leader")
+    return kept if repeated.isEmpty() else kept.union(one_of_each(docs, repeated))
 
 
 def fingerprint(name: str, shingle_words: int = 3) -> Column:
