@@ -17,3 +17,8 @@ def test_forests_on_many_rows_take_turns_and_cache_no_node_ids(spark, training):
     assert large.fits_at_once == large.learners_at_once == accidents.FOREST_SEARCH._fits_at_once(large) == 1
     assert accidents.FOREST._sampling(training)["cacheNodeIds"]
     assert training.learners_at_once == concurrency.PARALLELISM
+
+
+def test_a_forest_gets_further_partitions_only_when_its_rows_fill_them(training):
+    sizes = (900, 80_000, 1_000_000, 9_000_000, 50_000_000)
+    assert [sized(training, size).n_partitions(accidents.FOREST.EFFORT) for size in sizes] == [1, 8, 12, 12, 50]
