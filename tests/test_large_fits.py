@@ -1,9 +1,12 @@
 """What keeps fits on many rows affordable: their tasks, their caches, and the passes that they share."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 from roadgrade import accidents
-from roadgrade.learning import concurrency
+from roadgrade.learning import GridSearch, Logistic, concurrency
+from roadgrade.learning.logistic import LogisticClassifier
+from roadgrade.operators.scaling import RangeScaler
 
 
 def sized(training, n_rows):
@@ -11,6 +14,11 @@ def sized(training, n_rows):
     return replace(training, class_sizes={10: n_rows // 2, 30: n_rows // 2})
 
 
+def watched(owner, name):
+    """Record the calls of a function or method, which still does its work."""
+    return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 def test_forests_on_many_rows_take_turns_and_cache_no_node_ids(spark, training):
     large = sized(training, concurrency.CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
     assert not accidents.FOREST._sampling(large)["cacheNodeIds"]
@@ -22,3 +30,12 @@ def test_forests_on_many_rows_take_turns_and_cache_no_node_ids(spark, training):
 def test_a_forest_gets_further_partitions_only_when_its_rows_fill_them(training):
     sizes = (900, 80_000, 1_000_000, 9_000_000, 50_000_000)
     assert [sized(training, size).n_partitions(accidents.FOREST.EFFORT) for size in sizes] == [1, 8, 12, 12, 50]
+
+
+def test_a_penalty_search_learns_ranges_once_per_fold_and_scores_once_per_fit(training):
+    also = ("macro_f1", "macro_precision")
+    search = GridSearch(Logistic(max_iter=2), {"C": [0.1, 1.0]}, 2, "log_loss", parallelism=1, also=also)
+    with patch.object(RangeScaler, "fit", wraps=RangeScaler.fit) as ranges:
+        with watched(LogisticClassifier, "_with_probabilities") as scorings:
+            assert search.score_folds(training).dropna().count() == 4
+    assert (ranges.call_count, scorings.call_count) == (2, 4)
