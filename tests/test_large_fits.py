@@ -3,10 +3,13 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import pytest
+
 from roadgrade import accidents
 from roadgrade.learning import GridSearch, Logistic, concurrency
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
+from roadgrade.plans import studies
 
 
 def sized(training, n_rows):
@@ -19,6 +22,18 @@ def watched(owner, name):
     return patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
 
 
+def parallelism_without_room(job, spark, data_dir):
+    """How many of its parts a job starts at once when a single fit fills the memory."""
+
+    def stop(spark, action, items, parallelism=concurrency.PARALLELISM):
+        raise InterruptedError(parallelism)
+
+    with patch.object(concurrency, "CACHED_ROWS_PER_CORE", 1), patch(f"{job.__module__}.map_concurrently", stop):
+        with pytest.raises(InterruptedError) as stopped:
+            job(spark, data_dir)
+    return stopped.value.args[0]
+
+
 def test_forests_on_many_rows_take_turns_and_cache_no_node_ids(spark, training):
     large = sized(training, concurrency.CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
     assert not accidents.FOREST._sampling(large)["cacheNodeIds"]
@@ -39,3 +54,7 @@ def test_a_penalty_search_learns_ranges_once_per_fold_and_scores_once_per_fit(tr
         with watched(LogisticClassifier, "_with_probabilities") as scorings:
             assert search.score_folds(training).dropna().count() == 4
     assert (ranges.call_count, scorings.call_count) == (2, 4)
+
+
+def test_contests_that_fill_the_memory_take_turns(spark, small_dir):
+    assert parallelism_without_room(studies.compare_models_across_splits, spark, small_dir) == 1
