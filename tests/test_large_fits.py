@@ -4,12 +4,14 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadgrade import accidents
-from roadgrade.learning import GridSearch, Logistic, concurrency
+from roadgrade.learning import GridSearch, Logistic, RandomForest, TrainingSet, concurrency
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
+from tests.support import physical_plan
 
 
 def sized(training, n_rows):
@@ -58,3 +60,14 @@ def test_a_penalty_search_learns_ranges_once_per_fold_and_scores_once_per_fit(tr
 
 def test_contests_that_fill_the_memory_take_turns(spark, small_dir):
     assert parallelism_without_room(studies.compare_models_across_splits, spark, small_dir) == 1
+
+
+def test_cached_vectors_give_the_same_forest_and_serve_only_their_own_rows(training):
+    folded, fold, learner = training.with_folds(2).shared(), F.col(TrainingSet.FOLD), RandomForest(3, n_estimators=3)
+    with folded.leaving_out(fold) as other_folds:
+        others = other_folds(0)
+        assert "InMemoryTableScan" in physical_plan(others.for_mllib())
+        assert replace(others, rows=others.rows.limit(5)).for_mllib().count() == 5
+        from_cache = learner.fit(others)
+    assert "InMemoryTableScan" not in physical_plan(others.for_mllib())
+    assert from_cache.nodes.to_table() == learner.fit(folded.where(fold != 0)).nodes.to_table()
