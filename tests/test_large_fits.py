@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadgrade import accidents
-from roadgrade.learning import GridSearch, Logistic, RandomForest, TrainingSet, concurrency
+from roadgrade.learning import (
+    DecisionTree,
+    GridSearch,
+    Logistic,
+    RandomForest,
+    SubspaceBagging,
+    TrainingSet,
+    concurrency,
+    trees,
+)
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
@@ -71,3 +80,11 @@ def test_cached_vectors_give_the_same_forest_and_serve_only_their_own_rows(train
         from_cache = learner.fit(others)
     assert "InMemoryTableScan" not in physical_plan(others.for_mllib())
     assert from_cache.nodes.to_table() == learner.fit(folded.where(fold != 0)).nodes.to_table()
+
+
+def test_bagged_trees_that_fill_the_memory_take_turns_and_come_out_the_same(training):
+    learner = SubspaceBagging(DecisionTree(max_depth=2), n_estimators=2, feature_share=0.75)
+    with patch.object(concurrency, "CACHED_ROWS_PER_CORE", 1), watched(trees, "map_concurrently") as growing:
+        in_turns = learner.fit(training)
+    assert growing.call_args.args[3:] == (1,)
+    assert in_turns.nodes.to_table() == learner.fit(training).nodes.to_table()
