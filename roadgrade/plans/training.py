@@ -187,7 +187,8 @@ def tune_with_caller_options(
         test_score = F.when(F.col("is_best"), held_out).cast("double").alias("test_score")
         return grid.join(ranking, "grid_position").select(*grid.columns, "n_folds", "mean_score", "is_best", test_score)
 
-    return publish(reduce(DataFrame.unionByName, map_concurrently(spark, tune, grids)), f"{folder}/candidates")
+    candidates = map_concurrently(spark, tune, grids, training.learners_at_once)
+    return publish(reduce(DataFrame.unionByName, candidates), f"{folder}/candidates")
 
 
 def tune_logistic_penalty(

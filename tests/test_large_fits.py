@@ -20,6 +20,7 @@ from roadgrade.learning import (
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
+from roadgrade.plans.training import tune_with_caller_options
 from tests.support import physical_plan
 
 
@@ -88,3 +89,7 @@ def test_bagged_trees_that_fill_the_memory_take_turns_and_come_out_the_same(trai
         in_turns = learner.fit(training)
     assert growing.call_args.args[3:] == (1,)
     assert in_turns.nodes.to_table() == learner.fit(training).nodes.to_table()
+
+
+def test_searches_that_fill_the_memory_take_turns(spark, small_dir):
+    assert parallelism_without_room(tune_with_caller_options, spark, small_dir) == 1
