@@ -82,11 +82,17 @@ def drop_incomplete(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     return df.dropna(subset=other_columns(df, *ignoring))
 
 
-def merge_copies(df: DataFrame, key: str | None = None, count_as: str | None = None) -> DataFrame:
+def merge_copies(
+    df: DataFrame, key: str | None = None, count_as: str | None = None, dropping: Sequence[str] = ()
+) -> DataFrame:
     """Merge rows that are equal in everything but `key`, keeping the least key and, if asked, counting them.
 
     Every task merges its own copies before the shuffle, so a row that is repeated very often costs no more.
+    The columns in `dropping` are compared but not returned, so only their digest is shuffled.
     """
+    if dropping:
+        narrow = df.withColumn("_dropped", content_digest(df, dropping)).drop(*dropping)
+        return merge_copies(narrow, key, count_as).drop("_dropped")
     keys, counted = [key] if key else [], [count_as] if count_as else []
     packed = df.select(*keys, F.struct(*other_columns(df, *keys)).alias("_row"))
     # The least of a text key makes Spark aggregate by sorting. A leading hash settles nearly every comparison, and

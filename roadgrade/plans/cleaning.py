@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,16 +58,17 @@ def fill_weather(reports: DataFrame, fill_values: DataFrame | None = None) -> Da
     return imputer.restricted_to(reports).fill(standardize(reports), fill_values)
 
 
-def clean_reports(reports: DataFrame, fill_values: DataFrame | None = None) -> DataFrame:
+def clean_reports(reports: DataFrame, fill_values: DataFrame | None = None, dropping: Sequence[str] = ()) -> DataFrame:
     """Fill weather gaps, drop reports that still miss a value, and merge repeats under their least key.
 
     Only the times, the state and the wind direction must exist; a rule whose column is absent is skipped. An unknown
-    column is never filled but counts for completeness and comparison.
+    column is never filled but counts for completeness and comparison. So do those in `dropping`, which are left out.
     """
     # The calendar fields follow from the start time, so they need not travel through the shuffle.
     filled = fill_weather(reports, fill_values).drop(*accidents.CALENDAR)
     complete = cleaning.drop_incomplete(filled, ignoring=[KEY])
-    return with_calendar(cleaning.merge_copies(complete, KEY if KEY in reports.columns else None))
+    key = KEY if KEY in reports.columns else None
+    return with_calendar(cleaning.merge_copies(complete, key, dropping=cleaning.present(complete, dropping)))
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -57,7 +57,8 @@ class SeverityModel(Stage):
     def fit(cls, learner: Learner, reports: DataFrame) -> SeverityModel:
         """Learn all three parts from raw reports."""
         fill_values = checkpoint(learn_fill_values(reports))
-        return cls.fit_on_rows(learner, spill(model_columns(clean_reports(reports, fill_values))), fill_values)
+        clean = clean_reports(reports, fill_values, dropping=accidents.DESCRIPTIVE)
+        return cls.fit_on_rows(learner, spill(model_columns(clean)), fill_values)
 
     @classmethod
     def fit_on_rows(cls, learner: Learner, rows: DataFrame, fill_values: DataFrame) -> SeverityModel:
@@ -187,7 +188,9 @@ def _retrain_without_newest(spark: SparkSession, data_dir: str) -> tuple[Severit
     latest = spill(latest_messages(read_table(spark, data_dir, "accident_feed")))
     merged = with_corrections(archive, latest)
     fill_values = checkpoint(learn_fill_values(merged))
-    clean = spill(clean_reports(merged, fill_values))
+    # A saved model needs the state of the held-out reports to look up its fill values.
+    unused = [name for name in accidents.DESCRIPTIVE if name not in accidents.REQUIRED]
+    clean = spill(clean_reports(merged, fill_values, dropping=unused))
 
     added = lookup(clean, latest.select(KEY).join(archive, KEY, "left_anti"), [KEY], "left_semi")
     newest_first = number_rows(added, [F.desc("start_time"), F.desc(KEY)], "_age")

@@ -85,3 +85,11 @@ def test_cleaning_shuffles_the_reports_once_and_stays_in_the_jvm(spark, small_di
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_min" in plan
     assert not any(step in plan for step in ("Python", "Window", "SortMergeJoin", "wind_chill_f"))
+
+
+def test_columns_that_are_dropped_while_merging_still_tell_rows_apart(spark):
+    values = [(1, 7, "a", 0.0), (2, 7, "a", -0.0), (3, 7, "b", 0.0), (4, 7, None, 0.0), (5, 7, "", 0.0)]
+    df = spark.createDataFrame([*values, (6, 8, "a", 0.0)], "id int, size int, note string, reading double")
+    merged = cleaning.merge_copies(df, "id", "n", dropping=["note", "reading"])
+    assert merged.columns == ["id", "size", "n"]
+    assert rows(merged) == [(1, 7, 2), (3, 7, 1), (4, 7, 1), (5, 7, 1), (6, 8, 1)]
