@@ -15,12 +15,14 @@ from roadgrade.learning import (
     SubspaceBagging,
     TrainingSet,
     concurrency,
+    training_set,
     trees,
 )
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
 from roadgrade.plans.training import tune_with_caller_options
+from tests.examples import FEATURES
 from tests.support import physical_plan
 
 
@@ -93,3 +95,11 @@ def test_bagged_trees_that_fill_the_memory_take_turns_and_come_out_the_same(trai
 
 def test_searches_that_fill_the_memory_take_turns(spark, small_dir):
     assert parallelism_without_room(tune_with_caller_options, spark, small_dir) == 1
+
+
+def test_rows_are_arranged_by_their_signs_without_an_interpreted_function(training, frame):
+    with watched(training_set, "checkpoint") as storing:
+        arranged = training.arranged().rows.toPandas()
+    assert "lambdafunction" not in physical_plan(storing.call_args.args[0])
+    signs = (frame[FEATURES] > 0).apply(tuple, axis=1)
+    assert list(arranged.id) == list(frame.assign(signs=signs).sort_values(["signs", FEATURES[0]]).id)
