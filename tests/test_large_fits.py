@@ -103,3 +103,15 @@ def test_rows_are_arranged_by_their_signs_without_an_interpreted_function(traini
     assert "lambdafunction" not in physical_plan(storing.call_args.args[0])
     signs = (frame[FEATURES] > 0).apply(tuple, axis=1)
     assert list(arranged.id) == list(frame.assign(signs=signs).sort_values(["signs", FEATURES[0]]).id)
+
+
+def test_every_fit_of_a_tree_search_reads_the_cached_vectors(training):
+    plans, grow = [], trees.grow
+
+    def noting_the_plan(examples, *settings):
+        plans.append(physical_plan(examples))
+        return grow(examples, *settings)
+
+    with patch.object(trees, "grow", noting_the_plan):
+        GridSearch(DecisionTree(max_depth=1), folds=2).score_folds(training)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
