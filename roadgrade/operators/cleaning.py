@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from roadgrade.errors import InputError, require_columns
 from roadgrade.functions.times import is_unreadable_time, parse_time
 from roadgrade.functions.values import digest, nan_as_null, quoted, recoded
-from roadgrade.operators.joins import lookup_few
+from roadgrade.operators.joins import lookup_few, sift
 
 
 def present(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -102,6 +102,19 @@ def merge_copies(
     return merged.select("_row.*", *keys, *counted).select(*df.columns, *counted)
 
 
+def merge_rare_copies(df: DataFrame, key: str) -> DataFrame:
+    """`merge_copies` for stored rows of which most have no copy. Those keep their order and are not shuffled.
+
+    A first pass counts hashes of the rows, so `df` is read three times in all.
+    """
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    plain = df.withColumns({name: F.expr(f"{quoted(name)} + 0F") for name in _floating_columns(df) if name != key})
+    hashed = plain.withColumn("_hash", F.xxhash64(*other_columns(df, key)))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    alike, alone = (part.drop("_hash") for part in sift(hashed, repeated, ["_hash"]))
+    return alone.unionByName(merge_copies(alike, key))
+
+
 def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     """A short value that two rows share if they agree in `columns`. Null equals NaN, and -0.0 equals 0.0."""
     floating = _floating_columns(df)

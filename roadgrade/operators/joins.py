@@ -23,6 +23,9 @@ SALTS = 256
 # The hot keys of a stream are not known in advance, so every key is spread over this many tasks.
 STREAM_SALTS = 16
 
+# A sieve has at most this many words of 64 bits, which keeps it below the broadcast limit.
+SIEVE_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of the `table` row with the same key. Null keys match each other.
@@ -61,6 +64,21 @@ def lookup_few(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return lookup(rows, table, on, how)
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `keys`, and the others, whose key surely is not. Neither is shuffled.
+
+    Every key sets one bit of a sieve of bounded size, so there may be any number of them. The columns in `on` must
+    have the same types on both sides. Each part reads `rows` on its own.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    sieve = checkpoint_summary(keys.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")
+
+
 def _attach_only_row(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     if how != "left":
         raise ValueError("a lookup without key columns can only be a left join")

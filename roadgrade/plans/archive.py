@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrade.accidents import KEY, MESSAGE_KEY, MESSAGE_ORDER
-from roadgrade.operators.joins import lookup
+from roadgrade.operators.joins import lookup, sift
 from roadgrade.operators.ranking import latest_per_key
-from roadgrade.plans.cleaning import WEATHER_GROUP, clean_reports, standardize
+from roadgrade.plans.cleaning import WEATHER_GROUP, clean_stored_reports, standardize
 from roadgrade.sources.scratch import checkpoint, output_folder, spill
 from roadgrade.sources.store import COMPACT_EVERY, KeyedTable, Table, among
 from roadgrade.sources.tables import read_table
@@ -50,11 +50,15 @@ def refresh(groups: Table, feed: DataFrame) -> None:
         return
     touched = checkpoint(newer.select(F.explode(F.array("group", "old_group")).alias("group")).dropna().distinct())
     neighbours = lookup(raw.where(among(touched)), touched, ["group"], "left_semi")
-    rewritten = _with_clean_rows(spill(with_corrections(neighbours, newer)), touched)
+    # The stored rows are clustered already, so those that no message can concern stay as they lie.
+    concerned, others = sift(neighbours, newer, [KEY])
+    merged = others.unionByName(with_corrections(concerned, _clustered(newer, "group")))
+    rewritten = _with_clean_rows(spill(merged), touched)
     if len(groups.current()) < COMPACT_EVERY:
-        groups.append(_clustered(rewritten))
+        groups.append(rewritten)
     else:
-        groups.replace(_clustered(lookup(stored, touched, ["group"], "left_anti").unionByName(rewritten)))
+        untouched = lookup(stored, touched, ["group"], "left_anti")
+        groups.replace(_clustered(untouched.unionByName(rewritten), "stage", "group"))
 
 
 def stored_groups(groups: Table) -> DataFrame:
@@ -85,8 +89,8 @@ def refresh_clean_table(spark: SparkSession, data_dir: str, output_dir: str | No
     archive, feed = read_table(spark, data_dir, "accidents"), read_table(spark, data_dir, "accident_feed")
     groups = Table(spark, f"{output_folder(spark, output_dir)}/weather_groups")
     if not groups.versions():
-        raw = spill(_grouped(archive.unionByName(feed.limit(0), allowMissingColumns=True)))
-        groups.replace(_clustered(_with_clean_rows(raw, raw.select("group").distinct())))
+        raw = spill(_clustered(_grouped(archive.unionByName(feed.limit(0), allowMissingColumns=True)), "group"))
+        groups.replace(_with_clean_rows(raw, raw.select("group").distinct()))
     refresh(groups, feed)
     return stored_groups(groups).where(F.col("stage") == CLEAN).select(*standardize(archive).columns)
 
@@ -104,11 +108,11 @@ def _grouped(reports: DataFrame) -> DataFrame:
 
 def _with_clean_rows(raw: DataFrame, marks: DataFrame) -> DataFrame:
     rows = raw.withColumn("stage", F.lit(RAW))
-    for stage, part in ((CLEAN, clean_reports(raw.drop(*MESSAGE_ORDER))), (MARK, marks)):
+    for stage, part in ((CLEAN, clean_stored_reports(raw.drop(*MESSAGE_ORDER))), (MARK, marks)):
         rows = rows.unionByName(part.withColumn("stage", F.lit(stage)), allowMissingColumns=True)
     return rows
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
+def _clustered(rows: DataFrame, *by: str) -> DataFrame:
     """Lay rows out so that Parquet's statistics skip other stages and groups. A large group is split over tasks."""
-    return rows.hint("rebalance", "stage", "group").sortWithinPartitions("stage", "group")
+    return rows.hint("rebalance", *by).sortWithinPartitions(*by)

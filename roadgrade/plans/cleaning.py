@@ -64,13 +64,15 @@ def clean_reports(reports: DataFrame, fill_values: DataFrame | None = None, drop
     Only the times, the state and the wind direction must exist; a rule whose column is absent is skipped. An unknown
     column is never filled but counts for completeness and comparison. So do those in `dropping`, which are left out.
     """
-    # The calendar fields follow from the start time, so they need not travel through the shuffle.
-    filled = fill_weather(reports, fill_values).drop(*accidents.CALENDAR)
-    complete = cleaning.drop_incomplete(filled, ignoring=[KEY])
-    key = KEY if KEY in reports.columns else None
+    complete, key = _complete(reports, fill_values), KEY if KEY in reports.columns else None
     return with_calendar(cleaning.merge_copies(complete, key, dropping=cleaning.present(complete, dropping)))
 
 
+def clean_stored_reports(reports: DataFrame) -> DataFrame:
+    """`clean_reports` for keyed reports that are cheap to read again. Only those that may be repeats are shuffled."""
+    return with_calendar(cleaning.merge_rare_copies(_complete(reports), KEY))
+
+
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive as a complete table without repeats, and set aside the reports with unreadable times."""
     folder, reports = output_folder(spark, output_dir), read_table(spark, data_dir, "accidents")
@@ -144,6 +146,12 @@ def deduplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.merge_copies(cleaning.nans_to_nulls(reports), KEY, count_as="n_copies")
 
 
+def _complete(reports: DataFrame, fill_values: DataFrame | None = None) -> DataFrame:
+    # The calendar fields follow from the start time, so they need not travel through the shuffle.
+    filled = fill_weather(reports, fill_values).drop(*accidents.CALENDAR)
+    return cleaning.drop_incomplete(filled, ignoring=[KEY])
+
+
 def _examined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled reports with their `missing_columns` and, if there are none, a digest of their `content`."""
     filled = fill_weather(read_table(spark, data_dir, "accidents"))

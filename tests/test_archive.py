@@ -1,5 +1,6 @@
 import pyarrow.parquet as pq
 
+from roadgrade.operators import cleaning
 from roadgrade.plans import archive_sql
 from roadgrade.plans.archive import refresh_clean_table, upsert_accident_feed
 from roadgrade.sources.store import Table
@@ -34,3 +35,10 @@ def test_refreshes_follow_a_growing_feed_and_write_only_what_it_touches(spark, a
     versions = Table(spark, f"{output}/weather_groups").versions()
     assert [version.kind for version in versions] == ["whole", "change", "change", "whole"]
     assert spark.read.parquet(versions[1].folder).select("group").distinct().count() == 2
+
+
+def test_a_refresh_shuffles_only_the_likely_repeats_to_merge_them(spark, small_dir, monkeypatch):
+    shuffled, merge = [], cleaning.merge_copies
+    monkeypatch.setattr(cleaning, "merge_copies", lambda df, key: shuffled.append(df.count()) or merge(df, key))
+    n_clean = refresh_clean_table(spark, small_dir).count()
+    assert 0 < max(shuffled) < n_clean / 4

@@ -93,3 +93,12 @@ def test_columns_that_are_dropped_while_merging_still_tell_rows_apart(spark):
     merged = cleaning.merge_copies(df, "id", "n", dropping=["note", "reading"])
     assert merged.columns == ["id", "size", "n"]
     assert rows(merged) == [(1, 7, 2), (3, 7, 1), (4, 7, 1), (5, 7, 1), (6, 8, 1)]
+
+
+@pytest.mark.parametrize("sieve_words", [1, 2**20])
+def test_merging_only_the_likely_copies_gives_the_same_rows(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr("roadgrade.operators.joins.SIEVE_WORDS", sieve_words)
+    values = [(1, "a", None, 0.0), (2, "a", None, -0.0), (3, None, "a", 0.0), (4, "b", "b", -0.0)]
+    values += [(number, str(number % 60), "c", None) for number in range(10, 100)]
+    df = spark.createDataFrame(values, "id int, street string, city string, reading double")
+    assert repr(rows(cleaning.merge_rare_copies(df, "id"))) == repr(rows(cleaning.merge_copies(df, "id")))
