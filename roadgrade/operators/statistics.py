@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +22,9 @@ from roadgrade.sources.tables import small_table
 # Longer texts are compared by their SHA-256 digest, which has 64 characters.
 LONGEST_COMPARED = 63
 
+# With few columns, a task's counts stay in memory and its generated code is short enough for the JVM to compile.
+COLUMNS_PER_SCAN = 8
+
 # Spark's sketch of frequent items has no more counters than this.
 MOST_COUNTERS = 10_000
 
@@ -35,18 +39,23 @@ def finite_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Per `column_name`: `n_missing`, `missing_share`, `n_distinct` values, and the commonest one's `top_count`."""
+    """Per `column_name`: `n_missing`, `missing_share`, `n_distinct` values, and the commonest one's `top_count`.
+
+    The columns are read a few at a time: store an expensive input first.
+    """
 
-    def cell(name: str) -> Column:
+    def cell(position: int, name: str) -> Column:
         # Floats stay numbers, which compares them by value and saves formatting them.
         is_float = isinstance(df.schema[name].dataType, (FloatType, DoubleType))
         text, number = (F.lit(None), nan_as_null(name)) if is_float else (F.col(name), F.lit(None))
         text = text.cast("string")
         short = F.when(F.octet_length(text) > LONGEST_COMPARED, F.sha2(text, 256)).otherwise(text)
-        return F.struct(short.alias("text"), number.cast("double").alias("number"))
+        return F.struct(F.lit(position).alias("position"), short.alias("text"), number.cast("double").alias("number"))
 
-    cells = df.select(F.posexplode(F.array(*map(cell, df.columns))).alias("position", "cell"))
-    counts = cells.groupBy("position", "cell.text", "cell.number").count()
+    cells = [cell(position, name) for position, name in enumerate(df.columns)]
+    n_scans = math.ceil(len(cells) / COLUMNS_PER_SCAN)
+    scans = (df.select(F.inline(F.array(*cells[first::n_scans]))) for first in range(n_scans))
+    counts = reduce(DataFrame.union, scans).groupBy("position", "text", "number").count()
     is_missing = F.isnull("text") & F.isnull("number")
     n_missing = F.sum(F.when(is_missing, F.col("count")).otherwise(0))
     profile = counts.groupBy(F.get(F.lit(df.columns), "position").alias("column_name")).agg(

@@ -1,7 +1,9 @@
 """Operators on many columns do no more work per value than they must."""
 
+import re
 from unittest.mock import patch
 
+from roadgrade.operators.statistics import profile_columns
 from roadgrade.session import METHOD_LIMIT, compile_wide_stages
 from roadgrade.sources import csv_files
 from tests.support import rows
@@ -27,3 +29,15 @@ def test_the_method_limit_is_set_only_where_the_caller_has_none(spark):
     session.conf.set(METHOD_LIMIT, "20000")
     compile_wide_stages(session)
     assert session.conf.get(METHOD_LIMIT) == "20000"
+
+
+def test_a_wide_profile_is_exact_and_its_code_short_enough_to_be_compiled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = (f"nullif(repeat(string(id % {size}), 70), repeat('0', 70)) AS c{size}" for size in range(10, 70))
+    wide = session.range(100).selectExpr(*texts)
+    with patch("roadgrade.operators.statistics.one_row_each", lambda profile, *_: profile):
+        profile_columns(wide).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+    expected = [(f"c{size}", n := 99 // size + 1, n / 100, size - 1, 98 // size + 1) for size in range(10, 70)]
+    assert rows(profile_columns(wide)) == expected
