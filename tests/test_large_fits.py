@@ -15,6 +15,7 @@ from roadgrade.learning import (
     SubspaceBagging,
     TrainingSet,
     concurrency,
+    inspection,
     training_set,
     trees,
 )
@@ -23,7 +24,7 @@ from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
 from roadgrade.plans.training import tune_with_caller_options
 from tests.examples import FEATURES
-from tests.support import physical_plan
+from tests.support import physical_plan, rows
 
 
 def sized(training, n_rows):
@@ -115,3 +116,9 @@ def test_every_fit_of_a_tree_search_reads_the_cached_vectors(training):
     with patch.object(trees, "grow", noting_the_plan):
         GridSearch(DecisionTree(max_depth=1), folds=2).score_folds(training)
     assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
+def test_a_row_that_scrambling_leaves_as_it_is_is_scored_once_and_counted_for_every_group(training):
+    variants = inspection._scrambled(training.rows, "grade", "id", FEATURES, [["strong", "weak"], ["constant"]], 1)
+    assert 900 < variants.count() <= 2 * 900
+    assert rows(variants.select(F.explode("_groups")).groupBy("col").count()) == [(-1, 900), (0, 900), (1, 900)]
