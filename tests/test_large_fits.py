@@ -122,3 +122,7 @@ def test_a_row_that_scrambling_leaves_as_it_is_is_scored_once_and_counted_for_ev
     variants = inspection._scrambled(training.rows, "grade", "id", FEATURES, [["strong", "weak"], ["constant"]], 1)
     assert 900 < variants.count() <= 2 * 900
     assert rows(variants.select(F.explode("_groups")).groupBy("col").count()) == [(-1, 900), (0, 900), (1, 900)]
+
+
+def test_the_histograms_of_bagged_trees_come_from_few_tasks(training):
+    assert sized(training, 7_000_000).arranged(accidents.BAGGED_TREES.EFFORT).rows.rdd.getNumPartitions() == 12
