@@ -93,7 +93,9 @@ def predict_out_of_fold(learner: Learner, training: TrainingSet, fold: str, n_fo
     shared = training.shared()
 
     def predict(held_out: int) -> DataFrame:
-        model = learner.fit(shared.where(F.col(fold) != held_out))
+        model = learner.fit(other_folds(held_out))
         return model.transform(shared.rows.where(F.col(fold) == held_out))
 
-    return reduce(DataFrame.unionByName, map_concurrently(shared.spark, predict, range(n_folds), shared.fits_at_once))
+    with shared.leaving_out(F.col(fold)) as other_folds:
+        scored = map_concurrently(shared.spark, predict, range(n_folds), shared.fits_at_once)
+    return reduce(DataFrame.unionByName, scored)

@@ -19,6 +19,7 @@ from roadgrade.learning import (
     training_set,
     trees,
 )
+from roadgrade.learning.grouped import predict_out_of_fold
 from roadgrade.learning.logistic import LogisticClassifier
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
@@ -126,3 +127,9 @@ def test_a_row_that_scrambling_leaves_as_it_is_is_scored_once_and_counted_for_ev
 
 def test_the_histograms_of_bagged_trees_come_from_few_tasks(training):
     assert sized(training, 7_000_000).arranged(accidents.BAGGED_TREES.EFFORT).rows.rdd.getNumPartitions() == 12
+
+
+def test_the_trees_of_all_folds_share_one_set_of_vectors(training):
+    with watched(training_set, "array_to_vector") as conversions:
+        scored = predict_out_of_fold(DecisionTree(max_depth=1), training.with_folds(2), TrainingSet.FOLD, 2)
+    assert (conversions.call_count, scored.dropna().count()) == (1, 900)
