@@ -7,8 +7,11 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java looks single characters up in a table, but tests ranges through a chain of calls that is many times slower.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{SEPARATORS}]+"
 
 
 def or_empty(name: str) -> Column:
