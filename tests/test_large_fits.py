@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from roadgrade import accidents
@@ -21,9 +22,12 @@ from roadgrade.learning import (
 )
 from roadgrade.learning.grouped import predict_out_of_fold
 from roadgrade.learning.logistic import LogisticClassifier
+from roadgrade.learning.nodes import Cut
+from roadgrade.operators.metrics import confusion_counts
 from roadgrade.operators.scaling import RangeScaler
 from roadgrade.plans import studies
 from roadgrade.plans.training import tune_with_caller_options
+from roadgrade.session import METHOD_LIMIT
 from tests.examples import FEATURES
 from tests.support import physical_plan, rows
 
@@ -133,3 +137,31 @@ def test_the_trees_of_all_folds_share_one_set_of_vectors(training):
     with watched(training_set, "array_to_vector") as conversions:
         scored = predict_out_of_fold(DecisionTree(max_depth=1), training.with_folds(2), TrainingSet.FOLD, 2)
     assert (conversions.call_count, scored.dropna().count()) == (1, 900)
+
+
+def test_training_rows_get_the_method_limit_in_a_session_without_one(spark):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT)
+    TrainingSet.of(session.range(4).selectExpr("id", "id % 2 AS grade", "id / 2 AS half"), "grade", "id")
+    assert session.conf.get(METHOD_LIMIT) == "8000"
+
+
+def test_vectors_without_room_in_memory_are_kept_sparse_on_disk_and_give_the_same_tree(training):
+    flags = {f"flag{number}": F.col("id") % 12 == number for number in range(12)}
+    folded = TrainingSet.of(training.rows.withColumns(flags), "grade", "id").with_folds(2).shared()
+    fold, learner = F.col(TrainingSet.FOLD), DecisionTree(max_depth=6)
+    with patch.object(concurrency, "CACHED_ROWS_PER_CORE", 1), folded.leaving_out(fold) as other_folds:
+        examples = other_folds(0).for_mllib()
+        assert "StorageLevel(disk, 1 replicas)" in physical_plan(examples)
+        assert isinstance(examples.first().features, SparseVector)
+        from_disk = learner.fit(other_folds(0))
+    assert from_disk.nodes.to_table() == learner.fit(folded.where(fold != 0)).nodes.to_table()
+
+
+def test_counting_rows_per_leaf_gives_the_confusion_of_scoring_each_under_every_cut(training):
+    model, cuts = DecisionTree(max_depth=6).fit(training), [Cut(0), Cut(3, 150), Cut(6)]
+    gappy = training.rows.withColumn("noise", F.expr("if(id < 7, NULL, noise)"))
+    expected = rows(confusion_counts(model.predictions_under(gappy, cuts, "cut"), "grade", ["cut"]))
+    with watched(trees.TreeClassifier, "predictions_under") as copying:
+        assert rows(model.confusion_under(gappy, "grade", cuts, "cut")) == expected
+    assert (copying.call_count, sum(n_rows for *_, n_rows in expected)) == (0, 3 * 893)
