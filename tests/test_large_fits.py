@@ -165,3 +165,11 @@ def test_counting_rows_per_leaf_gives_the_confusion_of_scoring_each_under_every_
     with watched(trees.TreeClassifier, "predictions_under") as copying:
         assert rows(model.confusion_under(gappy, "grade", cuts, "cut")) == expected
     assert (copying.call_count, sum(n_rows for *_, n_rows in expected)) == (0, 3 * 893)
+
+
+def test_the_search_before_an_explanation_copies_no_row_per_candidate(spark, small_dir):
+    search = GridSearch(DecisionTree(), {"max_depth": [2, 3]}, folds=2)
+    with patch.object(accidents, "TREE_SEARCH", search), watched(trees.TreeClassifier, "predictions_under") as copying:
+        explained = studies.explain_saved_model(spark, small_dir).toPandas()
+    assert copying.call_count == 0
+    assert explained.importance.sum() == pytest.approx(1)
