@@ -37,6 +37,7 @@ ROWS_WORTH_A_TASK = 3_000
 MAX_SMALL_PARTITIONS = 12
 MAX_PARTITION_ROWS = 1_000_000
 TASKS_PER_CORE = 3
+SIGNS_PER_NUMBER = 63
 
 # Fits that run side by side need fewer tasks each, as if their rows were this much less work.
 SHARED_EFFORT = 0.25
@@ -149,12 +150,13 @@ class TrainingSet:
             return self
         # Rows with the same flags take the same branches. Side by side, they find those nodes in the CPU's cache.
         values = feature_values(self.rows, self.inputs)
-        signs = ", ".join(f"if({value} <= 0, '0', '1')" for value in values)
+        starts = range(0, len(values), SIGNS_PER_NUMBER)
+        flags = {f"_flags{start}": _packed_signs(values[start : start + SIGNS_PER_NUMBER]) for start in starts}
         rows = (
             self.rows.repartition(self.n_partitions(effort), self.key)
-            .withColumn("_flags", F.expr(f"concat({signs})"))
-            .sortWithinPartitions("_flags", F.expr(values[0]), self.key)
-            .drop("_flags")
+            .withColumns(flags)
+            .sortWithinPartitions(*flags, F.expr(values[0]), self.key)
+            .drop(*flags)
         )
         return replace(self, rows=checkpoint(rows), is_arranged=True)
 
@@ -236,3 +238,9 @@ class TrainingSet:
         if None in sizes:
             raise InputError(f"{sizes[None]} training rows have no {self.label}")
         return replace(self, rows=rows, class_sizes=sizes, n_infinite=sum(n_infinite for *_, n_infinite in classes))
+
+
+def _packed_signs(values: Sequence[str]) -> Column:
+    """A bit per value, the first one highest. Unlike a long text, a number is sorted without fetching its row."""
+    bits = (f"if({value} <= 0, 0L, {1 << place}L)" for place, value in enumerate(reversed(values)))
+    return F.expr(" | ".join(bits))

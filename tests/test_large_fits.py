@@ -173,3 +173,16 @@ def test_the_search_before_an_explanation_copies_no_row_per_candidate(spark, sma
         explained = studies.explain_saved_model(spark, small_dir).toPandas()
     assert copying.call_count == 0
     assert explained.importance.sum() == pytest.approx(1)
+
+
+def test_more_signs_than_one_number_holds_are_sorted_as_numbers_in_their_order(spark, setting):
+    setting("spark.sql.debug.maxToStringFields", "100")
+    names = [f"f{number}" for number in range(70)]
+    rare = (f"if(pmod(hash(id, '{name}'), 40) = 0, 1, -(id % 2)) AS {name}" for name in names)
+    wide = spark.range(300).selectExpr("id", "id % 2 AS grade", *rare)
+    with watched(training_set, "checkpoint") as storing:
+        arranged = TrainingSet.of(wide, "grade", "id").arranged().rows.toPandas()
+    assert "concat" not in physical_plan(storing.call_args.args[0])
+    signs = (arranged[names] > 0).apply(tuple, axis=1)
+    assert list(arranged.id) == list(arranged.assign(signs=signs).sort_values(["signs", names[0], "id"]).id)
+    assert sorted(arranged.id) == list(range(300))
