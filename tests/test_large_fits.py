@@ -3,6 +3,7 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
@@ -186,3 +187,30 @@ def test_more_signs_than_one_number_holds_are_sorted_as_numbers_in_their_order(s
     signs = (arranged[names] > 0).apply(tuple, axis=1)
     assert list(arranged.id) == list(arranged.assign(signs=signs).sort_values(["signs", names[0], "id"]).id)
     assert sorted(arranged.id) == list(range(300))
+
+
+def test_a_tree_search_counts_all_folds_in_one_pass_and_refits_from_its_vectors(spark, training):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    folded = training.with_folds(2).shared()
+    counted = replace(folded, rows=folded.rows.mapInArrow(counting, folded.rows.schema))
+    search = GridSearch(DecisionTree(max_depth=3), {"min_samples_leaf": [1, 300]}, TrainingSet.FOLD, parallelism=1)
+    winner = search.fit(counted)
+    assert winner.nodes.to_table() == DecisionTree(max_depth=3).fit(folded).nodes.to_table()
+    # One pass each lists the folds, counts the classes and builds the vectors, and one scores each of four fits.
+    assert n_read.value == (3 + 4) * 900
+
+
+def test_leaving_out_a_fold_leaves_out_its_classes_and_infinite_values(spark):
+    sizes = [float("inf"), 0, -1, 2, 3]
+    columns = {"id": range(5), "part": [0, 0, 1, 1, None], "grade": [1, 2, 2, 2, 3], "size": sizes}
+    training = TrainingSet.of(spark.createDataFrame(pa.table(columns)), "grade", "id", ["size"])
+    with training.by_fold(F.col("part")) as folds:
+        assert [folds.without(part).class_sizes for part in (0, 1)] == [{2: 2}, {1: 1, 2: 1}]
+        assert [folds.without(part).n_infinite for part in (0, 1)] == [0, 1]
+        assert folds.whole.n_rows == folds.whole.for_mllib().count() == 5
